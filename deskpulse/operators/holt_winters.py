@@ -149,6 +149,13 @@ def fit_parameters(y: np.ndarray, m: int, rounds: int = 3, num: int = 6):
     return best[1], best[2], best[3], best[0]
 
 
+def _label(last: pd.Timestamp, step: int, step_days):
+    """Label of a future period: ``step_days`` days per step, or month ends when None."""
+    if step_days is None:
+        return (last + pd.offsets.MonthEnd(step)).date()
+    return (last + pd.Timedelta(days=step_days * step)).date()
+
+
 def _forecast_group(keys, period, horizon, params, step_days):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
@@ -165,7 +172,7 @@ def _forecast_group(keys, period, horizon, params, step_days):
         steps = np.arange(1, horizon + 1)
         out = pd.DataFrame({
             "step": steps.astype("int32"),
-            "period_end": [(last + pd.Timedelta(days=int(step_days * s))).date() for s in steps],
+            "period_end": [_label(last, int(s), step_days) for s in steps],
             "forecast": values.astype(float),
             "alpha": float(alpha), "beta": float(beta), "gamma": float(gamma)})
         for k in keys:
@@ -180,6 +187,8 @@ def holt_winters(series: DataFrame, keys, period: int = 52, horizon: int = 12,
 
     ``params=(alpha, beta, gamma)`` fixes the smoothing parameters; ``None``
     fits them per series.  Series shorter than two periods give no rows.
+    Future labels advance ``step_days`` days per step, or by month ends when
+    ``step_days`` is None.
     """
     keys = list(keys)
     _ship_by_value()
@@ -191,12 +200,13 @@ def holt_winters(series: DataFrame, keys, period: int = 52, horizon: int = 12,
     data = series.select(*keys, "period_end", "idx", F.col("y").cast("double").alias("y"))
     if keys:
         # Fitting is CPU-bound while the series themselves are tiny, so adaptive
-        # execution would coalesce them into a few tasks.  An explicit partition
-        # count (not coalesced) spreads the series over every core; the grouped
-        # map then reuses this hash partitioning without another shuffle.
+        # execution would coalesce them into a single task.  An explicit
+        # partition count (which adaptive execution leaves alone) of twice the
+        # cores spreads and balances the series; the grouped map reuses this
+        # hash partitioning without another shuffle.
         spark = series.sparkSession
-        parts = max(spark.sparkContext.defaultParallelism,
-                    int(spark.conf.get("spark.sql.shuffle.partitions")))
+        parts = 2 * max(spark.sparkContext.defaultParallelism,
+                        int(spark.conf.get("spark.sql.shuffle.partitions")))
         data = data.repartition(parts, *keys)
         return data.groupBy(*keys).applyInPandas(
             _forecast_group(keys, period, horizon, params, step_days), schema)
