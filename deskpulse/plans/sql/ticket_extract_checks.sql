@@ -19,13 +19,14 @@ WITH raw_t AS (SELECT DISTINCT * FROM tickets),
                assignment_group, assigned_to, service, extracted_at
         FROM typed_t WHERE opened_at IS NOT NULL),
   c AS (SELECT count(*) AS records FROM tickets),
+  cs AS (SELECT row_id, regexp_replace(created_at, '^[\t\n\x0B\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0B\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS cr_s FROM raw_t),
   r AS (SELECT count(*) AS distinct_records,
-          count(*) FILTER (WHERE number IS NULL) AS null_numbers,
-          count(*) FILTER (WHERE o_s IS NULL OR o_s = '') AS missing_opened,
-          count(*) FILTER (WHERE NOT (o_s IS NULL OR o_s = '') AND opened_at IS NULL) AS invalid_opened,
-          count(*) FILTER (WHERE NOT (regexp_replace(cr.created_at, '^[\t\n\x0B\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0B\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') IS NULL OR regexp_replace(cr.created_at, '^[\t\n\x0B\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0B\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') = '') AND typed_t.created_at IS NULL) AS invalid_created,
-          count(*) FILTER (WHERE priority IS NULL OR priority NOT IN ('P1', 'P2', 'P3', 'P4')) AS odd_priority
-        FROM typed_t JOIN raw_t cr USING (row_id)),
+          count(*) FILTER (WHERE tt.number IS NULL) AS null_numbers,
+          count(*) FILTER (WHERE tt.o_s IS NULL OR tt.o_s = '') AS missing_opened,
+          count(*) FILTER (WHERE NOT (tt.o_s IS NULL OR tt.o_s = '') AND tt.opened_at IS NULL) AS invalid_opened,
+          count(*) FILTER (WHERE NOT (cs.cr_s IS NULL OR cs.cr_s = '') AND tt.created_at IS NULL) AS invalid_created,
+          count(*) FILTER (WHERE tt.priority IS NULL OR tt.priority NOT IN ('P1', 'P2', 'P3', 'P4')) AS odd_priority
+        FROM typed_t tt JOIN cs USING (row_id)),
   x AS (SELECT count(*) AS reexported_numbers FROM (SELECT number FROM raw_t WHERE number IS NOT NULL GROUP BY number HAVING count(*) >= 2))
 SELECT records, distinct_records, records - distinct_records AS repeated_rows, null_numbers,
        reexported_numbers, missing_opened, invalid_opened, invalid_created, odd_priority
