@@ -34,6 +34,8 @@ def month_of_year_mean(counts: DataFrame, keys) -> DataFrame:
 
 
 def _horizon(last: DataFrame, keys, steps: int) -> DataFrame:
+    # A global aggregate yields one all-null row for empty input: no series, no steps.
+    last = last.where(F.col("_last").isNotNull())
     out = last.select(*keys, "_last", "fallback",
                       F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
     month = F.add_months("_last", F.col("step"))
