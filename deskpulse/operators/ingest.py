@@ -47,17 +47,21 @@ def ingest_tickets(raw: DataFrame) -> DataFrame:
     Every other column is copied unchanged; records sharing a ``number`` stay
     separate rows.
     """
-    typed = typed_tickets(raw).where(F.col("opened_at").isNotNull())
-    return distinct_records(typed).select(*TICKET_COLUMNS)
+    # The open-time filter sits above the de-duplication on purpose: there it
+    # reads the parsed column, while below it Catalyst would inline the parse
+    # into the filter and evaluate it twice per row.  Invalid rows are rare, so
+    # carrying them through the shuffle costs less than parsing twice.
+    typed = distinct_records(typed_tickets(raw))
+    return typed.where(F.col("opened_at").isNotNull()).select(*TICKET_COLUMNS)
 
 
 def rejected_ticket_rows(raw: DataFrame) -> DataFrame:
     """Quarantine of the ticket load: records whose open time fails the time rule."""
-    bad = raw.select("row_id", "number", F.col("opened_at").alias("opened_at_raw")).where(
-        parse_timestamp("opened_at_raw").isNull())
+    bad = raw.select("row_id", "number", F.col("opened_at").alias("opened_at_raw"),
+                     parse_timestamp("opened_at").isNull().alias("_bad")).where("_bad")
     bad = bad.withColumn(
         "reason", F.when(is_blank("opened_at_raw"), F.lit("missing")).otherwise(F.lit("invalid")))
-    return distinct_records(bad).select("row_id", "number", "opened_at_raw", "reason")
+    return distinct_records(bad.drop("_bad")).select("row_id", "number", "opened_at_raw", "reason")
 
 
 def ingest_located(raw: DataFrame, null_token: str | None = rules.NULL_TOKEN) -> DataFrame:
