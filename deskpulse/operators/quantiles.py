@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.common import join_on_keys
 
 BOX_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,66 +28,70 @@ def value_counts_by(df: DataFrame, keys, col: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def exact_quantiles(counts: DataFrame, keys, quantiles=BOX_QUANTILES) -> DataFrame:
-    """Exact interpolated quantiles per group from (keys, v, c) value counts.
+def _ranked_quantiles(counts: DataFrame, keys, quantiles=BOX_QUANTILES) -> DataFrame:
+    """(keys, v, c) rows with each group's ``n`` and quantiles attached.
 
-    Returns keys, ``n`` and one column per quantile name.
+    A running sum over the group's distinct values gives each value's rank
+    range; the values at the two ranks around ``p * (n - 1)`` are picked with
+    window aggregates over the same partitioning, so no second pass over the
+    counts is needed.
     """
     ordered = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding,
                                                                   Window.currentRow)
     whole = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, "v", "c",
-                           F.sum("c").over(ordered).alias("_end"),
+    ranked = counts.select(*keys, "v", "c", F.sum("c").over(ordered).alias("_end"),
                            F.sum("c").over(whole).alias("n"))
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("c"))
-    aggs = [F.first("n").alias("n")]
     for name, p in quantiles.items():
         pos = F.lit(p) * (F.col("n") - 1)
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+        picks = []
+        for rank in (F.floor(pos), F.ceil(pos)):
             hit = (F.col("_start") <= rank) & (rank < F.col("_end"))
-            aggs.append(F.max(F.when(hit, F.col("v"))).alias(f"_{name}_{side}"))
-        aggs.append(F.first(pos - F.floor(pos)).alias(f"_{name}_frac"))
-    stats = ranked.groupBy(*keys).agg(*aggs)
-    out = [*keys, "n"]
-    for name in quantiles:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out.append((lo + (hi - lo) * frac).alias(name))
-    return stats.select(*out)
+            picks.append(F.max(F.when(hit, F.col("v"))).over(whole))
+        lo, hi = picks
+        ranked = ranked.withColumn(name, lo + (hi - lo) * (pos - F.floor(pos)))
+    return ranked
+
+
+def exact_quantiles(counts: DataFrame, keys, quantiles=BOX_QUANTILES) -> DataFrame:
+    """Exact interpolated quantiles per group from (keys, v, c) value counts.
+
+    Returns keys, ``n`` and one column per quantile name.
+    """
+    ranked = _ranked_quantiles(counts, keys, quantiles)
+    return ranked.groupBy(*keys).agg(F.first("n").alias("n"),
+                                     *[F.first(q).alias(q) for q in quantiles])
 
 
 def box_stats(df: DataFrame, keys, col: str, k: float = 1.5) -> DataFrame:
     """n, quartiles, k-IQR fences, whiskers and the count beyond the fences per group.
 
     Whiskers are the smallest and largest values inside the fences (inclusive).
+    One pass: value counts, one window partitioning, one final aggregate.
     """
-    counts = value_counts_by(df, keys, col)
-    q = exact_quantiles(counts, keys)
+    ranked = _ranked_quantiles(value_counts_by(df, keys, col), keys)
     iqr = F.col("q3") - F.col("q1")
-    q = q.select("*", (F.col("q1") - F.lit(k) * iqr).alias("lo_fence"),
-                 (F.col("q3") + F.lit(k) * iqr).alias("hi_fence"))
-    # One row per group on the right: a small table the planner may broadcast.
-    joined = join_on_keys(counts, q.select(*keys, "lo_fence", "hi_fence"), keys)
+    ranked = ranked.select("*", (F.col("q1") - F.lit(k) * iqr).alias("lo_fence"),
+                           (F.col("q3") + F.lit(k) * iqr).alias("hi_fence"))
     inside = (F.col("v") >= F.col("lo_fence")) & (F.col("v") <= F.col("hi_fence"))
-    whiskers = joined.groupBy(*keys).agg(
+    return ranked.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"), F.first("lo_fence").alias("lo_fence"),
+        F.first("hi_fence").alias("hi_fence"),
         F.min(F.when(inside, F.col("v"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("v"))).alias("whisker_hi"),
         F.sum(F.when(~inside, F.col("c")).otherwise(F.lit(0))).cast("bigint").alias("beyond"))
-    return join_on_keys(q, whiskers, keys).select(
-        *keys, "n", "q1", "median", "q3", "lo_fence", "hi_fence", "whisker_lo", "whisker_hi",
-        "beyond")
 
 
 def upper_fence_stats(df: DataFrame, keys, col: str, k: float = 1.5) -> DataFrame:
-    """n, quartiles, upper fence and the count strictly above it per group."""
-    counts = value_counts_by(df, keys, col)
-    q = exact_quantiles(counts, keys)
-    q = q.withColumn("hi_fence", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
-    joined = join_on_keys(counts, q.select(*keys, "hi_fence"), keys)
-    over = joined.groupBy(*keys).agg(
+    """n, quartiles, upper fence and the count strictly above it per group (one pass)."""
+    ranked = _ranked_quantiles(value_counts_by(df, keys, col), keys)
+    ranked = ranked.withColumn("hi_fence", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
+    return ranked.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"), F.first("hi_fence").alias("hi_fence"),
         F.sum(F.when(F.col("v") > F.col("hi_fence"), F.col("c")).otherwise(F.lit(0)))
         .cast("bigint").alias("over_fence"))
-    return join_on_keys(q, over, keys).select(*keys, "n", "q1", "median", "q3", "hi_fence",
-                                              "over_fence")
 
 
 def approx_box_stats(df: DataFrame, keys, col: str, k: float = 1.5,

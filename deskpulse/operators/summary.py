@@ -3,9 +3,8 @@
 Groups are counted with map-side partial aggregation, so a dominant alert text
 leaves every task as one row.  The top groups per priority come from a
 ranking window with a limit, which Spark cuts per partition before the
-shuffle.  Only then are the per-group details (main assignee, sample ids)
-computed, over records of those few groups, again with limited windows: no
-group's records are ever gathered in one place.
+shuffle.  The sample ids are picked over records of those few groups, again
+with a limited window: no group's records are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -31,31 +30,37 @@ def incident_group_summary(records: DataFrame, priorities=("P1", "P2"), top_n: i
     summary gives the commonest assignee (ties to the smaller), first open and
     last close times, the first ``n_ids`` numbers by ``row_id`` and the first
     non-null raw description.
+
+    Counts, times, descriptions and assignees all come from one aggregate per
+    (priority, group, assignee), rolled up per group; only the sample ids read
+    the records a second time.
     """
     base = records.where(F.col("priority").isin(*priorities)
                          & ~has_noise_phrase("description_clean", normalized=True)).select(
         "row_id", "priority", "number", "assigned_to", "opened_at", "closed_at", "description",
         canonical_description("description_clean", normalized=True).alias("incident_group"))
     keys = ["priority", "incident_group"]
-    groups = base.groupBy(*keys).agg(
-        F.count("number").alias("occurrences"),
+    first_desc = F.min(F.when(F.col("description").isNotNull(),
+                              F.struct("row_id", "description")))
+    fine = base.groupBy(*keys, "assigned_to").agg(
+        F.count("number").alias("_numbers"), F.count(F.lit(1)).alias("_rows"),
         F.min("opened_at").alias("_first"), F.max("closed_at").alias("_last"),
-        F.min_by("description", F.when(F.col("description").isNotNull(), F.col("row_id")))
-        .alias("_desc"))
+        first_desc.alias("_desc"))
+    # Commonest assignee, ties to the smaller name: the minimum of (-rows, name).
+    commonest = F.min(F.when(F.col("assigned_to").isNotNull(),
+                             F.struct((-F.col("_rows")).alias("r"), F.col("assigned_to").alias("a"))))
+    groups = fine.groupBy(*keys).agg(
+        F.sum("_numbers").alias("occurrences"), F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"), F.min("_desc").alias("_desc"),
+        commonest.alias("_common"))
     by_size = Window.partitionBy("priority").orderBy(F.col("occurrences").desc(),
                                                      F.col("incident_group").asc())
     top = groups.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= top_n)
-    top_keys = F.broadcast(top.select(*keys))  # at most top_n rows per priority
-    in_top = base.join(top_keys, keys, "left_semi")
-
-    assignees = (in_top.where(F.col("assigned_to").isNotNull())
-                 .groupBy(*keys, "assigned_to").agg(F.count(F.lit(1)).alias("_n")))
-    by_count = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col("assigned_to").asc())
-    primary = (assignees.withColumn("_r", F.row_number().over(by_count)).where(F.col("_r") == 1)
-               .select(*keys, F.col("assigned_to").alias("_assignee")))
 
+    # First ids of every group by a limited window (at most n_ids rows per group
+    # leave each task); only the top groups' rows survive the join below.
     by_id = Window.partitionBy(*keys).orderBy("row_id")
-    first_ids = (in_top.select(*keys, "row_id", "number")
+    first_ids = (base.select(*keys, "row_id", "number")
                  .withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= n_ids))
     ids = first_ids.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("row_id", F.coalesce("number", F.lit("nan"))
@@ -63,11 +68,13 @@ def incident_group_summary(records: DataFrame, priorities=("P1", "P2"), top_n: i
     ids = ids.select(*keys, F.array_join(F.transform("_ids", lambda s: s["n"]), ", ")
                      .alias("sample_ids"))
 
-    out = top.join(primary, keys, "left").join(ids, keys, "left")
+    out = top.join(ids, keys, "left")
     return out.select(
-        "priority", F.col("rank").cast("int").alias("rank"), "incident_group", "occurrences",
-        replace_sentinels(F.coalesce(F.col("_assignee"), F.lit(""))).alias("primary_assignee"),
+        "priority", F.col("rank").cast("int").alias("rank"), "incident_group",
+        F.col("occurrences").cast("bigint").alias("occurrences"),
+        replace_sentinels(F.coalesce(F.col("_common.a"), F.lit(""))).alias("primary_assignee"),
         format_timestamp("_first").alias("first_opened"),
         format_timestamp("_last").alias("latest_closed"),
         F.coalesce(F.col("sample_ids"), F.lit("")).alias("sample_ids"),
-        replace_sentinels(F.coalesce(F.col("_desc"), F.lit(""))).alias("sample_description"))
+        replace_sentinels(F.coalesce(F.col("_desc.description"), F.lit("")))
+        .alias("sample_description"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.classify import is_automated, mentions_logic_app
 from deskpulse.functions.times import calendar_keys
-from deskpulse.operators.common import combine_one_row
 
 
 def value_counts(df: DataFrame, col: str, n: str = "n") -> DataFrame:
@@ -80,14 +79,31 @@ def _resolver_counts(tickets: DataFrame, priority: str) -> DataFrame:
         F.count_if(~mentions_logic_app("description_clean")).alias("after"))
 
 
+def _ranked_resolvers(tickets: DataFrame, priority: str) -> DataFrame:
+    """Per resolver: counts before and after noise removal and the rank in each list.
+
+    Both rankings are windows over one row per resolver, in one branch, so the
+    tickets are read once.
+    """
+    counts = _resolver_counts(tickets, priority)
+    by_before = Window.orderBy(F.col("before").desc(), F.col("assigned_to").asc())
+    by_after = Window.orderBy(F.col("after").desc(), F.col("assigned_to").asc())
+    return counts.select(
+        "assigned_to", "before", "after",
+        F.row_number().over(by_before).alias("rank_before"),
+        F.when(F.col("after") > 0, F.row_number().over(by_after)).alias("rank_after"))
+
+
 def top_resolvers(tickets: DataFrame, k: int = 3, priority: str = "P1") -> DataFrame:
     """Busiest resolvers of one priority before and after removing workflow noise."""
-    counts = _resolver_counts(tickets, priority)
-    before = top_k(counts.select("assigned_to", F.col("before").alias("n")), "assigned_to", k)
-    after = top_k(counts.where(F.col("after") > 0).select("assigned_to", F.col("after").alias("n")),
-                  "assigned_to", k)
-    return (before.select(F.lit("before").alias("stage"), "rank", "assigned_to", "n")
-            .unionByName(after.select(F.lit("after").alias("stage"), "rank", "assigned_to", "n")))
+    ranked = _ranked_resolvers(tickets, priority)
+    stages = F.explode(F.array(
+        F.struct(F.lit("before").alias("stage"), F.col("rank_before").alias("rank"),
+                 F.col("before").alias("n")),
+        F.struct(F.lit("after").alias("stage"), F.col("rank_after").alias("rank"),
+                 F.col("after").alias("n"))))
+    out = ranked.select("assigned_to", stages.alias("s")).where(F.col("s.rank") <= k)
+    return out.select("s.stage", F.col("s.rank").cast("int").alias("rank"), "assigned_to", "s.n")
 
 
 def resolver_before_after(tickets: DataFrame, k: int = 3, priority: str = "P1") -> DataFrame:
@@ -96,15 +112,12 @@ def resolver_before_after(tickets: DataFrame, k: int = 3, priority: str = "P1")
     ``after`` is the count in the after-removal top-k list, 0 for a resolver who
     dropped out of it; ``after_actual`` is the true count after removal.
     """
-    counts = _resolver_counts(tickets, priority)
-    before = top_k(counts.select("assigned_to", F.col("before").alias("n"),
-                                 F.col("after").alias("after_actual")), "assigned_to", k)
-    after = top_k(counts.where(F.col("after") > 0).select("assigned_to", F.col("after").alias("n")),
-                  "assigned_to", k).select("assigned_to", F.col("n").alias("after"))
-    joined = before.join(F.broadcast(after), "assigned_to", "left")  # both sides hold k rows
-    return joined.select("rank", F.col("assigned_to").alias("name"), F.col("n").alias("before"),
-                         F.coalesce(F.col("after"), F.lit(0).cast("bigint")).alias("after"),
-                         "after_actual")
+    ranked = _ranked_resolvers(tickets, priority).where(F.col("rank_before") <= k)
+    in_after = F.col("rank_after").isNotNull() & (F.col("rank_after") <= k)
+    return ranked.select(
+        F.col("rank_before").cast("int").alias("rank"), F.col("assigned_to").alias("name"),
+        F.col("before"), F.when(in_after, F.col("after")).otherwise(F.lit(0)).alias("after"),
+        F.col("after").alias("after_actual"))
 
 
 def noise_removal_totals(tickets: DataFrame, priority: str = "P1") -> DataFrame:
@@ -116,15 +129,25 @@ def noise_removal_totals(tickets: DataFrame, priority: str = "P1") -> DataFrame:
 
 
 def dashboard_kpis(tickets: DataFrame) -> DataFrame:
-    """Headline figures: totals by priority, human P1 and the busiest group."""
-    totals = tickets.agg(
-        F.count(F.lit(1)).alias("total"),
+    """Headline figures: totals by priority, human P1 and the busiest group.
+
+    One aggregation per assignment group (null included) feeds both the totals
+    and the busiest group, so the tickets are read and de-duplicated once.
+    """
+    per_group = tickets.groupBy("assignment_group").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("priority") == "P1").alias("p1"),
         F.count_if(F.col("priority") == "P2").alias("p2"),
         F.count_if((F.col("priority") == "P1") & ~is_automated("description_clean")).alias("human_p1"))
-    busiest = top_k(value_counts(tickets, "assignment_group"), "assignment_group", 1).select(
-        F.col("assignment_group").alias("top_group"))
-    return combine_one_row(totals, busiest).select("total", "p1", "p2", "human_p1", "top_group")
+    # Rank groups in the same branch (null groups last), so the aggregate is
+    # computed once; the window sorts one row per group, not tickets.
+    order = Window.orderBy(F.col("assignment_group").isNull(), F.col("n").desc(),
+                           F.col("assignment_group").asc())
+    ranked = per_group.withColumn("_r", F.row_number().over(order))
+    return ranked.agg(
+        F.sum("n").cast("bigint").alias("total"), F.sum("p1").cast("bigint").alias("p1"),
+        F.sum("p2").cast("bigint").alias("p2"), F.sum("human_p1").cast("bigint").alias("human_p1"),
+        F.max(F.when(F.col("_r") == 1, F.col("assignment_group"))).alias("top_group"))
 
 
 def pareto(counts: DataFrame, label: str, n: str = "n") -> DataFrame:
