@@ -8,7 +8,7 @@ down.  All steps are aggregates over per-month counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators.common import join_on_keys
@@ -33,34 +33,46 @@ def month_of_year_mean(counts: DataFrame, keys) -> DataFrame:
                       mean.cast("bigint").alias("mean_n"))
 
 
-def _horizon(last: DataFrame, keys, steps: int) -> DataFrame:
-    # A global aggregate yields one all-null row for empty input: no series, no steps.
-    last = last.where(F.col("_last").isNotNull())
-    out = last.select(*keys, "_last", "fallback",
-                      F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
-    month = F.add_months("_last", F.col("step"))
-    return out.select(*keys, F.col("step").cast("int").alias("step"), month.alias("_month"),
-                      F.month(month).alias("month_num"), "fallback")
+def _forecast_steps(rows: DataFrame, keys, steps: int) -> DataFrame:
+    """Forecast rows from per-month rows carrying ``_last``, ``fallback``, ``month_num``, ``mean_n``.
 
-
-def _finish(horizon: DataFrame, means: DataFrame, keys) -> DataFrame:
-    joined = join_on_keys(horizon, means, list(keys) + ["month_num"], "left")
-    return joined.select(*keys, "step", F.date_format("_month", "yyyy-MM").alias("month_year"),
-                         F.coalesce(F.col("mean_n"), F.col("fallback")).cast("bigint").alias("forecast"))
+    Every month row proposes its calendar-month mean for each horizon step
+    whose month falls on the same calendar month; the per-step aggregate keeps
+    that mean or, if no year had that month, the fallback.  One branch: no
+    join back to a separate table of means.
+    """
+    step = F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step")
+    cand = rows.select(*keys, "_last", "fallback", "month_num", "mean_n", step)
+    target = F.add_months("_last", F.col("step"))
+    match = F.when(F.month(target) == F.col("month_num"), F.col("mean_n"))
+    out = cand.groupBy(*keys, "step").agg(
+        F.max(match).alias("_mean"), F.max("fallback").alias("fallback"),
+        F.max(target).alias("_month"))
+    return out.select(*keys, F.col("step").cast("int").alias("step"),
+                      F.date_format("_month", "yyyy-MM").alias("month_year"),
+                      F.coalesce(F.col("_mean"), F.col("fallback")).cast("bigint").alias("forecast"))
+
+
+def _with_means(counts: DataFrame, keys) -> DataFrame:
+    """Attach each calendar month's mean (half to even) to the month rows."""
+    by_month = Window.partitionBy(*keys, "month_num")
+    mean = F.bround(F.sum("n").over(by_month).cast("decimal(38,6)")
+                    / F.count(F.lit(1)).over(by_month), 0).cast("bigint")
+    return counts.withColumn("mean_n", mean)
 
 
 def yoy_forecast(df: DataFrame, keys=(), steps: int = HORIZON, ts: str = "opened_at") -> DataFrame:
     """Forecast ``steps`` months after each series' latest month with tickets.
 
-    Fallback: the median of the series' monthly counts, rounded down.
+    Fallback: the median of the series' monthly counts, rounded down.  No rows
+    for a series without tickets.
     """
     keys = list(keys)
-    counts = month_counts(df, keys, ts)
-    means = month_of_year_mean(counts, keys)
-    last = counts.groupBy(*keys).agg(
-        F.max("month").alias("_last"),
-        F.floor(F.percentile("n", 0.5)).cast("bigint").alias("fallback"))
-    return _finish(_horizon(last, keys, steps), means, keys)
+    whole = Window.partitionBy(*keys)
+    rows = _with_means(month_counts(df, keys, ts), keys).select(
+        *keys, "month_num", "mean_n", F.max("month").over(whole).alias("_last"),
+        F.floor(F.percentile("n", 0.5).over(whole)).cast("bigint").alias("fallback"))
+    return _forecast_steps(rows, keys, steps)
 
 
 def yoy_forecast_cleaned(df: DataFrame, keys=(), steps: int = HORIZON, ts: str = "opened_at",
@@ -72,13 +84,15 @@ def yoy_forecast_cleaned(df: DataFrame, keys=(), steps: int = HORIZON, ts: str =
     label decides the start month.  Means still come from raw monthly counts.
     """
     keys = list(keys)
-    counts = month_counts(df, keys, ts)
-    means = month_of_year_mean(counts, keys)
     clipped = iqr_clip(adaptive_series(df, keys, ts, min_weeks), keys, "y", "y_clipped")
-    last = clipped.groupBy(*keys).agg(
+    anchor = clipped.groupBy(*keys).agg(
         F.trunc(F.max("period_end"), "month").alias("_last"),
         F.floor(F.percentile("y_clipped", 0.5)).cast("bigint").alias("fallback"))
-    return _finish(_horizon(last, keys, steps), means, keys)
+    means = _with_means(month_counts(df, keys, ts), keys).select(*keys, "month_num", "mean_n")
+    # Two inputs (raw monthly means, clipped dense series) meet in one join of
+    # small per-key tables.
+    rows = join_on_keys(means, anchor, keys, "inner")
+    return _forecast_steps(rows, keys, steps)
 
 
 __all__ = ["month_counts", "month_of_year_mean", "yoy_forecast", "yoy_forecast_cleaned",

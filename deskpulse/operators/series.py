@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import week_end
-from deskpulse.operators.common import join_on_keys
 
 WEEK = "week"
 MONTH = "month"
@@ -21,6 +20,10 @@ HORIZONS = {WEEK: 12, MONTH: 6}
 MIN_WEEKS = 104
 
 
+EPOCH_SUNDAY = "1970-01-04"
+EPOCH_MONTH = "1970-01-01"
+
+
 def period_start(ts, grain: str):
     """Period label column: the closing Sunday for weeks, the first day for months."""
     if grain == WEEK:
@@ -28,39 +31,59 @@ def period_start(ts, grain: str):
     return F.trunc(F.to_date(F.col(ts) if isinstance(ts, str) else ts), "month")
 
 
-def sparse_counts(df: DataFrame, keys, grain: str, ts: str = "opened_at") -> DataFrame:
-    """Records per key and period, only periods that have records."""
-    return df.groupBy(*keys, period_start(ts, grain).alias("period")).agg(
-        F.count(F.lit(1)).alias("n"))
+def period_ordinal(ts, grain: str):
+    """Consecutive integer number of the period holding ``ts`` (weeks or months)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    if grain == WEEK:
+        return (F.datediff(week_end(c), F.lit(EPOCH_SUNDAY).cast("date")) / 7).cast("int")
+    return ((F.year(c) - 1970) * 12 + F.month(c) - 1).cast("int")
 
 
-def densify(sparse: DataFrame, keys, grain: str, value: str = "n") -> DataFrame:
-    """Zero-fill each key's periods from its first to its last.
+def ordinal_end(ordinal, grain):
+    """Label of a period ordinal: its Sunday for weeks, its last day for months.
 
-    Builds each key's calendar with ``posexplode(sequence(first, last))``, which
-    also numbers the periods, and merges it with the counts by aggregation, so
-    null keys need no special join.  Output: keys, period, idx, y.
+    ``grain`` is a grain name or a column holding one per row.
+    """
+    o = F.col(ordinal) if isinstance(ordinal, str) else ordinal
+    week = F.date_add(F.lit(EPOCH_SUNDAY).cast("date"), o * 7)
+    month = F.last_day(F.add_months(F.lit(EPOCH_MONTH).cast("date"), o))
+    if isinstance(grain, str):
+        return week if grain == WEEK else month
+    return F.when(grain == WEEK, week).otherwise(month)
+
+
+def fill_gaps(sparse: DataFrame, keys, carry=()) -> DataFrame:
+    """Zero-fill each key's periods from its first to its last ordinal.
+
+    ``sparse`` holds keys, ``_ord`` (period ordinal) and ``n``; ``carry`` names
+    per-key columns to keep.  Each row emits itself and zero rows for the gap
+    up to the key's next non-empty period, found with ``lead`` over one
+    partitioning by key, so the fill is a single pass with one shuffle.
+    Output: keys, carry, ``_ord``, ``idx`` (from 0 per key) and ``y``.
     """
-    step = F.expr("INTERVAL 7 DAYS") if grain == WEEK else F.expr("INTERVAL 1 MONTH")
-    spans = sparse.groupBy(*keys).agg(F.min("period").alias("_first"),
-                                      F.max("period").alias("_last"))
-    calendar = spans.select(*keys, F.posexplode(F.sequence("_first", "_last", step)).alias(
-        "idx", "period")).select(*keys, "period", "idx", F.lit(0).cast("bigint").alias(value))
-    counted = sparse.select(*keys, "period", F.lit(None).cast("int").alias("idx"), value)
-    merged = calendar.unionByName(counted).groupBy(*keys, "period").agg(
-        F.max("idx").cast("int").alias("idx"), F.sum(value).cast("double").alias("y"))
-    return merged
+    ordered = Window.partitionBy(*keys).orderBy("_ord")
+    whole = Window.partitionBy(*keys)
+    nxt = F.lead("_ord").over(ordered)
+    rows = sparse.select(*keys, *carry, "_ord", "n", nxt.alias("_next"),
+                         F.min("_ord").over(whole).alias("_first"))
+    stop = F.coalesce(F.col("_next") - 1, F.col("_ord"))
+    rows = rows.select(*keys, *carry, "_first", F.col("_ord").alias("_own"), "n",
+                       F.explode(F.sequence("_ord", stop)).alias("_ord"))
+    y = F.when(F.col("_ord") == F.col("_own"), F.col("n")).otherwise(F.lit(0))
+    return rows.select(*keys, *carry, "_ord", (F.col("_ord") - F.col("_first")).alias("idx"),
+                       y.cast("double").alias("y"))
 
 
-def period_end(period, grain: str):
-    c = F.col(period) if isinstance(period, str) else period
-    return c if grain == WEEK else F.last_day(c)
+def sparse_counts(df: DataFrame, keys, grain: str, ts: str = "opened_at") -> DataFrame:
+    """Records per key and period ordinal, only periods that have records."""
+    return df.groupBy(*keys, period_ordinal(ts, grain).alias("_ord")).agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def dense_series(df: DataFrame, keys, grain: str, ts: str = "opened_at") -> DataFrame:
     """Dense series of ``df`` per key: keys, period_end, idx, y."""
-    dense = densify(sparse_counts(df, keys, grain, ts), keys, grain)
-    return dense.select(*keys, period_end("period", grain).alias("period_end"), "idx", "y")
+    dense = fill_gaps(sparse_counts(df, keys, grain, ts), keys)
+    return dense.select(*keys, ordinal_end("_ord", grain).alias("period_end"), "idx", "y")
 
 
 def weekly_series(df: DataFrame, keys, ts: str = "opened_at") -> DataFrame:
@@ -77,25 +100,24 @@ def adaptive_series(df: DataFrame, keys, ts: str = "opened_at",
                     min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Per key: weekly series with period 52 if it has ``min_weeks`` weeks, else monthly, period 4.
 
-    Both grains come from one scan: tickets are counted per key, week and
-    month together, and the weekly and monthly series are rolled up from that.
+    One pass: tickets are counted per key, week and month together; a window
+    per key measures the weekly span and picks the grain; the chosen periods
+    are rolled up and gap-filled in the same partitioning.
     """
-    both = df.groupBy(*keys, period_start(ts, WEEK).alias("_w"),
-                      period_start(ts, MONTH).alias("_m")).agg(F.count(F.lit(1)).alias("n"))
-    weekly = densify(both.groupBy(*keys, F.col("_w").alias("period")).agg(F.sum("n").alias("n")),
-                     keys, WEEK)
-    monthly = densify(both.groupBy(*keys, F.col("_m").alias("period")).agg(F.sum("n").alias("n")),
-                      keys, MONTH)
-    decision = weekly.groupBy(*keys).agg(F.count(F.lit(1)).alias("_weeks")).select(
-        *keys, (F.col("_weeks") >= min_weeks).alias("_weekly"))
-    w = join_on_keys(weekly, decision, keys).where(F.col("_weekly"))
-    m = join_on_keys(monthly, decision, keys).where(~F.col("_weekly"))
-    cols = ["idx", "y"]
-    return (w.select(*keys, F.lit(WEEK).alias("grain"), F.lit(PERIODS[WEEK]).alias("period"),
-                     F.col("period").alias("period_end"), *cols)
-            .unionByName(m.select(*keys, F.lit(MONTH).alias("grain"),
-                                  F.lit(PERIODS[MONTH]).alias("period"),
-                                  F.last_day("period").alias("period_end"), *cols)))
+    both = df.groupBy(*keys, period_ordinal(ts, WEEK).alias("_w"),
+                      period_ordinal(ts, MONTH).alias("_m")).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*keys)
+    span = F.max("_w").over(whole) - F.min("_w").over(whole) + 1
+    grain = F.when(span >= min_weeks, F.lit(WEEK)).otherwise(F.lit(MONTH))
+    chosen = both.withColumn("grain", grain).select(
+        *keys, "grain", F.when(F.col("grain") == WEEK, F.col("_w")).otherwise(F.col("_m"))
+        .alias("_ord"), "n")
+    sparse = chosen.groupBy(*keys, "grain", "_ord").agg(F.sum("n").alias("n"))
+    dense = fill_gaps(sparse, keys, carry=["grain"])
+    period = F.when(F.col("grain") == WEEK, F.lit(PERIODS[WEEK])).otherwise(F.lit(PERIODS[MONTH]))
+    return dense.select(*keys, "grain", period.alias("period"),
+                        ordinal_end("_ord", F.col("grain")).alias("period_end"),
+                        F.col("idx").cast("int").alias("idx"), "y")
 
 
 QUARTILES = [0.25, 0.5, 0.75]
