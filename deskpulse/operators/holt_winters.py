@@ -68,9 +68,13 @@ def _run(y: np.ndarray, level, trend, season, alpha, beta, gamma, data_weight):
     return preds, level, trend, season
 
 
-def _initial_states(y: np.ndarray, m: int, params: np.ndarray):
+def _initial_states(y: np.ndarray, m: int, params: np.ndarray, exact: bool = True):
     """Least-squares initial states for each parameter row; returns (states, sse).
 
+    ``exact`` solves with a pseudo-inverse (minimum-norm where the design is
+    rank deficient); otherwise the normal equations with a vanishing ridge
+    are solved, which is much faster and is what the parameter search uses.
+
     Runs ``m + 2`` unit initial states with zero data plus one run with the
     data and a zero state; the one-step predictions of any initial state are
     then a linear combination of those runs.
@@ -95,10 +99,17 @@ def _initial_states(y: np.ndarray, m: int, params: np.ndarray):
     basis[: k - 1, : k - 1] = np.eye(k - 1)
     basis[k - 1, 2:] = -1.0
     reduced = design @ basis                                  # (C, N, k-1)
-    z = np.einsum("cij,cj->ci", np.linalg.pinv(reduced), target)
+    if exact:
+        z = np.einsum("cij,cj->ci", np.linalg.pinv(reduced), target)
+    else:
+        rt = np.transpose(reduced, (0, 2, 1))
+        gram = rt @ reduced
+        rhs = (rt @ target[..., None])[..., 0]
+        ridge = 1e-10 * np.trace(gram, axis1=1, axis2=2)[:, None, None] * np.eye(k - 1)
+        z = np.linalg.solve(gram + ridge, rhs[..., None])[..., 0]
     states = z @ basis.T                                      # (C, k)
-    resid = target - np.einsum("cnk,ck->cn", design, states)
-    return states, np.einsum("cn,cn->c", resid, resid)
+    resid = target - (design @ states[..., None])[..., 0]
+    return states, (resid * resid).sum(axis=1)
 
 
 def fit_initial_state(y: np.ndarray, m: int, alpha: float, beta: float, gamma: float):
@@ -140,7 +151,7 @@ def fit_parameters(y: np.ndarray, m: int, rounds: int = 3, num: int = 6):
         axes = [_grid(lo, hi, num) for lo, hi in box]
         cand = np.array([p for p in itertools.product(*axes)
                          if p[1] <= p[0] and p[2] <= 1.0 - p[0] + 1e-12])
-        _, sse = _initial_states(y, m, cand)
+        _, sse = _initial_states(y, m, cand, exact=False)
         i = int(np.argmin(sse))
         if best is None or sse[i] < best[0]:
             best = (float(sse[i]), *map(float, cand[i]))
