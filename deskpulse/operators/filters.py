@@ -67,3 +67,24 @@ def flagged_outliers(records: DataFrame) -> DataFrame:
 
 def distinct_located(records: DataFrame) -> DataFrame:
     return distinct_records(records)
+
+
+def filter_priority(tickets: DataFrame, levels) -> DataFrame:
+    """Tickets whose priority text is exactly one of ``levels`` (case-sensitive)."""
+    levels = [levels] if isinstance(levels, str) else list(levels)
+    return tickets.where(F.col("priority").isin(*levels))
+
+
+def drop_invalid_time(df: DataFrame, col: str = "opened_at") -> DataFrame:
+    """Rows whose parsed time is present."""
+    return df.where(F.col(col).isNotNull())
+
+
+def ordered_head(df: DataFrame, by, n: int | None = None) -> DataFrame:
+    """Rows sorted by ``by`` (column names or Columns), optionally the first ``n``.
+
+    With ``n`` Spark keeps a per-partition top-n and merges it, never sorting
+    the whole input on one task.
+    """
+    out = df.orderBy(*([by] if isinstance(by, (str,)) else by))
+    return out if n is None else out.limit(n)

@@ -78,3 +78,48 @@ def incident_group_summary(records: DataFrame, priorities=("P1", "P2"), top_n: i
         F.coalesce(F.col("sample_ids"), F.lit("")).alias("sample_ids"),
         replace_sentinels(F.coalesce(F.col("_desc.description"), F.lit("")))
         .alias("sample_description"))
+
+
+def group_mode(df: DataFrame, keys, col: str, default: str = "") -> DataFrame:
+    """Per group, the commonest non-null value of ``col`` (ties to the smaller), else ``default``.
+
+    Counts per (group, value) are partial on the map side; the pick is the
+    minimum of (-count, value) per group, so no group's rows are gathered.
+    """
+    counts = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.when(F.col(col).isNotNull(), F.struct((-F.col("_n")).alias("r"),
+                                                        F.col(col).alias("v"))))
+    out = counts.groupBy(*keys).agg(best.alias("_best"))
+    return out.select(*keys, F.coalesce(F.col("_best.v"), F.lit(default)).alias(col))
+
+
+def group_span(df: DataFrame, keys, count_col: str = "number", start: str = "opened_at",
+               end: str = "closed_at") -> DataFrame:
+    """Per group: non-null ``count_col`` values, earliest ``start`` and latest ``end``."""
+    return df.groupBy(*keys).agg(F.count(count_col).alias("occurrences"),
+                                 F.min(start).alias("first_opened"),
+                                 F.max(end).alias("latest_closed"))
+
+
+def sample_ids(df: DataFrame, keys, col: str = "number", order: str = "row_id", n: int = 3,
+               missing: str = "nan") -> DataFrame:
+    """Per group, the first ``n`` values of ``col`` by ``order``, joined by ``', '``.
+
+    A ranking window with a limit keeps at most ``n`` rows per group and task
+    before the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    first = df.select(*keys, order, col).withColumn("_r", F.row_number().over(w)).where(
+        F.col("_r") <= n)
+    out = first.groupBy(*keys).agg(F.array_sort(F.collect_list(
+        F.struct(order, F.coalesce(F.col(col), F.lit(missing)).alias("v")))).alias("_s"))
+    return out.select(*keys, F.array_join(F.transform("_s", lambda s: s["v"]), ", ")
+                      .alias("sample_ids"))
+
+
+def first_non_null(df: DataFrame, keys, col: str = "description", order: str = "row_id",
+                   default: str = "") -> DataFrame:
+    """Per group, the first non-null ``col`` by ``order``, else ``default``."""
+    first = F.min(F.when(F.col(col).isNotNull(), F.struct(order, col)))
+    out = df.groupBy(*keys).agg(first.alias("_f"))
+    return out.select(*keys, F.coalesce(F.col(f"_f.{col}"), F.lit(default)).alias(col))

@@ -218,3 +218,22 @@ def test_flagged_outliers(spark):
     data = [(i, v, None, None) for i, v in enumerate(["True", "TRUE", "true", "1", "yes", None, " True"])]
     df = spark.createDataFrame(data, "row_id long, is_outlier string, created_at timestamp_ntz, hours double")
     assert sorted(r[0] for r in filters.flagged_outliers(df).collect()) == [0, 1, 2]
+
+
+def test_group_aggregates(spark):
+    schema = "row_id long, g string, number string, assigned_to string, description string"
+    data = [(1, "x", "I4", "b", None), (2, "x", None, "a", "x"), (3, "x", "I2", "b", "y"),
+            (4, "x", "I1", "a", "z"), (5, "y", None, None, None)]
+    df = spark.createDataFrame(data, schema)
+    assert sorted(rows(summary.group_mode(df, ["g"], "assigned_to"))) == [("x", "a"), ("y", "")]
+    assert sorted(rows(summary.sample_ids(df, ["g"]))) == [("x", "I4, nan, I2"), ("y", "nan")]
+    assert sorted(rows(summary.first_non_null(df, ["g"]))) == [("x", "x"), ("y", "")]
+    span = summary.group_span(df.withColumn("opened_at", F.lit(None).cast("timestamp"))
+                              .withColumn("closed_at", F.lit(None).cast("timestamp")), ["g"])
+    assert sorted((r["g"], r["occurrences"]) for r in span.collect()) == [("x", 3), ("y", 0)]
+
+
+def test_small_filters(spark):
+    df = spark.createDataFrame([("P1", 1), (" P2", 2), ("P2", 3), (None, 4)], "priority string, n int")
+    assert [r["n"] for r in filters.filter_priority(df, ["P2"]).collect()] == [3]
+    assert [r["n"] for r in filters.ordered_head(df, [F.col("n").desc()], 2).collect()] == [4, 3]
