@@ -20,34 +20,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def decompose(series: DataFrame, keys, period: int, col: str = "y",
-              min_cycles: int = 2) -> DataFrame:
-    """Add trend, seasonal and resid to every point of series long enough to model.
-
-    Series with fewer than ``min_cycles * period`` points give no rows.
-    """
+def centered_trend(series: DataFrame, keys, period: int, col: str = "y",
+                   out: str = "trend") -> DataFrame:
+    """Add the centred moving average of ``col`` (null for the first and last ``period // 2``)."""
     m = int(period)
     h = m // 2
     ordered = Window.partitionBy(*keys).orderBy("idx")
-    whole = Window.partitionBy(*keys)
     y = F.col(col)
     window_sum = F.sum(y).over(ordered.rowsBetween(-h, h))
     back, ahead = F.lag(y, h).over(ordered), F.lead(y, h).over(ordered)
-    if m % 2 == 0:
-        trend = (window_sum - (back + ahead) / 2.0) / m
-    else:
-        trend = window_sum / m
-    trend = F.when(back.isNotNull() & ahead.isNotNull(), trend)
-    out = series.withColumn("_n", F.count(F.lit(1)).over(whole)).where(F.col("_n") >= min_cycles * m)
-    out = out.withColumn("trend", trend).withColumn("_phase", F.col("idx") % m)
+    trend = (window_sum - (back + ahead) / 2.0) / m if m % 2 == 0 else window_sum / m
+    return series.withColumn(out, F.when(back.isNotNull() & ahead.isNotNull(), trend))
+
+
+def seasonal_component(series: DataFrame, keys, period: int, col: str = "y",
+                       trend: str = "trend", out: str = "seasonal") -> DataFrame:
+    """Add each point's phase mean of the detrended values, centred on zero across phases."""
+    m = int(period)
+    whole = Window.partitionBy(*keys)
     by_phase = Window.partitionBy(*keys, "_phase")
-    out = (out.withColumn("_phase_mean", F.avg(y - F.col("trend")).over(by_phase))
-              .withColumn("_phase_rows", F.count(F.lit(1)).over(by_phase)))
+    out_df = series.withColumn("_phase", F.col("idx") % m)
+    out_df = (out_df.withColumn("_phase_mean", F.avg(F.col(col) - F.col(trend)).over(by_phase))
+                    .withColumn("_phase_rows", F.count(F.lit(1)).over(by_phase)))
     # Each phase contributes its mean once: sum over rows of mean / rows-in-phase.
     mean_of_phases = F.sum(F.col("_phase_mean") / F.col("_phase_rows")).over(whole) / m
-    out = out.withColumn("seasonal", F.col("_phase_mean") - mean_of_phases)
-    out = out.withColumn("resid", y - F.col("trend") - F.col("seasonal"))
-    return out.drop("_n", "_phase", "_phase_mean", "_phase_rows")
+    out_df = out_df.withColumn(out, F.col("_phase_mean") - mean_of_phases)
+    return out_df.drop("_phase", "_phase_mean", "_phase_rows")
+
+
+def decompose(series: DataFrame, keys, period: int, col: str = "y",
+              min_cycles: int = 2) -> DataFrame:
+    """Add trend, seasonal and resid to every point of series long enough to model.
+
+    Series with fewer than ``min_cycles * period`` points give no rows.
+    """
+    m = int(period)
+    whole = Window.partitionBy(*keys)
+    out = series.withColumn("_n", F.count(F.lit(1)).over(whole)).where(F.col("_n") >= min_cycles * m)
+    out = centered_trend(out, keys, m, col)
+    out = seasonal_component(out, keys, m, col)
+    out = out.withColumn("resid", F.col(col) - F.col("trend") - F.col("seasonal"))
+    return out.drop("_n")
 
 
 def decompose_by_period(series: DataFrame, keys, col: str = "y") -> DataFrame:

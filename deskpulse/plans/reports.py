@@ -119,29 +119,49 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+# Columns the report sections read; only these are kept in the shared copy.
+INCIDENT_COLUMNS = ["row_id", "opened_at", "priority", "description_clean", "assignment_group",
+                    "assigned_to", "service"]
+LOCATED_REPORT_COLUMNS = ["row_id", "number", "opened_at", "closed_at", "created_at", "priority",
+                          "description", "description_clean", "assigned_to", "region", "hours",
+                          "is_outlier"]
+
+
+def _persisted(df: DataFrame, columns) -> DataFrame:
+    """The shared input of a report's sections, read and de-duplicated once.
+
+    Kept in memory and on executor disks; a lost executor's blocks are
+    recomputed from the lineage.
+    """
+    return df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _tickets(spark, folder):
+    return _persisted(tickets(spark, folder), INCIDENT_COLUMNS)
+
+
+def _located(spark, folder):
+    return _persisted(located(spark, folder), LOCATED_REPORT_COLUMNS)
 
 
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
     """The incident dashboard's numbers as (section, label, metric, value)."""
-    return stack_tables(incident_tables(_persisted(tickets(spark, folder))))
+    return stack_tables(incident_tables(_tickets(spark, folder)))
 
 
 def location_report(spark: SparkSession, folder: str) -> DataFrame:
     """The location dashboard's numbers as (section, label, metric, value)."""
-    return stack_tables(location_tables(_persisted(located(spark, folder)),
-                                        regions(spark, folder)))
+    return stack_tables(location_tables(_located(spark, folder), regions(spark, folder)))
 
 
 def priority_report(spark: SparkSession, folder: str) -> DataFrame:
     """The per-priority forecast report's numbers as (section, label, metric, value)."""
-    return stack_tables(priority_tables(_persisted(tickets(spark, folder))))
+    return stack_tables(priority_tables(_tickets(spark, folder)))
 
 
 def all_report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    t = _persisted(tickets(spark, folder))
-    recs = _persisted(located(spark, folder))
+    t = _tickets(spark, folder)
+    recs = _located(spark, folder)
     out = {f"incident_{k}": v for k, v in incident_tables(t).items()}
     out.update({f"location_{k}": v for k, v in location_tables(recs, regions(spark, folder)).items()})
     out.update({f"priority_{k}": v for k, v in priority_tables(t).items()})
