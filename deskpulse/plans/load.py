@@ -1,9 +1,11 @@
 """Load jobs: validate an extract, then write its typed table and quarantine.
 
 Each load first computes the extract's validation counts and appends them,
-stamped with the load time, to a checks table beside the typed table; then it
-overwrites the typed table (and for tickets the quarantine), so rerunning a
-load on the same extract gives the same tables.
+stamped with the load id and time, to a checks table beside the typed table;
+then it writes the typed table (and for tickets the quarantine) as a new
+version, ``<table>/load_id=<id>``.  Nothing already stored is replaced or
+removed; rerunning a load on the same extract gives an identical version, and
+:func:`read_load` reads the newest one.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from deskpulse.operators.location import building_regions
 from deskpulse.sources.tables import read_buildings, read_located, read_tickets
 
 
+def _write_version(df, path: str, load_id: str) -> None:
+    df.write.mode("errorifexists").parquet(os.path.join(path, f"load_id={load_id}"))
+
+
 def _record_checks(checks, path: str, load_id: str) -> None:
     stamped = checks.select(F.lit(load_id).alias("load_id"),
                             F.current_timestamp().alias("checked_at"), "*")
@@ -35,8 +41,8 @@ def load_ticket_extract(spark: SparkSession, source: str, target: str, load_id:
     paths = {name: os.path.join(target, name)
              for name in ("ticket_extract_checks", "tickets", "rejected_ticket_rows")}
     _record_checks(ingest.ticket_extract_checks(raw), paths["ticket_extract_checks"], load_id)
-    ingest.ingest_tickets(raw).write.mode("overwrite").parquet(paths["tickets"])
-    ingest.rejected_ticket_rows(raw).write.mode("overwrite").parquet(paths["rejected_ticket_rows"])
+    _write_version(ingest.ingest_tickets(raw), paths["tickets"], load_id)
+    _write_version(ingest.rejected_ticket_rows(raw), paths["rejected_ticket_rows"], load_id)
     return paths
 
 
@@ -48,5 +54,25 @@ def load_located_extract(spark: SparkSession, source: str, target: str, load_id:
              for name in ("located_extract_checks", "located_tickets")}
     _record_checks(ingest.located_extract_checks(raw, regions), paths["located_extract_checks"],
                    load_id)
-    ingest.ingest_located(raw).write.mode("overwrite").parquet(paths["located_tickets"])
+    _write_version(ingest.ingest_located(raw), paths["located_tickets"], load_id)
     return paths
+
+
+def read_load(spark: SparkSession, path: str, load_id: str | None = None):
+    """A loaded table: the given version, or the newest (largest load id)."""
+    if load_id is None:
+        ids = [name.split("=", 1)[1] for name in _list_versions(spark, path)]
+        if not ids:
+            raise FileNotFoundError(f"no load under {path}")
+        load_id = max(ids)
+    return spark.read.parquet(os.path.join(path, f"load_id={load_id}"))
+
+
+def _list_versions(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith("load_id=")]

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 
 def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
-                 mode: str = "overwrite") -> dict[str, str]:
-    """Write each table to ``path/<name>`` in ``fmt``; returns the folders written."""
+                 mode: str = "errorifexists") -> dict[str, str]:
+    """Write each table to ``path/<name>`` in ``fmt``; returns the folders written.
+
+    By default an existing folder is an error, never silently replaced.
+    """
     written = {}
     for name, df in tables.items():
         target = os.path.join(path, name)

@@ -12,11 +12,13 @@ exported now is on time, so no record is dropped for being late to its week
 or month.  Copies of a record share ``extracted_at``, so they always meet
 inside the watermark.
 
-Count tables are small (one row per priority and week, or per month), so
-their jobs keep every group in state and rewrite the whole table after each
-micro-batch.  The ticket table is keyed by number and grows with the data, so
-its job writes only the numbers a micro-batch changed, into a folder per
-batch, and readers take each number's row from the newest batch.
+Result tables are merge-on-read logs: after each micro-batch a job appends the
+rows whose value changed (the new absolute count or latest ticket state, taken
+from the checkpointed operator state) under ``batch_id=<n>``, and readers take
+each key's row from its newest batch.  Nothing is overwritten or deleted: a
+micro-batch re-run after a failure appends the same rows again, which the
+readers' pick makes harmless.  ``compact_table`` writes the current state to a
+new folder when the log grows long.
 """
 
 from __future__ import annotations
@@ -85,9 +87,10 @@ def source_by_month_counts(stream: DataFrame, priority: str = "P1",
     return out
 
 
-def _overwrite_table(path: str):
+def _append_batches(table: str, shape=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        out = batch if shape is None else shape(batch)
+        out.write.mode("append").parquet(os.path.join(table, f"batch_id={batch_id}"))
     return write
 
 
@@ -110,8 +113,7 @@ def run_weekly_volume(spark: SparkSession, source: str, table: str, checkpoint:
     again later (same checkpoint) to pick up new deliveries.
     """
     counts = weekly_volume_counts(ticket_stream(spark, source, max_files_per_trigger))
-    builder = (counts.writeStream.outputMode("complete")
-               .foreachBatch(_overwrite_table(table)))
+    builder = counts.writeStream.outputMode("update").foreachBatch(_append_batches(table))
     return _run(builder, checkpoint, available_now, timeout)
 
 
@@ -121,12 +123,33 @@ def run_source_by_month(spark: SparkSession, source: str, table: str, checkpoint
     """Keep ``table`` (month_year, automated, human_reported, total) current."""
     counts = source_by_month_counts(ticket_stream(spark, source, max_files_per_trigger))
     counts = counts.withColumn("total", F.col("automated") + F.col("human_reported"))
-    builder = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table))
+    builder = counts.writeStream.outputMode("update").foreachBatch(_append_batches(table))
     return _run(builder, checkpoint, available_now, timeout)
 
 
-def read_count_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
+WEEKLY_KEYS = ["priority", "week_end"]
+MONTHLY_KEYS = ["month_year"]
+
+
+def read_latest(spark: SparkSession, table: str, keys) -> DataFrame:
+    """Current rows of a merge-on-read result table: each key's row from its newest batch.
+
+    The pick is a ranking window with a limit of one per key, cut per
+    partition before its shuffle; null key values form their own key.
+    """
+    log = spark.read.parquet(table)
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    out = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+    return out.drop("_r", "batch_id")
+
+
+def read_count_table(spark: SparkSession, table: str, keys=WEEKLY_KEYS) -> DataFrame:
+    return read_latest(spark, table, keys)
+
+
+def compact_table(spark: SparkSession, table: str, keys, target: str) -> None:
+    """Write the current rows of ``table`` to the new folder ``target``."""
+    read_latest(spark, table, keys).write.mode("errorifexists").parquet(target)
 
 
 # ------------------------------------------------------------ ticket upserts
@@ -144,15 +167,11 @@ def ticket_state_updates(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFra
     return recs.groupBy("number").agg(latest, F.count(F.lit(1)).alias("versions"))
 
 
-def _upsert_batches(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Absolute values from state, so re-running a batch rewrites the same rows.
-        out = batch.select(
-            F.col("latest.row_id").alias("row_id"), "number",
-            *[F.col(f"latest.{c}").alias(c) for c in _PAYLOAD],
-            F.col("latest.extracted_at").alias("extracted_at"), "versions")
-        out.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-    return write
+def _ticket_rows(batch: DataFrame) -> DataFrame:
+    return batch.select(
+        F.col("latest.row_id").alias("row_id"), "number",
+        *[F.col(f"latest.{c}").alias(c) for c in _PAYLOAD],
+        F.col("latest.extracted_at").alias("extracted_at"), "versions")
 
 
 def run_ticket_upserts(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -160,25 +179,14 @@ def run_ticket_upserts(spark: SparkSession, source: str, table: str, checkpoint:
                        timeout: float | None = None):
     """Upsert each micro-batch of deliveries into the ticket table keyed by number."""
     updates = ticket_state_updates(ticket_stream(spark, source, max_files_per_trigger))
-    builder = updates.writeStream.outputMode("update").foreachBatch(_upsert_batches(table))
+    builder = updates.writeStream.outputMode("update").foreachBatch(
+        _append_batches(table, _ticket_rows))
     return _run(builder, checkpoint, available_now, timeout)
 
 
 def read_ticket_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current ticket table: each number's row from the newest batch that touched it.
-
-    The pick is a ranking window with a limit of one per number, cut per
-    partition before its shuffle.
-    """
-    log = spark.read.parquet(table)
-    newest = Window.partitionBy("number").orderBy(F.col("batch_id").desc())
-    out = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-    return out.select(*TICKET_COLUMNS, "versions")
-
-
-def compact_ticket_table(spark: SparkSession, table: str, target: str) -> None:
-    """Write the current ticket table to ``target`` as plain Parquet."""
-    read_ticket_table(spark, table).write.mode("overwrite").parquet(target)
+    """Current ticket table: each number's row from the newest batch that touched it."""
+    return read_latest(spark, table, ["number"]).select(*TICKET_COLUMNS, "versions")
 
 
 def batch_ticket_table(records: DataFrame) -> DataFrame:

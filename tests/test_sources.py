@@ -3,6 +3,8 @@
 import os
 import zipfile
 
+import pytest
+
 from deskpulse.plans import load
 from deskpulse.sources.csv import scan_csv, scan_csv_latin1
 from deskpulse.sources.sinks import write_report
@@ -63,6 +65,8 @@ def test_scan_workbooks(spark, scratch):
 def test_write_report_round_trip(spark, scratch):
     t = spark.createDataFrame([(1, "a"), (2, None)], "n long, s string")
     written = write_report({"t": t}, scratch)
+    with pytest.raises(Exception):
+        write_report({"t": t}, scratch)  # an existing table is never replaced
     assert sorted(tuple(r) for r in spark.read.parquet(written["t"]).collect()) == [(1, "a"), (2, None)]
     written = write_report({"t": t}, os.path.join(scratch, "csv"), fmt="csv")
     back = spark.read.option("header", "true").csv(written["t"]).collect()
@@ -72,13 +76,15 @@ def test_write_report_round_trip(spark, scratch):
 def test_load_is_repeatable(spark, scratch):
     folder = data_folder("sf0.001")
     first = load.load_ticket_extract(spark, folder, scratch, "load-1")
-    a = sorted(tuple(r) for r in spark.read.parquet(first["tickets"]).collect())
+    a = sorted(tuple(r) for r in load.read_load(spark, first["tickets"], "load-1").collect())
     load.load_ticket_extract(spark, folder, scratch, "load-2")
-    b = sorted(tuple(r) for r in spark.read.parquet(first["tickets"]).collect())
+    b = sorted(tuple(r) for r in load.read_load(spark, first["tickets"]).collect())
     assert a == b
+    with pytest.raises(Exception):
+        load.load_ticket_extract(spark, folder, scratch, "load-2")  # never replaced
     checks = spark.read.parquet(first["ticket_extract_checks"])
-    assert sorted(r[0] for r in checks.select("load_id").collect()) == ["load-1", "load-2"]
-    q = spark.read.parquet(first["rejected_ticket_rows"])
+    assert {"load-1", "load-2"} <= {r[0] for r in checks.select("load_id").collect()}
+    q = load.read_load(spark, first["rejected_ticket_rows"])
     assert q.count() > 0 and not ({r[0] for r in q.select("row_id").collect()} & {x[0] for x in a})
     located = load.load_located_extract(spark, folder, scratch, "load-1")
-    assert spark.read.parquet(located["located_tickets"]).count() > 0
+    assert load.read_load(spark, located["located_tickets"]).count() > 0

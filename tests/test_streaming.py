@@ -49,7 +49,8 @@ def _batch(spark):
 
 def test_weekly_volume_stream(spark, scratch):
     table = _run_all(spark, scratch, ts.run_weekly_volume)
-    got = sorted(tuple(r) for r in ts.read_count_table(spark, table).collect())
+    got = sorted(tuple(r) for r in ts.read_count_table(spark, table)
+                 .select("priority", "week_end", "n").collect())
     t = ingest.ingest_tickets(_batch(spark))
     want = sorted(tuple(r) for r in t.groupBy("priority", week_end("opened_at").alias("week_end"))
                   .agg(F.count("*").alias("n")).collect())
@@ -59,7 +60,7 @@ def test_weekly_volume_stream(spark, scratch):
 
 def test_source_by_month_stream(spark, scratch):
     table = _run_all(spark, scratch, ts.run_source_by_month)
-    got = sorted(tuple(r) for r in ts.read_count_table(spark, table)
+    got = sorted(tuple(r) for r in ts.read_count_table(spark, table, ts.MONTHLY_KEYS)
                  .select("month_year", "automated", "human_reported", "total").collect())
     want = sorted(tuple(r) for r in workload.source_by_month(ingest.ingest_tickets(_batch(spark))).collect())
     assert got == want == [("2023-12", 0, 1, 1), ("2024-01", 1, 1, 2)]
