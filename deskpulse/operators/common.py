@@ -61,3 +61,23 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     out = left.join(r, cond, how)
     return out.drop(*[f"_r_{k}" for k in keys])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results several branches read.
+
+    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the
+    session names one (lost executors then cost nothing to recompute), else
+    keeps the rows in memory and on executor disks.  Meant for aggregated,
+    bounded tables, not raw extracts.
+    """
+    spark = df.sparkSession
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
