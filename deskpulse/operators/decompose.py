@@ -20,23 +20,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def centered_trend(series: DataFrame, keys, period: int, col: str = "y",
-                   out: str = "trend") -> DataFrame:
-    """Add the centred moving average of ``col`` (null for the first and last ``period // 2``)."""
-    m = int(period)
+def _trend_expr(col: str, keys, m: int):
     h = m // 2
     ordered = Window.partitionBy(*keys).orderBy("idx")
     y = F.col(col)
     window_sum = F.sum(y).over(ordered.rowsBetween(-h, h))
     back, ahead = F.lag(y, h).over(ordered), F.lead(y, h).over(ordered)
     trend = (window_sum - (back + ahead) / 2.0) / m if m % 2 == 0 else window_sum / m
-    return series.withColumn(out, F.when(back.isNotNull() & ahead.isNotNull(), trend))
+    return F.when(back.isNotNull() & ahead.isNotNull(), trend)
+
+
+def centered_trend(series: DataFrame, keys, period: int, col: str = "y",
+                   out: str = "trend") -> DataFrame:
+    """Add the centred moving average of ``col`` (null for the first and last ``period // 2``)."""
+    return series.withColumn(out, _trend_expr(col, keys, int(period)))
 
 
-def seasonal_component(series: DataFrame, keys, period: int, col: str = "y",
+def seasonal_component(series: DataFrame, keys, period, col: str = "y",
                        trend: str = "trend", out: str = "seasonal") -> DataFrame:
-    """Add each point's phase mean of the detrended values, centred on zero across phases."""
-    m = int(period)
+    """Add each point's phase mean of the detrended values, centred on zero across phases.
+
+    ``period`` is a number or the name of a column holding each series' period.
+    """
+    m = F.col(period) if isinstance(period, str) else F.lit(int(period))
     whole = Window.partitionBy(*keys)
     by_phase = Window.partitionBy(*keys, "_phase")
     out_df = series.withColumn("_phase", F.col("idx") % m)
@@ -63,11 +69,24 @@ def decompose(series: DataFrame, keys, period: int, col: str = "y",
     return out.drop("_n")
 
 
-def decompose_by_period(series: DataFrame, keys, col: str = "y") -> DataFrame:
-    """Decompose series whose ``period`` column differs by key (one plan per period)."""
-    periods = [52, 4]
-    out = None
-    for p in periods:
-        part = decompose(series.where(F.col("period") == p), keys, p, col)
-        out = part if out is None else out.unionByName(part)
-    return out
+def decompose_by_period(series: DataFrame, keys, col: str = "y", periods=(52, 4),
+                        min_cycles: int = 2) -> DataFrame:
+    """Decompose series whose ``period`` column differs by key, in one branch.
+
+    Window frames must be literals, so the trend is computed for every listed
+    period and each row keeps the one of its own period; the seasonal step
+    partitions by the row's own phase.  Series are small, so the extra window
+    costs little, while a single branch reads the tickets only once.
+    """
+    whole = Window.partitionBy(*keys)
+    out = series.withColumn("_n", F.count(F.lit(1)).over(whole)).where(
+        F.col("_n") >= F.lit(min_cycles) * F.col("period"))
+    trend = None
+    for m in periods:
+        expr = _trend_expr(col, keys, int(m))
+        cond = F.col("period") == m
+        trend = F.when(cond, expr) if trend is None else trend.when(cond, expr)
+    out = out.withColumn("trend", trend)
+    out = seasonal_component(out, keys, "period", col)
+    out = out.withColumn("resid", F.col(col) - F.col("trend") - F.col("seasonal"))
+    return out.drop("_n")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,16 +43,22 @@ def surge_sample(raw_tickets: DataFrame, surges=DEFAULT_SURGES, n: int = 10) ->
     most ``n`` rows per task.  ``dense_rank`` keeps repeated deliveries of a
     record together; they are collapsed after the limit.
     """
-    parts = None
-    for label, month, prefix in surges:
+    # One scan: the prefixes reach the Parquet reader as an OR of pushed
+    # StringStartsWith filters; each row is then labelled with its surge.
+    prefix_hit = reduce(lambda a, b: a | b,
+                        [F.col("description").startswith(p) for _, _, p in surges])
+    created = parse_timestamp("created_at")
+    label = None
+    for name, month, prefix in surges:
         start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
-        end = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00")) + F.expr("INTERVAL 1 MONTH")
-        created = parse_timestamp("created_at")
-        sel = (raw_tickets.where(F.col("description").startswith(prefix))
-               .select(F.lit(label).alias("surge"), "row_id", "number",
-                       created.alias("created_at"), "description_clean", "service")
-               .where((F.col("created_at") >= start) & (F.col("created_at") < end)))
-        parts = sel if parts is None else parts.unionByName(sel)
+        end = start + F.expr("INTERVAL 1 MONTH")
+        hit = (F.col("description").startswith(prefix) & (F.col("created_at") >= start)
+               & (F.col("created_at") < end))
+        label = F.when(hit, F.lit(name)) if label is None else label.when(hit, F.lit(name))
+    parts = (raw_tickets.where(prefix_hit)
+             .select("row_id", "number", "description", created.alias("created_at"),
+                     "description_clean", "service")
+             .withColumn("surge", label).where(F.col("surge").isNotNull()))
     by_id = Window.partitionBy("surge").orderBy("row_id")
     first = parts.withColumn("_r", F.dense_rank().over(by_id)).where(F.col("_r") <= n)
     first = first.dropDuplicates(["surge", "row_id"]).drop("_r")

@@ -15,7 +15,6 @@ from deskpulse import rules
 from deskpulse.functions.durations import seconds_to_hours
 from deskpulse.functions.text import is_blank, normalize_text
 from deskpulse.functions.times import parse_timestamp
-from deskpulse.operators.common import combine_one_row
 
 TICKET_COLUMNS = ["row_id", "number", "opened_at", "created_at", "priority", "description",
                   "description_clean", "assignment_group", "assigned_to", "service",
@@ -125,7 +124,8 @@ def ticket_extract_checks(raw: DataFrame) -> DataFrame:
     Counts rows, distinct records, repeated deliveries, missing numbers,
     re-exported numbers, missing or invalid open times, invalid creation times
     and odd priorities.  One aggregation keyed by ``row_id`` (which also counts
-    the copies) and one keyed by ``number``, both partial on the map side.
+    the copies), one keyed by ``number`` and a final one-row roll-up, all in a
+    single branch and partial on the map side.
     """
     per_record = raw.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -135,17 +135,19 @@ def ticket_extract_checks(raw: DataFrame) -> DataFrame:
         F.first(~is_blank("created_at") & parse_timestamp("created_at").isNull()).alias("invalid_created"),
         F.first(F.col("priority").isNull()
                 | ~F.col("priority").isin(*rules.PRIORITIES)).alias("odd_priority"))
-    record_counts = per_record.agg(
-        F.sum("copies").alias("records"),
-        F.count(F.lit(1)).alias("distinct_records"),
-        F.count_if(F.col("number").isNull()).alias("null_numbers"),
-        F.count_if("missing_opened").alias("missing_opened"),
-        F.count_if("invalid_opened").alias("invalid_opened"),
-        F.count_if("invalid_created").alias("invalid_created"),
-        F.count_if("odd_priority").alias("odd_priority"))
-    reexported = (per_record.where(F.col("number").isNotNull()).groupBy("number").count()
-                  .agg(F.count_if(F.col("count") >= 2).alias("reexported_numbers")))
-    out = combine_one_row(record_counts, reexported)
+    # Roll the records up per number, then over numbers: one branch, so the
+    # extract is read once.  The null number is a group of its own.
+    flags = ["missing_opened", "invalid_opened", "invalid_created", "odd_priority"]
+    per_number = per_record.groupBy("number").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("ids"),
+        *[F.count_if(f).alias(f) for f in flags])
+    out = per_number.agg(
+        F.sum("copies").cast("bigint").alias("records"),
+        F.sum("ids").cast("bigint").alias("distinct_records"),
+        F.coalesce(F.sum(F.when(F.col("number").isNull(), F.col("ids"))), F.lit(0))
+        .cast("bigint").alias("null_numbers"),
+        F.count_if(F.col("number").isNotNull() & (F.col("ids") >= 2)).alias("reexported_numbers"),
+        *[F.sum(f).cast("bigint").alias(f) for f in flags])
     return out.select(
         "records", "distinct_records",
         (F.col("records") - F.col("distinct_records")).alias("repeated_rows"),

@@ -96,6 +96,23 @@ def monthly_series(df: DataFrame, keys, ts: str = "opened_at") -> DataFrame:
     return dense_series(df, keys, MONTH, ts)
 
 
+def dense_series_by_grain(df: DataFrame, keys, grain: str = "grain",
+                          ts: str = "opened_at") -> DataFrame:
+    """Dense series whose grain (``week`` or ``month``) is a per-key column of ``df``.
+
+    Output: keys, grain, period, period_end, idx, y; one branch for all grains.
+    """
+    ordinal = F.when(F.col(grain) == WEEK, period_ordinal(ts, WEEK)).otherwise(
+        period_ordinal(ts, MONTH))
+    sparse = df.groupBy(*keys, F.col(grain).alias("grain"), ordinal.alias("_ord")).agg(
+        F.count(F.lit(1)).alias("n"))
+    dense = fill_gaps(sparse, keys, carry=["grain"])
+    period = F.when(F.col("grain") == WEEK, F.lit(PERIODS[WEEK])).otherwise(F.lit(PERIODS[MONTH]))
+    return dense.select(*keys, "grain", period.alias("period"),
+                        ordinal_end("_ord", F.col("grain")).alias("period_end"),
+                        F.col("idx").cast("int").alias("idx"), "y")
+
+
 def adaptive_series(df: DataFrame, keys, ts: str = "opened_at",
                     min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Per key: weekly series with period 52 if it has ``min_weeks`` weeks, else monthly, period 4.

@@ -315,13 +315,13 @@ def _clipped(s: DataFrame, keys) -> DataFrame:
 def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Decomposition of the clipped human P1 monthly (period 4) and P2 weekly (period 52) series."""
     t = tickets(spark, folder)
-    p1 = t.where(human_p1_flag()).withColumn("series", F.lit("human_p1"))
-    p2 = t.where(F.col("priority") == "P2").withColumn("series", F.lit("p2"))
-    m = dec.decompose(_clipped(series.monthly_series(p1, ["series"]), ["series"]), ["series"], 4)
-    w = dec.decompose(_clipped(series.dense_series(p2, ["series"], series.WEEK), ["series"]),
-                      ["series"], 52)
-    cols = ["series", "period_end", "idx", "y", "trend", "seasonal", "resid"]
-    return m.select(*cols).unionByName(w.select(*cols))
+    label = F.when(human_p1_flag(), F.lit("human_p1")).when(F.col("priority") == "P2", F.lit("p2"))
+    tagged = t.select(label.alias("series"), "opened_at").where(F.col("series").isNotNull())
+    tagged = tagged.withColumn("grain", F.when(F.col("series") == "p2", F.lit(series.WEEK))
+                               .otherwise(F.lit(series.MONTH)))
+    dense = _clipped(series.dense_series_by_grain(tagged, ["series"]), ["series"])
+    out = dec.decompose_by_period(dense, ["series"])
+    return out.select("series", "period_end", "idx", "y", "trend", "seasonal", "resid")
 
 
 def decomposition_by_service(spark: SparkSession, folder: str) -> DataFrame:
