@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.common import join_on_keys
-from deskpulse.operators.series import MONTH, WEEK, adaptive_series, iqr_clip
+from deskpulse.operators.common import join_on_keys, materialize
+from deskpulse.operators.series import (EPOCH_MONTH, MONTH, WEEK, adaptive_from_counts, iqr_clip,
+                                        period_counts)
 
 HORIZON = 6
 
@@ -84,13 +85,17 @@ def yoy_forecast_cleaned(df: DataFrame, keys=(), steps: int = HORIZON, ts: str =
     label decides the start month.  Means still come from raw monthly counts.
     """
     keys = list(keys)
-    clipped = iqr_clip(adaptive_series(df, keys, ts, min_weeks), keys, "y", "y_clipped")
+    # Raw monthly means and the clipped dense series both come from one small
+    # table of counts per key, week and month, materialised once.
+    both = materialize(period_counts(df, keys, ts))
+    clipped = iqr_clip(adaptive_from_counts(both, keys, min_weeks), keys, "y", "y_clipped")
     anchor = clipped.groupBy(*keys).agg(
         F.trunc(F.max("period_end"), "month").alias("_last"),
         F.floor(F.percentile("y_clipped", 0.5)).cast("bigint").alias("fallback"))
-    means = _with_means(month_counts(df, keys, ts), keys).select(*keys, "month_num", "mean_n")
-    # Two inputs (raw monthly means, clipped dense series) meet in one join of
-    # small per-key tables.
+    month = F.add_months(F.lit(EPOCH_MONTH).cast("date"), F.col("_m"))
+    counts = both.groupBy(*keys, month.alias("month")).agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("month_num", F.month("month"))
+    means = _with_means(counts, keys).select(*keys, "month_num", "mean_n")
     rows = join_on_keys(means, anchor, keys, "inner")
     return _forecast_steps(rows, keys, steps)
 

@@ -113,16 +113,14 @@ def dense_series_by_grain(df: DataFrame, keys, grain: str = "grain",
                         F.col("idx").cast("int").alias("idx"), "y")
 
 
-def adaptive_series(df: DataFrame, keys, ts: str = "opened_at",
-                    min_weeks: int = MIN_WEEKS) -> DataFrame:
-    """Per key: weekly series with period 52 if it has ``min_weeks`` weeks, else monthly, period 4.
-
-    One pass: tickets are counted per key, week and month together; a window
-    per key measures the weekly span and picks the grain; the chosen periods
-    are rolled up and gap-filled in the same partitioning.
-    """
-    both = df.groupBy(*keys, period_ordinal(ts, WEEK).alias("_w"),
+def period_counts(df: DataFrame, keys, ts: str = "opened_at") -> DataFrame:
+    """Records per key, week ordinal (``_w``) and month ordinal (``_m``)."""
+    return df.groupBy(*keys, period_ordinal(ts, WEEK).alias("_w"),
                       period_ordinal(ts, MONTH).alias("_m")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def adaptive_from_counts(both: DataFrame, keys, min_weeks: int = MIN_WEEKS) -> DataFrame:
+    """The adaptive series from :func:`period_counts` rows."""
     whole = Window.partitionBy(*keys)
     span = F.max("_w").over(whole) - F.min("_w").over(whole) + 1
     grain = F.when(span >= min_weeks, F.lit(WEEK)).otherwise(F.lit(MONTH))
@@ -137,6 +135,17 @@ def adaptive_series(df: DataFrame, keys, ts: str = "opened_at",
                         F.col("idx").cast("int").alias("idx"), "y")
 
 
+def adaptive_series(df: DataFrame, keys, ts: str = "opened_at",
+                    min_weeks: int = MIN_WEEKS) -> DataFrame:
+    """Per key: weekly series with period 52 if it has ``min_weeks`` weeks, else monthly, period 4.
+
+    One pass: tickets are counted per key, week and month together; a window
+    per key measures the weekly span and picks the grain; the chosen periods
+    are rolled up and gap-filled in the same partitioning.
+    """
+    return adaptive_from_counts(period_counts(df, keys, ts), keys, min_weeks)
+
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
