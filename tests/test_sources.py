@@ -88,3 +88,21 @@ def test_load_is_repeatable(spark, scratch):
     assert q.count() > 0 and not ({r[0] for r in q.select("row_id").collect()} & {x[0] for x in a})
     located = load.load_located_extract(spark, folder, scratch, "load-1")
     assert load.read_load(spark, located["located_tickets"]).count() > 0
+
+
+def test_conform_csv_headers(spark, scratch):
+    from deskpulse.sources.csv import TICKET_HEADERS
+    from deskpulse.sources.tables import conform_columns
+
+    path = os.path.join(scratch, "tickets.csv")
+    with open(path, "w") as f:
+        # A made-up export with the desk tool's headers, one optional column absent.
+        f.write("number,opened at,priority,short_description_cleaned,assigned_to\n"
+                "INC1,2025-04-07 09:05:00,P1,vpn slow,alice\n"
+                "INC2,N/A,P2,,\n")
+    df = conform_columns(scan_csv(spark, path), TICKET_HEADERS, required=["number"])
+    assert df.columns == ["number", "opened_at", "priority", "description_clean", "assigned_to"]
+    assert sorted(tuple(r) for r in df.collect()) == [
+        ("INC1", "2025-04-07 09:05:00", "P1", "vpn slow", "alice"), ("INC2", None, "P2", None, None)]
+    with pytest.raises(ValueError):
+        conform_columns(df.drop("number"), TICKET_HEADERS, required=["number"])
