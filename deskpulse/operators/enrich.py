@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskpulse.functions.classify import (canonical_description, tag_building, tag_issue_group,
                                           tag_issue_type, tag_source)
@@ -34,7 +33,3 @@ def classify_tickets(tickets: DataFrame) -> DataFrame:
 def canonical_descriptions(tickets: DataFrame) -> DataFrame:
     """Canonical incident description of each ticket's cleaned text."""
     return tickets.select("row_id", canonical_description("description_clean").alias("canonical"))
-
-
-def with_month(df: DataFrame, ts: str = "opened_at") -> DataFrame:
-    return df.withColumn("month_year", F.date_format(F.col(ts), "yyyy-MM"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.classify import has_noise_phrase, is_automated, mentions_logic_app
 from deskpulse.functions.times import parse_timestamp
-from deskpulse.operators.ingest import distinct_records
 
 
 def human_reported(tickets: DataFrame, priority: str = "P1") -> DataFrame:
@@ -73,10 +72,6 @@ def flagged_outliers(records: DataFrame) -> DataFrame:
         "row_id", "created_at", "hours")
 
 
-def distinct_located(records: DataFrame) -> DataFrame:
-    return distinct_records(records)
-
-
 def filter_priority(tickets: DataFrame, levels) -> DataFrame:
     """Tickets whose priority text is exactly one of ``levels`` (case-sensitive)."""
     levels = [levels] if isinstance(levels, str) else list(levels)

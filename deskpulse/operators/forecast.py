@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators.common import join_on_keys, materialize
-from deskpulse.operators.series import (EPOCH_MONTH, MONTH, WEEK, adaptive_from_counts, iqr_clip,
-                                        period_counts)
+from deskpulse.operators.series import EPOCH_MONTH, adaptive_from_counts, iqr_clip, period_counts
 
 HORIZON = 6
 
@@ -99,6 +98,3 @@ def yoy_forecast_cleaned(df: DataFrame, keys=(), steps: int = HORIZON, ts: str =
     rows = join_on_keys(means, anchor, keys, "inner")
     return _forecast_steps(rows, keys, steps)
 
-
-__all__ = ["month_counts", "month_of_year_mean", "yoy_forecast", "yoy_forecast_cleaned",
-           "WEEK", "MONTH"]

@@ -18,7 +18,7 @@ from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
 from deskpulse.operators.holt_winters import holt_winters
 from deskpulse.plans.inputs import human_p1_flag, located, priority_series_input, regions, tickets
-from deskpulse.sources.tables import read_buildings, read_located, read_tickets
+from deskpulse.sources.tables import read_located, read_tickets
 
 # Smoothing parameters of the fixed-parameter Holt-Winters jobs.
 HW_FIXED_PARAMS = (0.3, 0.05, 0.1)
