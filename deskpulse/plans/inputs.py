@@ -1,7 +1,15 @@
-"""Shared inputs of the named jobs: ingested tickets, located records, regions."""
+"""Shared inputs of the named jobs: ingested tickets, located records, regions.
+
+A folder may hold the raw extracts (``tickets.parquet`` ...) or tables written
+by the load jobs (``tickets/load_id=...``).  Loaded tables are already typed
+and free of repeated deliveries, so jobs reading them skip the
+de-duplication shuffle; the newest load is used.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +19,29 @@ from deskpulse.operators.location import building_regions
 from deskpulse.sources.tables import read_buildings, read_located, read_tickets
 
 
+def _loaded(spark: SparkSession, folder: str, name: str):
+    from deskpulse.plans.load import has_load, read_load
+
+    path = os.path.join(folder, name)
+    return read_load(spark, path) if has_load(spark, path) else None
+
+
 def tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested tickets: typed, repeated deliveries removed, valid open time."""
-    return ingest_tickets(read_tickets(spark, folder))
+    loaded = _loaded(spark, folder, "tickets")
+    return loaded if loaded is not None else ingest_tickets(read_tickets(spark, folder))
 
 
 def located(spark: SparkSession, folder: str) -> DataFrame:
     """Located records: normalised text, typed times, hours; nothing dropped."""
-    return ingest_located(read_located(spark, folder))
+    loaded = _loaded(spark, folder, "located_tickets")
+    return loaded if loaded is not None else ingest_located(read_located(spark, folder))
 
 
 def regions(spark: SparkSession, folder: str) -> DataFrame:
     """The region dimension from the building list."""
-    return building_regions(read_buildings(spark, folder))
+    loaded = _loaded(spark, folder, "building_regions")
+    return loaded if loaded is not None else building_regions(read_buildings(spark, folder))
 
 
 def human_p1_flag():

@@ -51,10 +51,11 @@ def load_located_extract(spark: SparkSession, source: str, target: str, load_id:
     raw = read_located(spark, source)
     regions = building_regions(read_buildings(spark, source))
     paths = {name: os.path.join(target, name)
-             for name in ("located_extract_checks", "located_tickets")}
+             for name in ("located_extract_checks", "located_tickets", "building_regions")}
     _record_checks(ingest.located_extract_checks(raw, regions), paths["located_extract_checks"],
                    load_id)
     _write_version(ingest.ingest_located(raw), paths["located_tickets"], load_id)
+    _write_version(regions, paths["building_regions"], load_id)
     return paths
 
 
@@ -68,6 +69,11 @@ def read_load(spark: SparkSession, path: str, load_id: str | None = None):
     return spark.read.parquet(os.path.join(path, f"load_id={load_id}"))
 
 
+def has_load(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one loaded version."""
+    return bool(_list_versions(spark, path))
+
+
 def _list_versions(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -106,3 +106,21 @@ def test_conform_csv_headers(spark, scratch):
         ("INC1", "2025-04-07 09:05:00", "P1", "vpn slow", "alice"), ("INC2", None, "P2", None, None)]
     with pytest.raises(ValueError):
         conform_columns(df.drop("number"), TICKET_HEADERS, required=["number"])
+
+
+def test_jobs_run_on_loaded_tables(spark, scratch):
+    from deskpulse.plans import queries
+
+    folder = data_folder("sf0.001")
+    load.load_ticket_extract(spark, folder, scratch, "2025-01-01")
+    load.load_located_extract(spark, folder, scratch, "2025-01-01")
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    for job in (queries.monthly_volume, queries.incident_group_summary,
+                queries.location_priority_matrix, queries.weekly_series):
+        raw = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
+        loaded_df = job(spark, scratch)
+        assert sorted((tuple(r) for r in loaded_df.collect()), key=key) == raw
+    plan = queries.monthly_volume(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "load_id=2025-01-01" in plan and "SortAggregate" not in plan
