@@ -2,8 +2,10 @@
 
 Rows repeating a ``row_id`` are whole-row copies of one record (a block
 delivered twice), so de-duplication shuffles on ``row_id`` alone, carrying only
-the columns a caller keeps.  Row filters go before the de-duplication: on
-identical copies they give the same answer and shrink the shuffle.
+the columns a caller keeps (Catalyst prunes the rest).  On identical copies a
+row filter gives the same answer before or after the de-duplication; cheap
+filters go before it to shrink the shuffle, while a filter on a parsed time
+goes after it so the parse runs once per row.
 """
 
 from __future__ import annotations
@@ -56,11 +58,14 @@ def ingest_tickets(raw: DataFrame) -> DataFrame:
 
 def rejected_ticket_rows(raw: DataFrame) -> DataFrame:
     """Quarantine of the ticket load: records whose open time fails the time rule."""
-    bad = raw.select("row_id", "number", F.col("opened_at").alias("opened_at_raw"),
-                     parse_timestamp("opened_at").isNull().alias("_bad")).where("_bad")
-    bad = bad.withColumn(
+    # As in the load, the filter on the parsed time sits above the
+    # de-duplication so the parse runs once per row.
+    flagged = distinct_records(raw.select(
+        "row_id", "number", F.col("opened_at").alias("opened_at_raw"),
+        parse_timestamp("opened_at").isNull().alias("_bad")))
+    bad = flagged.where("_bad").withColumn(
         "reason", F.when(is_blank("opened_at_raw"), F.lit("missing")).otherwise(F.lit("invalid")))
-    return distinct_records(bad.drop("_bad")).select("row_id", "number", "opened_at_raw", "reason")
+    return bad.select("row_id", "number", "opened_at_raw", "reason")
 
 
 def ingest_located(raw: DataFrame, null_token: str | None = rules.NULL_TOKEN) -> DataFrame:

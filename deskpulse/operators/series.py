@@ -24,13 +24,6 @@ EPOCH_SUNDAY = "1970-01-04"
 EPOCH_MONTH = "1970-01-01"
 
 
-def period_start(ts, grain: str):
-    """Period label column: the closing Sunday for weeks, the first day for months."""
-    if grain == WEEK:
-        return week_end(ts)
-    return F.trunc(F.to_date(F.col(ts) if isinstance(ts, str) else ts), "month")
-
-
 def period_ordinal(ts, grain: str):
     """Consecutive integer number of the period holding ``ts`` (weeks or months)."""
     c = F.col(ts) if isinstance(ts, str) else ts
