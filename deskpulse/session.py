@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this package relies on.  Session time zone UTC keeps
+# Settings the jobs in this package are tuned for.  Session time zone UTC keeps
 # wall-clock ticket times stable; adaptive execution re-plans joins and shuffle
 # partition counts from runtime sizes, including skewed partitions.
 DEFAULT_CONF = {
@@ -16,6 +16,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (latest record per ticket number, counts per week) lives
+    # in RocksDB on executor disks, snapshotted to the checkpoint, instead of
+    # executor memory: the ticket state grows with the number of tickets.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
