@@ -106,22 +106,25 @@ def _run(query_builder, checkpoint: str, available_now: bool, timeout: float | N
 
 def run_weekly_volume(spark: SparkSession, source: str, table: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                      timeout: float | None = None):
+                      timeout: float | None = None, delay: str = DEDUP_DELAY):
     """Keep ``table`` (priority, week_end, n) current from deliveries under ``source``.
 
     With ``available_now`` the job processes what has arrived and stops; run it
-    again later (same checkpoint) to pick up new deliveries.
+    again later (same checkpoint) to pick up new deliveries.  ``delay`` is how
+    far behind the newest delivery time a copy may still arrive and be
+    recognised; widen it for feeds whose deliveries arrive out of order.
     """
-    counts = weekly_volume_counts(ticket_stream(spark, source, max_files_per_trigger))
+    counts = weekly_volume_counts(ticket_stream(spark, source, max_files_per_trigger), delay)
     builder = counts.writeStream.outputMode("update").foreachBatch(_append_batches(table))
     return _run(builder, checkpoint, available_now, timeout)
 
 
 def run_source_by_month(spark: SparkSession, source: str, table: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        timeout: float | None = None):
+                        timeout: float | None = None, delay: str = DEDUP_DELAY):
     """Keep ``table`` (month_year, automated, human_reported, total) current."""
-    counts = source_by_month_counts(ticket_stream(spark, source, max_files_per_trigger))
+    counts = source_by_month_counts(ticket_stream(spark, source, max_files_per_trigger),
+                                    delay=delay)
     counts = counts.withColumn("total", F.col("automated") + F.col("human_reported"))
     builder = counts.writeStream.outputMode("update").foreachBatch(_append_batches(table))
     return _run(builder, checkpoint, available_now, timeout)
@@ -176,9 +179,9 @@ def _ticket_rows(batch: DataFrame) -> DataFrame:
 
 def run_ticket_upserts(spark: SparkSession, source: str, table: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       timeout: float | None = None):
+                       timeout: float | None = None, delay: str = DEDUP_DELAY):
     """Upsert each micro-batch of deliveries into the ticket table keyed by number."""
-    updates = ticket_state_updates(ticket_stream(spark, source, max_files_per_trigger))
+    updates = ticket_state_updates(ticket_stream(spark, source, max_files_per_trigger), delay)
     builder = updates.writeStream.outputMode("update").foreachBatch(
         _append_batches(table, _ticket_rows))
     return _run(builder, checkpoint, available_now, timeout)
