@@ -132,14 +132,18 @@ def ticket_extract_checks(raw: DataFrame) -> DataFrame:
     the copies), one keyed by ``number`` and a final one-row roll-up, all in a
     single branch and partial on the map side.
     """
-    per_record = raw.groupBy("row_id").agg(
+    # Flags are computed in a projection (inside generated code); the
+    # aggregate per record then only picks plain columns.
+    flags = raw.select(
+        "row_id", "number",
+        is_blank("opened_at").alias("missing_opened"),
+        (~is_blank("opened_at") & parse_timestamp("opened_at").isNull()).alias("invalid_opened"),
+        (~is_blank("created_at") & parse_timestamp("created_at").isNull()).alias("invalid_created"),
+        (F.col("priority").isNull() | ~F.col("priority").isin(*rules.PRIORITIES)).alias("odd_priority"))
+    per_record = flags.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("number").alias("number"),
-        F.first(is_blank("opened_at")).alias("missing_opened"),
-        F.first(~is_blank("opened_at") & parse_timestamp("opened_at").isNull()).alias("invalid_opened"),
-        F.first(~is_blank("created_at") & parse_timestamp("created_at").isNull()).alias("invalid_created"),
-        F.first(F.col("priority").isNull()
-                | ~F.col("priority").isin(*rules.PRIORITIES)).alias("odd_priority"))
+        *[F.first(c).alias(c) for c in ("number", "missing_opened", "invalid_opened",
+                                        "invalid_created", "odd_priority")])
     # Roll the records up per number, then over numbers: one branch, so the
     # extract is read once.  The null number is a group of its own.
     flags = ["missing_opened", "invalid_opened", "invalid_created", "odd_priority"]
@@ -164,15 +168,18 @@ def located_extract_checks(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """One-row validation summary of a raw located extract against the region dimension."""
     from deskpulse.operators.location import flag_located
 
-    per_record = raw.groupBy("row_id").agg(
+    flags = raw.select(
+        "row_id", normalize_text("region").alias("region"),
+        (~is_blank("opened_at") & parse_timestamp("opened_at").isNull()).alias("invalid_opened"),
+        (~is_blank("closed_at") & parse_timestamp("closed_at").isNull()).alias("invalid_closed"),
+        is_blank("closed_at").alias("open_ticket"),
+        F.col("duration_sec").isNull().alias("missing_duration"),
+        (F.col("is_outlier").isNull()
+         | ~F.lower(F.col("is_outlier")).isin("true", "false")).alias("odd_flag"))
+    per_record = flags.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(normalize_text("region")).alias("region"),
-        F.first(~is_blank("opened_at") & parse_timestamp("opened_at").isNull()).alias("invalid_opened"),
-        F.first(~is_blank("closed_at") & parse_timestamp("closed_at").isNull()).alias("invalid_closed"),
-        F.first(is_blank("closed_at")).alias("open_ticket"),
-        F.first(F.col("duration_sec").isNull()).alias("missing_duration"),
-        F.first(F.col("is_outlier").isNull()
-                | ~F.lower(F.col("is_outlier")).isin("true", "false")).alias("odd_flag"))
+        *[F.first(c).alias(c) for c in ("region", "invalid_opened", "invalid_closed",
+                                        "open_ticket", "missing_duration", "odd_flag")])
     recs = flag_located(per_record, regions)
     return recs.agg(
         F.sum("copies").alias("records"),
