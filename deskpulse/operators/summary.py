@@ -3,8 +3,8 @@
 Groups are counted with map-side partial aggregation, so a dominant alert text
 leaves every task as one row.  The top groups per priority come from a
 ranking window with a limit, which Spark cuts per partition before the
-shuffle.  The sample ids are picked over records of those few groups, again
-with a limited window: no group's records are ever gathered in one place.
+shuffle, and the first ids of each group from another limited window: no
+group's records are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -58,15 +58,8 @@ def incident_group_summary(records: DataFrame, priorities=("P1", "P2"), top_n: i
     top = groups.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= top_n)
 
     # First ids of every group by a limited window (at most n_ids rows per group
-    # leave each task); only the top groups' rows survive the join below.
-    by_id = Window.partitionBy(*keys).orderBy("row_id")
-    first_ids = (base.select(*keys, "row_id", "number")
-                 .withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= n_ids))
-    ids = first_ids.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("row_id", F.coalesce("number", F.lit("nan"))
-                                             .alias("n")))).alias("_ids"))
-    ids = ids.select(*keys, F.array_join(F.transform("_ids", lambda s: s["n"]), ", ")
-                     .alias("sample_ids"))
+    # leave each task); the join keeps those of the top groups.
+    ids = sample_ids(base, keys, "number", "row_id", n_ids)
 
     out = top.join(ids, keys, "left")
     return out.select(
