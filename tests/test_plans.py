@@ -35,3 +35,27 @@ def test_scans_read_only_needed_columns(spark):
     df = queries.source_by_month(spark, FOLDER)
     text = _plan(df)
     assert "service" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def _executed(df):
+    df.write.format("noop").mode("overwrite").save()
+    return _plan(df)
+
+
+@pytest.mark.parametrize("name", ["incident_group_summary", "surge_sample"])
+def test_first_n_picks_are_limited_before_the_shuffle(spark, name):
+    assert "WindowGroupLimit" in _executed(getattr(queries, name)(spark, FOLDER))
+
+
+def test_region_dimension_is_broadcast(spark):
+    plan = _executed(queries.located_incidents(spark, FOLDER))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["ticket_extract_checks", "dashboard_kpis", "top_resolvers",
+                                  "resolver_before_after", "adaptive_series",
+                                  "seasonal_decomposition", "priority_decomposition",
+                                  "yoy_forecast", "surge_sample"])
+def test_jobs_read_the_ticket_extract_once(spark, name):
+    plan = _executed(getattr(queries, name)(spark, FOLDER))
+    assert plan.count("/tickets.parquet]") == 1
