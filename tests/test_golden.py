@@ -1,4 +1,7 @@
-"""Small hand-built inputs with hand-derived results, including odd rows."""
+"""Small hand-built inputs with hand-derived results, including odd rows.
+
+Every ticket, text and name below is made up for the tests.
+"""
 
 import datetime as dt
 
