@@ -82,3 +82,47 @@ def _list_versions(spark: SparkSession, path: str):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)
             if st.isDirectory() and st.getPath().getName().startswith("load_id=")]
+
+
+def import_csv_exports(spark: SparkSession, tickets_csv: str, located_csv: str,
+                       workbooks: str, target: str) -> dict:
+    """Turn the desk tool's exports into a table folder every named job can read.
+
+    ``tickets_csv`` and ``located_csv`` are CSV exports with the tool's headers
+    (the located one Latin-1); ``workbooks`` is a folder of .xlsx building
+    lists with a ``Campus Region`` column.  Writes ``tickets.parquet``,
+    ``located_tickets.parquet`` and ``buildings.parquet`` under ``target``
+    (new folders; existing ones are an error).  Exports carry no record
+    position or export time: ``row_id`` follows file order (multi-line CSV
+    files are read whole, one task per file, so ids rise with the file's
+    lines) and ``extracted_at`` is the import time.
+    """
+    from deskpulse.sources.csv import LOCATED_HEADERS, TICKET_HEADERS, scan_csv, scan_csv_latin1
+    from deskpulse.sources.tables import RAW_LOCATED_COLUMNS, RAW_TICKET_COLUMNS, conform_columns
+    from deskpulse.sources.workbooks import scan_workbooks
+
+    def shape(df, mapping, columns):
+        conformed = conform_columns(df, mapping, required=["number"])
+        extra = {"row_id": F.monotonically_increasing_id(),
+                 "extracted_at": F.current_timestamp().cast("timestamp_ntz")}
+        cols = []
+        for c in columns:
+            if c in conformed.columns:
+                cols.append(F.col(c))
+            elif c in extra:
+                cols.append(extra[c].alias(c))
+            else:
+                kind = "double" if c == "duration_sec" else "string"
+                cols.append(F.lit(None).cast(kind).alias(c))
+        return conformed.select(*cols)
+
+    tickets = shape(scan_csv(spark, tickets_csv), TICKET_HEADERS, RAW_TICKET_COLUMNS)
+    located = shape(scan_csv_latin1(spark, located_csv), LOCATED_HEADERS, RAW_LOCATED_COLUMNS)
+    buildings = scan_workbooks(spark, workbooks, ["Campus Region"]).select(
+        F.monotonically_increasing_id().alias("building_id"),
+        F.col("source_file").alias("building_name"), F.col("`Campus Region`").alias("region"))
+    paths = {}
+    for name, df in (("tickets", tickets), ("located_tickets", located), ("buildings", buildings)):
+        paths[name] = os.path.join(target, f"{name}.parquet")
+        df.write.mode("errorifexists").parquet(paths[name])
+    return paths

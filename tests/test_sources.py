@@ -124,3 +124,32 @@ def test_jobs_run_on_loaded_tables(spark, scratch):
         assert sorted((tuple(r) for r in loaded_df.collect()), key=key) == raw
     plan = queries.monthly_volume(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert "load_id=2025-01-01" in plan and "SortAggregate" not in plan
+
+
+def test_import_csv_exports_feeds_the_jobs(spark, scratch):
+    from deskpulse.plans import queries
+
+    # Made-up exports with the desk tool's headers.
+    tickets_csv = os.path.join(scratch, "incidents.csv")
+    with open(tickets_csv, "w") as f:
+        f.write("number,opened at,sys_created_on,priority,short_description,"
+                "short_description_cleaned,assignment_group,assigned_to,u_business_service\n"
+                "INC1,2025-04-07 09:05:00,4/7/2025 9:00,P1,PagerDuty ping,pagerduty ping,Ops,a,Web\n"
+                "INC2,2025-04-08 10:00:00,,P1,VPN slow,vpn slow,Net,b,VPN\n"
+                "INC3,NaT,,P2,Printer,printer,Desk,c,Print\n")
+    located_csv = os.path.join(scratch, "located.csv")
+    with open(located_csv, "wb") as f:
+        f.write(b"number,opened at,closed at,priority,short_description_cleaned,assigned_to,"
+                b"Campus Region,calc_duration_sec,is_outlier\n"
+                b"INC9,2025-04-07 09:05:00,2025-04-07 10:05:00,P1,caf\xe9 wifi down,a, north ,3600,False\n"
+                b"INC8,2025-04-07 09:05:00,,P2,vpn slow,b,x,,True\n")
+    books = os.path.join(scratch, "books")
+    os.makedirs(books)
+    _workbook(os.path.join(books, "b.xlsx"), ["Building", "Campus Region"], [["Wolf Hall", "North"]])
+    target = os.path.join(scratch, "desk")
+    load.import_csv_exports(spark, tickets_csv, located_csv, books, target)
+    assert [tuple(r) for r in queries.source_by_month(spark, target).collect()] == [("2025-04", 1, 1, 2)]
+    assert [r["row_id"] for r in queries.rejected_ticket_rows(spark, target).collect()] == [2]
+    assert queries.location_split_counts(spark, target).collect()[0][:] == (1, 1)
+    hours = sorted((r["hours"] is None, r["hours"]) for r in queries.duration_hours(spark, target).collect())
+    assert hours == [(False, 1.0), (True, None)]
