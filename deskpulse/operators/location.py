@@ -24,8 +24,19 @@ def building_regions(buildings: DataFrame, null_token: str | None = rules.NULL_T
     return buildings.select(normalize_text("region", null_token).alias("region")).distinct()
 
 
-def _dimension(regions: DataFrame) -> DataFrame:
-    return sized_broadcast(regions.select("region").distinct())
+def region_dimension(regions: DataFrame) -> DataFrame:
+    """The region dimension ready to join: distinct regions, broadcast after a size check.
+
+    The check runs once; passing the result to several operators reuses it.
+    """
+    if getattr(regions, "_size_checked", False):
+        return regions
+    dim = sized_broadcast(regions.select("region").distinct())
+    dim._size_checked = True
+    return dim
+
+
+_dimension = region_dimension
 
 
 def flag_located(records: DataFrame, regions: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def incident_tables(t: DataFrame) -> dict[str, DataFrame]:
 
 def location_tables(records: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
     """Location dashboard: region and issue matrices, group summaries, split counts."""
+    dim = location.region_dimension(dim)
     return {
         "location_priority_matrix": location.location_priority_matrix(records, dim),
         "issue_priority_matrix": location.issue_priority_matrix(records, dim),
