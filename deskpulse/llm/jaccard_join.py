@@ -6,8 +6,8 @@ Three bounds narrow the search, each of them exact:
    number of n-grams.  Cut the space of n-gram hashes into more parts than that,
    and at least one part must hold the same n-grams of both sets.  Sets are
    brought together by the content of such parts, which splits the corpus into
-   families of similar documents; a passage that many documents quote does not
-   join them, because it fills no part alone.
+   families of similar documents.  Short texts that quote the same passage can
+   meet by chance, so each family is split again under other hashes.
 2. A family is held as a token-group matrix: its sets are split into groups of
    bounded size, and for each group the union of its n-grams is known.  A set
    can be linked into a group only if enough of its n-grams are in that union.
@@ -33,6 +33,7 @@ from deskpulse.llm.tokens import text_chunks
 
 GROUP_SETS = 512    # sets in one group of the token-group matrix
 CLASS_RATIO = 1.4   # sizes that are searched with the same parts
+RESPLITS = 2        # times that families are split again under other hashes
 COLUMNS = 8192      # n-grams compared at once
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -144,13 +145,8 @@ def set_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def family_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges ``a``, ``b`` between set ids that join all sets with an equal part.
-
-    Rows are sorted by part and set over all tasks, so that a part which many
-    sets have is spread over several; each task ties its sets to the first one
-    it sees, and the parts at task borders are tied together afterwards.
-    """
+def document_parts(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``part`` and ``set_id`` for all parts of all documents' sets."""
     def parts(batches):
         for _, texts in text_chunks(batches):
             for_set = {set_id(s): s for s in shingle_sets(texts, n) if len(s)}
@@ -159,6 +155,28 @@ def family_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 owners = np.repeat(np.array(list(for_set), np.int64), [len(p) for p in found])
                 yield pa.RecordBatch.from_pydict({"part": np.concatenate(found).view(np.int64), "set_id": owners})
 
+    return docs.select("text").mapInArrow(parts, "part long, set_id long")
+
+
+def member_parts(members: DataFrame, percent: int, seed: int) -> DataFrame:
+    """Like ``document_parts``, under other hashes, for sets that are to meet inside their family only."""
+    def parts(batches):
+        for batch in batches:
+            for family, name, data in zip(*(batch.column(c).to_pylist() for c in ("component", "set_id", "shingles"))):
+                found = set_parts(np.sort(mixed(np.frombuffer(data, np.uint64) + np.uint64(seed))), percent)
+                own = mixed(found ^ np.uint64(family % 2**64)).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"part": own, "set_id": np.full(len(own), name, np.int64)})
+
+    return members.select("component", "set_id", "shingles").mapInArrow(parts, "part long, set_id long")
+
+
+def family_edges(parts: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between set ids that join all sets with an equal part.
+
+    Rows are sorted by part and set over all tasks, so that a part which many
+    sets have is spread over several; each task ties its sets to the first one
+    it sees, and the parts at task borders are tied together afterwards.
+    """
     def ties(batches):
         part = lead = None
         for batch in batches:
@@ -184,8 +202,7 @@ def family_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return pa.RecordBatch.from_pydict({"a": pa.array([lead], pa.int64()), "b": pa.array([lead], pa.int64()),
                                            "part": pa.array([part], pa.int64())})
 
-    rows = (docs.select("text").mapInArrow(parts, "part long, set_id long")
-            .repartitionByRange("part", "set_id").sortWithinPartitions("part", "set_id"))
+    rows = parts.repartitionByRange("part", "set_id").sortWithinPartitions("part", "set_id")
     tied = staged(rows.mapInArrow(ties, "a long, b long, part long"), "ties")
     borders = tied.where("part is not null")
     across = borders.join(borders.groupBy("part").agg(F.min("a").alias("lead")), "part")
@@ -249,26 +266,30 @@ def linked_sets(members: list[tuple[int, bytes, int]], percent: int) -> list[tup
 
 def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect all set ids whose similarity is at least ``percent``."""
-    edges = staged(family_edges(docs, n, percent), "family-edges")
+    edges = staged(family_edges(document_parts(docs, n, percent)), "family-edges")
     if edges.isEmpty():
         return edges
     families = connected_components(edges)
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SETS).alias("groups"))
     # One document stands for each set; only its text is read again.
     chosen = (sets.groupBy("set_id").agg(F.min("row").alias("row"))
-              .join(families, F.col("set_id") == F.col("node")).join(sizes, "component")
-              .select("row", "component", "groups"))
+              .join(families, F.col("set_id") == F.col("node")).select("row"))
 
     def shingles(batches):
-        for rows, texts in text_chunks(batches):
-            found = shingle_sets(texts, n)
-            yield pa.RecordBatch.from_pydict({
-                "component": rows.column("component"), "groups": rows.column("groups"),
-                "set_id": pa.array([set_id(s) for s in found], pa.int64()),
-                "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
-
-    members = (keyed(docs).join(staged(chosen, "chosen"), "row").select("text", "component", "groups")
-               .mapInArrow(shingles, "component long, groups long, set_id long, shingles binary")
+        for _, texts in text_chunks(batches):
+            for_set = {set_id(s): s.tobytes() for s in shingle_sets(texts, n)}
+            yield pa.RecordBatch.from_pydict({"node": pa.array(list(for_set), pa.int64()),
+                                              "shingles": pa.array(list(for_set.values()), pa.binary())})
+
+    held = staged(keyed(docs).join(staged(chosen, "chosen"), "row").select("text")
+                  .mapInArrow(shingles, "node long, shingles binary"), "members")
+    for seed in range(1, RESPLITS + 1):
+        members = held.join(families, "node").withColumnRenamed("node", "set_id")
+        edges = staged(family_edges(member_parts(members, percent, seed)), "family-edges")
+        if edges.isEmpty():
+            return edges
+        families = connected_components(edges)
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SETS).alias("groups"))
+    members = (held.join(families.join(sizes, "component"), "node").withColumnRenamed("node", "set_id")
                .withColumn("own", F.pmod("set_id", "groups"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
                .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))

@@ -52,7 +52,7 @@ def edited(seed):
 
 @pytest.mark.parametrize("n, percent, rows", [(4, 85, corpus(3, 150)), (5, 80, edited(1)), (4, 85, edited(2)),
                                               (1, 60, corpus(4, 40))])
-def test_components_equal_comparing_all_pairs(spark, monkeypatch, n, percent, rows):
+def test_components_equal_comparing_all_pairs(spark, n, percent, rows):
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("lang", "row").repartition(5)
     got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs, n, percent).collect())
     assert got == brute(rows, n, percent)
