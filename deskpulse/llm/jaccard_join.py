@@ -7,7 +7,7 @@ Three bounds narrow the search, each of them exact:
    and at least one part must hold the same n-grams of both sets.  Sets are
    brought together by the content of such parts, which splits the corpus into
    families of similar documents.  Short texts that quote the same passage can
-   meet by chance, so each family is split again under other hashes.
+   meet by chance, so families are split again under other hashes.
 2. A family is held as a token-group matrix: its sets are split into groups of
    bounded size, and for each group the union of its n-grams is known.  A set
    can be linked into a group only if enough of its n-grams are in that union.
@@ -33,7 +33,8 @@ from deskpulse.llm.tokens import text_chunks
 
 GROUP_SETS = 512    # sets in one group of the token-group matrix
 CLASS_RATIO = 1.4   # sizes that are searched with the same parts
-RESPLITS = 2        # times that families are split again under other hashes
+PART_NGRAMS = 3     # n-grams that a part should have to bring sets together
+RESPLITS = 1        # times that families are split again under other hashes
 COLUMNS = 8192      # n-grams compared at once
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -119,7 +120,7 @@ def class_parts(k: int, percent: int) -> tuple[int, np.ndarray]:
     """
     largest = math.ceil(CLASS_RATIO ** (k + 1)) + 1
     differ = (100 - percent) * 2 * largest // (100 + percent)
-    spare = 4 + differ // 10 if differ else 1
+    spare = 4 + differ * 3 // 20 if differ else 1
     parts = differ + spare
     return spare, np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64)
 
@@ -127,8 +128,9 @@ def class_parts(k: int, percent: int) -> tuple[int, np.ndarray]:
 def set_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of one set; two similar sets have at least one in common.
 
-    Parts with fewer than two n-grams say little and are left out, unless there
-    are so many that no other part need agree.
+    Parts with few n-grams say little: those below ``PART_NGRAMS`` are left out
+    as long as they are fewer than the spare parts, since then a fuller part
+    must agree too.  Otherwise the limit goes down until they are.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
     out = []
@@ -136,10 +138,9 @@ def set_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     for k in range(size_class(size), size_class(size * 100 // percent) + 1):
         spare, borders = class_parts(k, percent)
         at = np.concatenate([[0], np.searchsorted(shingles, borders), [size]])
-        strong = np.diff(at) > 1
-        if len(strong) - strong.sum() >= spare:
-            strong[:] = True
-        place = np.flatnonzero(strong)
+        held = np.diff(at)
+        least = next(k for k in range(PART_NGRAMS, -1, -1) if (held < k).sum() < spare)
+        place = np.flatnonzero(held >= least)
         out.append(mixed((sums[at[place + 1]] - sums[at[place]]) * BASE
                          + (place + (k << 32)).astype(np.uint64)))
     return np.concatenate(out)

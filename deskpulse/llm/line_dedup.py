@@ -65,7 +65,9 @@ def drop_widespread_lines(docs: DataFrame, site: str = "source",
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda x: ~F.array_contains(F.col("_drop"), line_hash(x)))
     # Rows without such lines keep their text as it is; only the others are taken apart.
-    joined = (docs.join(staged(drop, "dropped-lines"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    # A merge join at every size: the list of lines to drop grows with the corpus.
+    dropped = staged(drop, "dropped-lines").hint("merge")
+    joined = (docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
               .withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept)))
     text = F.coalesce(F.array_join("_kept", "\n"), F.col("text"))
     out = {"n_lines": F.coalesce(F.size(parts), F.lit(0)),
