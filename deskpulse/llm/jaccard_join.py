@@ -31,7 +31,7 @@ from deskpulse.llm.components import connected_components
 from deskpulse.llm.tables import staged, table
 from deskpulse.llm.tokens import text_chunks
 
-GROUP_SETS = 512    # sets in one group of the token-group matrix
+GROUP_SETS = 2000   # sets in one group of the token-group matrix
 CLASS_RATIO = 1.4   # sizes that are searched with the same parts
 PART_NGRAMS = 3     # n-grams that a part should have to bring sets together
 RESPLITS = 1        # times that families are split again under other hashes
@@ -281,7 +281,8 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
             yield pa.RecordBatch.from_pydict({"node": pa.array(list(for_set), pa.int64()),
                                               "shingles": pa.array(list(for_set.values()), pa.binary())})
 
-    held = staged(keyed(docs).join(staged(chosen, "chosen"), "row").select("text")
+    # A merge join at every size: the documents to read again grow with the corpus.
+    held = staged(keyed(docs).join(staged(chosen, "chosen").hint("merge"), "row").select("text")
                   .mapInArrow(shingles, "node long, shingles binary"), "members")
     for seed in range(1, RESPLITS + 1):
         members = held.join(families, "node").withColumnRenamed("node", "set_id")
