@@ -17,8 +17,8 @@ from deskpulse.functions.text import _col, normalize_text
 
 
 def _ci(pattern: str) -> str:
-    # Case-insensitive search with Unicode case folding.
-    return "(?iu)" + pattern
+    # Case-insensitive search with Unicode case folding; a dot stops at line feeds only.
+    return "(?iud)" + pattern
 
 
 def matches(c, pattern: str) -> Column:

@@ -151,12 +151,12 @@ def ticket_extract_checks(raw: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("ids"),
         *[F.count_if(f).alias(f) for f in flags])
     out = per_number.agg(
-        F.sum("copies").cast("bigint").alias("records"),
-        F.sum("ids").cast("bigint").alias("distinct_records"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.sum("ids"), F.lit(0)).cast("bigint").alias("distinct_records"),
         F.coalesce(F.sum(F.when(F.col("number").isNull(), F.col("ids"))), F.lit(0))
         .cast("bigint").alias("null_numbers"),
         F.count_if(F.col("number").isNotNull() & (F.col("ids") >= 2)).alias("reexported_numbers"),
-        *[F.sum(f).cast("bigint").alias(f) for f in flags])
+        *[F.coalesce(F.sum(f), F.lit(0)).cast("bigint").alias(f) for f in flags])
     return out.select(
         "records", "distinct_records",
         (F.col("records") - F.col("distinct_records")).alias("repeated_rows"),
@@ -182,7 +182,7 @@ def located_extract_checks(raw: DataFrame, regions: DataFrame) -> DataFrame:
                                         "open_ticket", "missing_duration", "odd_flag")])
     recs = flag_located(per_record, regions)
     return recs.agg(
-        F.sum("copies").alias("records"),
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
         F.count_if(~F.col("located")).alias("unlocated"),
         F.count_if("invalid_opened").alias("invalid_opened"),

@@ -145,8 +145,8 @@ def dashboard_kpis(tickets: DataFrame) -> DataFrame:
                            F.col("assignment_group").asc())
     ranked = per_group.withColumn("_r", F.row_number().over(order))
     return ranked.agg(
-        F.sum("n").cast("bigint").alias("total"), F.sum("p1").cast("bigint").alias("p1"),
-        F.sum("p2").cast("bigint").alias("p2"), F.sum("human_p1").cast("bigint").alias("human_p1"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+          for c, name in (("n", "total"), ("p1", "p1"), ("p2", "p2"), ("human_p1", "human_p1"))],
         F.max(F.when(F.col("_r") == 1, F.col("assignment_group"))).alias("top_group"))
 
 

@@ -26,10 +26,18 @@ def _loaded(spark: SparkSession, folder: str, name: str):
     return read_load(spark, path) if has_load(spark, path) else None
 
 
-def tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingested tickets: typed, repeated deliveries removed, valid open time."""
+def tickets(spark: SparkSession, folder: str, *priorities: str) -> DataFrame:
+    """Ingested tickets: typed, repeated deliveries removed, valid open time.
+
+    With ``priorities``, only tickets of these (exact text).  Copies of a record
+    are identical, so they are picked before copies are removed: the filter
+    reaches the scan, and other tickets are neither read in full nor shuffled.
+    """
     loaded = _loaded(spark, folder, "tickets")
-    return loaded if loaded is not None else ingest_tickets(read_tickets(spark, folder))
+    source = loaded if loaded is not None else read_tickets(spark, folder)
+    if priorities:
+        source = source.where(F.col("priority").isin(*priorities))
+    return source if loaded is not None else ingest_tickets(source)
 
 
 def located(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def canonical_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def human_reported_p1(spark: SparkSession, folder: str) -> DataFrame:
     """P1 tickets reported by people."""
-    return filters.human_reported(tickets(spark, folder), "P1")
+    return filters.human_reported(tickets(spark, folder, "P1"), "P1")
 
 
 def exclude_logic_app(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,22 +167,22 @@ def top_groups_located(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_resolvers(spark: SparkSession, folder: str) -> DataFrame:
     """Top three P1 resolvers before and after workflow-noise removal."""
-    return wl.top_resolvers(tickets(spark, folder), 3)
+    return wl.top_resolvers(tickets(spark, folder, "P1"), 3)
 
 
 def resolver_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Top three P1 resolvers with their counts after noise removal."""
-    return wl.resolver_before_after(tickets(spark, folder), 3)
+    return wl.resolver_before_after(tickets(spark, folder, "P1"), 3)
 
 
 def noise_removal_totals(spark: SparkSession, folder: str) -> DataFrame:
     """P1 totals before and after workflow-noise removal."""
-    return wl.noise_removal_totals(tickets(spark, folder))
+    return wl.noise_removal_totals(tickets(spark, folder, "P1"))
 
 
 def source_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly P1 counts split into alerts and human reports."""
-    return wl.source_by_month(tickets(spark, folder))
+    return wl.source_by_month(tickets(spark, folder, "P1"))
 
 
 def source_split_by_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +314,7 @@ def _clipped(s: DataFrame, keys) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Decomposition of the clipped human P1 monthly (period 4) and P2 weekly (period 52) series."""
-    t = tickets(spark, folder)
+    t = tickets(spark, folder, "P1", "P2")
     label = F.when(human_p1_flag(), F.lit("human_p1")).when(F.col("priority") == "P2", F.lit("p2"))
     tagged = t.select(label.alias("series"), "opened_at").where(F.col("series").isNotNull())
     tagged = tagged.withColumn("grain", F.when(F.col("series") == "p2", F.lit(series.WEEK))
@@ -332,7 +332,7 @@ def decomposition_by_service(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _priority_series(spark, folder):
-    return series.adaptive_series(priority_series_input(tickets(spark, folder)), ["priority"])
+    return series.adaptive_series(priority_series_input(tickets(spark, folder, "P1", "P2")), ["priority"])
 
 
 def priority_decomposition(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,28 +354,28 @@ def priority_outlier_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_of_year_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean human P1 tickets per calendar month over the years."""
-    t = tickets(spark, folder).where(human_p1_flag())
+    t = tickets(spark, folder, "P1").where(human_p1_flag())
     return fc.month_of_year_mean(fc.month_counts(t, []), [])
 
 
 def yoy_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Six-month year-on-year forecast of human P1 tickets."""
-    return fc.yoy_forecast(tickets(spark, folder).where(human_p1_flag()))
+    return fc.yoy_forecast(tickets(spark, folder, "P1").where(human_p1_flag()))
 
 
 def yoy_forecast_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Year-on-year forecast anchored on the dense, clipped human P1 series."""
-    return fc.yoy_forecast_cleaned(tickets(spark, folder).where(human_p1_flag()))
+    return fc.yoy_forecast_cleaned(tickets(spark, folder, "P1").where(human_p1_flag()))
 
 
 def yoy_forecast_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Year-on-year forecast of human P1 tickets per service."""
-    t = tickets(spark, folder).where(human_p1_flag() & F.col("service").isNotNull())
+    t = tickets(spark, folder, "P1").where(human_p1_flag() & F.col("service").isNotNull())
     return fc.yoy_forecast(t, ["service"])
 
 
 def _p2_weekly_clipped(spark, folder):
-    t = tickets(spark, folder).where(F.col("priority") == "P2").withColumn("series", F.lit("p2"))
+    t = tickets(spark, folder, "P2").where(F.col("priority") == "P2").withColumn("series", F.lit("p2"))
     return _clipped(series.dense_series(t, ["series"], series.WEEK), ["series"])
 
 

@@ -6,11 +6,8 @@ de-duplicates repeated deliveries of a ``row_id`` and keeps its result table
 current.  Progress and operator state live in a checkpoint folder, so a job
 stopped at any point resumes without losing or double-counting a record.
 
-De-duplication state is bounded by a watermark on ``extracted_at`` (the
-delivery time), not on ``opened_at``: a ticket opened months ago but
-exported now is on time, so no record is dropped for being late to its week
-or month.  Copies of a record share ``extracted_at``, so they always meet
-inside the watermark.
+De-duplication remembers every ``row_id`` (one small key each, on disk in the
+state store), so a record counts once and is never dropped for arriving late.
 
 Result tables are merge-on-read logs: after each micro-batch a job appends the
 rows whose value changed (the new absolute count or latest ticket state, taken
@@ -43,8 +40,6 @@ RAW_TICKET_SCHEMA = T.StructType([
     T.StructField("extracted_at", T.TimestampNTZType()), T.StructField("row_id", T.LongType()),
 ])
 
-DEDUP_DELAY = "7 days"
-
 
 def ticket_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                   schema: T.StructType = RAW_TICKET_SCHEMA) -> DataFrame:
@@ -55,30 +50,27 @@ def ticket_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def distinct_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a ``row_id`` (state kept for ``delay`` of delivery time).
+def distinct_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a ``row_id``, however late they arrive.
 
-    Watermarks need an instant, so the wall-clock ``extracted_at`` is read in
-    the session time zone into a helper column used only for the watermark.
+    The state is one small key per ``row_id``, kept on disk by the state store,
+    so no record is dropped for lateness.
     """
-    timed = stream.withColumn("_delivered", F.col("extracted_at").cast("timestamp"))
-    return (timed.withWatermark("_delivered", delay).dropDuplicatesWithinWatermark(["row_id"])
-            .drop("_delivered"))
+    return stream.dropDuplicates(["row_id"])
 
 
-def weekly_volume_counts(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def weekly_volume_counts(stream: DataFrame) -> DataFrame:
     """Running counts per priority (exact text) and week of valid ``opened_at``."""
-    recs = distinct_deliveries(stream, delay).select(
+    recs = distinct_deliveries(stream).select(
         "priority", parse_timestamp("opened_at").alias("opened_at"))
     recs = recs.where(F.col("opened_at").isNotNull())
     return recs.groupBy("priority", week_end("opened_at").alias("week_end")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
-def source_by_month_counts(stream: DataFrame, priority: str = "P1",
-                           delay: str = DEDUP_DELAY) -> DataFrame:
+def source_by_month_counts(stream: DataFrame, priority: str = "P1") -> DataFrame:
     """Running monthly alert and human counts of one priority."""
-    recs = distinct_deliveries(stream, delay).select(
+    recs = distinct_deliveries(stream).select(
         "priority", "description_clean", parse_timestamp("opened_at").alias("opened_at"))
     recs = recs.where(F.col("opened_at").isNotNull() & (F.col("priority") == priority))
     auto = is_automated("description_clean")
@@ -106,25 +98,22 @@ def _run(query_builder, checkpoint: str, available_now: bool, timeout: float | N
 
 def run_weekly_volume(spark: SparkSession, source: str, table: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                      timeout: float | None = None, delay: str = DEDUP_DELAY):
+                      timeout: float | None = None):
     """Keep ``table`` (priority, week_end, n) current from deliveries under ``source``.
 
     With ``available_now`` the job processes what has arrived and stops; run it
-    again later (same checkpoint) to pick up new deliveries.  ``delay`` is how
-    far behind the newest delivery time a copy may still arrive and be
-    recognised; widen it for feeds whose deliveries arrive out of order.
+    again later (same checkpoint) to pick up new deliveries.
     """
-    counts = weekly_volume_counts(ticket_stream(spark, source, max_files_per_trigger), delay)
+    counts = weekly_volume_counts(ticket_stream(spark, source, max_files_per_trigger))
     builder = counts.writeStream.outputMode("update").foreachBatch(_append_batches(table))
     return _run(builder, checkpoint, available_now, timeout)
 
 
 def run_source_by_month(spark: SparkSession, source: str, table: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        timeout: float | None = None, delay: str = DEDUP_DELAY):
+                        timeout: float | None = None):
     """Keep ``table`` (month_year, automated, human_reported, total) current."""
-    counts = source_by_month_counts(ticket_stream(spark, source, max_files_per_trigger),
-                                    delay=delay)
+    counts = source_by_month_counts(ticket_stream(spark, source, max_files_per_trigger))
     counts = counts.withColumn("total", F.col("automated") + F.col("human_reported"))
     builder = counts.writeStream.outputMode("update").foreachBatch(_append_batches(table))
     return _run(builder, checkpoint, available_now, timeout)
@@ -160,9 +149,9 @@ def compact_table(spark: SparkSession, table: str, keys, target: str) -> None:
 _PAYLOAD = [c for c in TICKET_COLUMNS if c not in ("extracted_at", "row_id", "number")]
 
 
-def ticket_state_updates(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def ticket_state_updates(stream: DataFrame) -> DataFrame:
     """Per ticket number: latest record (by extracted_at, then row_id) and version count."""
-    recs = distinct_deliveries(stream, delay).where(F.col("number").isNotNull()).select(
+    recs = distinct_deliveries(stream).where(F.col("number").isNotNull()).select(
         "row_id", "number", parse_timestamp("opened_at").alias("opened_at"),
         parse_timestamp("created_at").alias("created_at"), "priority", "description",
         "description_clean", "assignment_group", "assigned_to", "service", "extracted_at")
@@ -179,9 +168,9 @@ def _ticket_rows(batch: DataFrame) -> DataFrame:
 
 def run_ticket_upserts(spark: SparkSession, source: str, table: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       timeout: float | None = None, delay: str = DEDUP_DELAY):
+                       timeout: float | None = None):
     """Upsert each micro-batch of deliveries into the ticket table keyed by number."""
-    updates = ticket_state_updates(ticket_stream(spark, source, max_files_per_trigger), delay)
+    updates = ticket_state_updates(ticket_stream(spark, source, max_files_per_trigger))
     builder = updates.writeStream.outputMode("update").foreachBatch(
         _append_batches(table, _ticket_rows))
     return _run(builder, checkpoint, available_now, timeout)

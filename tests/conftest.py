@@ -19,7 +19,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -23,6 +23,8 @@ DELIVERIES = [
     [("INC4", "2023-12-01 08:00:00", None, "P1", "d", "printer", "g", "u", "s", T(2024, 3, 1), 6)],
 ]
 
+RAW = ts.RAW_TICKET_SCHEMA.names
+
 
 def _deliver(spark, folder, i, rows):
     df = spark.createDataFrame(rows, ts.RAW_TICKET_SCHEMA)
@@ -73,3 +75,24 @@ def test_ticket_upserts_stream(spark, scratch):
     assert got == want
     inc1 = [r for r in got if r[1] == "INC1"][0]
     assert inc1[0] == 3 and inc1[-1] == 2
+
+
+def test_deliveries_a_month_late_count(spark, scratch):
+    old, new = [r for d in DELIVERIES for r in d][:2]
+    at = RAW.index("extracted_at")
+    row_id = RAW.index("row_id")
+
+    def delivered(row, when, number):
+        row = list(row)
+        row[at], row[row_id] = when, number
+        return tuple(row)
+
+    late = delivered(old, dt.datetime(2024, 2, 1), 901)
+    slices = [[delivered(new, dt.datetime(2024, 3, 1), 900)], [late], [late]]
+    source = os.path.join(scratch, "late")
+    for i, rows in enumerate(slices):
+        spark.createDataFrame(rows, ts.RAW_TICKET_SCHEMA).coalesce(1).write.parquet(f"{source}/{i}")
+        ts.run_weekly_volume(spark, source, f"{scratch}/weeks", f"{scratch}/ckpt")
+    got = ts.read_count_table(spark, f"{scratch}/weeks").groupBy().sum("n").first()[0]
+    valid = ingest.ingest_tickets(spark.createDataFrame(slices[0] + slices[1], ts.RAW_TICKET_SCHEMA))
+    assert got == valid.count() > 0
