@@ -166,7 +166,9 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     for m in MEASURES:
         over = over | F.coalesce(F.col(m) > F.col(f"max_{m}"), F.lit(False))
     joined = measured.join(cutoffs, F.coalesce(F.col("lang"), F.lit("")) == F.col("stratum"), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~over)
+    # One condition over both sides of the join: split up, its part on the counts would be
+    # pushed below them and the costly counts would run once more for the filter.
+    return joined.withColumn("kept", F.greatest(F.col("base_failed").cast("int"), over.cast("int")) == 0)
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
