@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.components import connected_components
+from deskpulse.llm.components import connected_components, smallest_labels
 from deskpulse.llm.tables import staged, table
 from deskpulse.llm.tokens import text_chunks
 
@@ -250,17 +250,8 @@ def linked_sets(members: list[tuple[int, bytes, int]], percent: int) -> list[tup
     size = np.array([len(sets[i]) for i in rows])
     linked = 100 * common >= percent * (size[a][:, None] + size[b][None, :] - common)
     # One edge per set is enough: spread the smallest label over the links.
-    label = np.arange(len(rows))
     x, y = np.nonzero(linked)
-    x, y = a[x], b[y]
-    while True:
-        new = label.copy()
-        np.minimum.at(new, x, label[y])
-        np.minimum.at(new, y, label[x])
-        new = np.minimum(new, new[new])
-        if (new == label).all():
-            break
-        label = new
+    label = smallest_labels(len(rows), a[x], b[y])
     names = ids[rows]
     return [(int(names[i]), int(names[k])) for i, k in enumerate(label) if i != k]
 
