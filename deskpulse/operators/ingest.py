@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse import rules
-from deskpulse.functions.durations import seconds_to_hours
+from deskpulse.functions.durations import duration_hours
 from deskpulse.functions.text import is_blank, normalize_text
 from deskpulse.functions.times import parse_timestamp
 
@@ -72,8 +72,10 @@ def ingest_located(raw: DataFrame, null_token: str | None = rules.NULL_TOKEN) ->
     """Located records: normalised region, priority and cleaned text; typed times; hours.
 
     No record is dropped.  ``region``, ``priority`` and ``description_clean``
-    are stripped and upper-cased, with null read as ``NAN``.
+    are stripped and upper-cased, with null read as ``NAN``.  An extract without
+    the seconds column takes its hours from the business-duration text.
     """
+    seconds = (F.col("duration_sec") if "duration_sec" in raw.columns else F.lit(None)).cast("double")
     out = raw.select(
         "row_id", "number",
         parse_timestamp("opened_at").alias("opened_at"),
@@ -84,8 +86,7 @@ def ingest_located(raw: DataFrame, null_token: str | None = rules.NULL_TOKEN) ->
         normalize_text("description_clean", null_token).alias("description_clean"),
         "assignment_group", "assigned_to",
         normalize_text("region", null_token).alias("region"),
-        F.col("duration_sec").cast("double").alias("duration_sec"),
-        seconds_to_hours("duration_sec").alias("hours"),
+        seconds.alias("duration_sec"), duration_hours(raw).alias("hours"),
         "business_duration", "is_outlier")
     return distinct_records(out).select(*LOCATED_COLUMNS)
 

@@ -3,7 +3,8 @@
 A folder may hold the raw extracts (``tickets.parquet`` ...) or tables written
 by the load jobs (``tickets/load_id=...``).  Loaded tables are already typed
 and free of repeated deliveries, so jobs reading them skip the
-de-duplication shuffle; the newest load is used.
+de-duplication shuffle; the load completed last is used.  A folder that has the
+raw extract is read from that, whatever else lies there.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.classify import is_automated
-from deskpulse.operators.ingest import ingest_located, ingest_tickets
+from deskpulse.operators.ingest import ingest_located, ingest_tickets, rejected_ticket_rows
 from deskpulse.operators.location import building_regions
-from deskpulse.sources.tables import read_buildings, read_located, read_tickets
+from deskpulse.plans.load import has_load, read_load
+from deskpulse.sources.tables import read_buildings, read_located, read_tickets, table_path
 
 
-def _loaded(spark: SparkSession, folder: str, name: str):
-    from deskpulse.plans.load import has_load, read_load
-
+def _loaded(spark: SparkSession, folder: str, name: str, extract: str | None = None):
+    """The loaded table ``name``, or None where ``folder`` has the raw ``extract`` or no load."""
     path = os.path.join(folder, name)
+    raw = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, extract or name))
+    if raw.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(raw):
+        return None
     return read_load(spark, path) if has_load(spark, path) else None
 
 
@@ -48,10 +52,28 @@ def located(spark: SparkSession, folder: str) -> DataFrame:
 
 def regions(spark: SparkSession, folder: str) -> DataFrame:
     """The region dimension from the building list."""
-    loaded = _loaded(spark, folder, "building_regions")
+    loaded = _loaded(spark, folder, "building_regions", "buildings")
     return loaded if loaded is not None else building_regions(read_buildings(spark, folder))
 
 
+def ticket_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket records as they come: the raw extract, or the loaded table."""
+    loaded = _loaded(spark, folder, "tickets")
+    return loaded if loaded is not None else read_tickets(spark, folder)
+
+
+def rejected_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the ticket extract, or of its load."""
+    loaded = _loaded(spark, folder, "rejected_ticket_rows", "tickets")
+    return loaded if loaded is not None else rejected_ticket_rows(read_tickets(spark, folder))
+
+
+def flagged_hours(records: DataFrame) -> DataFrame:
+    """Hours of located records that have both hours and an outlier flag."""
+    return records.select("is_outlier", "hours").where(
+        F.col("is_outlier").isNotNull() & F.col("hours").isNotNull())
+
+
 def human_p1_flag():
     """P1 (exact text) and not written by a tool."""
     return (F.col("priority") == "P1") & ~is_automated("description_clean")

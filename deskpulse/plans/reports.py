@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.operators import decompose as dec
-from deskpulse.operators import filters, location, series, summary
+from deskpulse.operators import enrich, filters, location, quantiles, series, summary
 from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
 from deskpulse.operators.holt_winters import holt_winters
-from deskpulse.plans.inputs import human_p1_flag, located, priority_series_input, regions, tickets
+from deskpulse.plans.inputs import (flagged_hours, human_p1_flag, located, priority_series_input,
+                                    regions, ticket_records, tickets)
 from deskpulse.session import checkpoint_path
 from deskpulse.sources.sinks import write_report
 
@@ -65,7 +66,6 @@ def location_tables(records: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
         "issue_priority_matrix": location.issue_priority_matrix(records, dim),
         "incident_group_summary": summary.incident_group_summary(records),
         "location_split_counts": location.location_split_counts(records, dim),
-        "flagged_outliers": filters.flagged_outliers(records),
     }
 
 
@@ -124,8 +124,8 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
 INCIDENT_COLUMNS = ["row_id", "opened_at", "priority", "description_clean", "assignment_group",
                     "assigned_to", "service"]
 LOCATED_REPORT_COLUMNS = ["row_id", "number", "opened_at", "closed_at", "created_at", "priority",
-                          "description", "description_clean", "assigned_to", "region", "hours",
-                          "is_outlier"]
+                          "description", "description_clean", "assignment_group", "assigned_to",
+                          "region", "hours", "is_outlier"]
 
 
 def _persisted(df: DataFrame, columns) -> DataFrame:
@@ -160,13 +160,17 @@ def priority_report(spark: SparkSession, folder: str) -> DataFrame:
     return stack_tables(priority_tables(_tickets(spark, folder)))
 
 
-def all_report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    t = _tickets(spark, folder)
-    recs = _located(spark, folder)
-    out = {f"incident_{k}": v for k, v in incident_tables(t).items()}
-    out.update({f"location_{k}": v for k, v in location_tables(recs, regions(spark, folder)).items()})
-    out.update({f"priority_{k}": v for k, v in priority_tables(t).items()})
-    return out
+def detail_tables(spark: SparkSession, folder: str, t: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+    """Tables behind single charts and listings, some of them row by row."""
+    return {
+        "incident_surge_sample": filters.surge_sample(ticket_records(spark, folder)),
+        "incident_top_resolvers": wl.top_resolvers(t.where(F.col("priority") == "P1"), 3),
+        "incident_hotspot_matrix": location.hotspot_matrix(
+            enrich.prepare_incidents(tickets(spark, folder, "P1"))),
+        "location_flagged_outliers": filters.flagged_outliers(records),
+        "location_top_groups": wl.top_assignment_groups(records, 15),
+        "location_duration_box_stats": quantiles.box_stats(flagged_hours(records), ["is_outlier"], "hours"),
+    }
 
 
 def export_report_tables(spark: SparkSession, folder: str, target: str | None = None,
@@ -178,7 +182,13 @@ def export_report_tables(spark: SparkSession, folder: str, target: str | None =
     """
     if target is None:
         target = checkpoint_path(spark, "report-export", uuid.uuid4().hex)
-    written = write_report(all_report_tables(spark, folder), target, fmt)
+    t, records = _tickets(spark, folder), _located(spark, folder)
+    tables = {f"incident_{k}": v for k, v in incident_tables(t).items()}
+    tables |= {f"location_{k}": v for k, v in location_tables(records, regions(spark, folder)).items()}
+    tables |= {f"priority_{k}": v for k, v in priority_tables(t).items()}
+    written = write_report(tables | detail_tables(spark, folder, t, records), target, fmt)
+    t.unpersist()
+    records.unpersist()
     rows = None
     for name, path in written.items():
         reader = spark.read.format(fmt)

@@ -8,21 +8,35 @@ and Latin-1 extracts are decoded as ISO-8859-1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskpulse.session import checkpoint_path
+
 # Cell texts read as missing values.
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                   "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                   "nan", "null"]
 
 
+def _read_csv(spark: SparkSession, path, encoding: str, multiline: bool) -> DataFrame:
+    return (spark.read.option("header", "true").option("escape", '"')
+            .option("multiLine", str(multiline).lower()).option("encoding", encoding)
+            .option("inferSchema", "false").csv(path))
+
+
 def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
              multiline: bool = True) -> DataFrame:
-    """Read CSV files with a header row as text columns, missing tokens nulled."""
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("multiLine", str(multiline).lower()).option("encoding", encoding)
-           .option("inferSchema", "false").csv(path))
+    """Read CSV files with a header row as text columns, missing tokens nulled.
+
+    Fields may hold line breaks, which keeps each file in one task; pass
+    ``multiline=False`` for files without them, and large ones are split.
+    """
+    raw = _read_csv(spark, path, encoding, multiline)
     return raw.select(*[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), F.lit(None))
                         .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
@@ -32,6 +46,49 @@ def scan_csv_latin1(spark: SparkSession, path: str, multiline: bool = True) -> D
     return scan_csv(spark, path, encoding="ISO-8859-1", multiline=multiline)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    groups = defaultdict(list)
+    for name in spark.read.text(path).inputFiles():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        lines = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(file.getFileSystem(conf).open(file)))
+        groups[lines.readLine()].append(file.toString())
+        lines.close()
+    return list(groups.values())
+
+
+def scan_numbered_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
+                      multiline: bool = True) -> DataFrame:
+    """Like :func:`scan_csv`, with ``row_id``: each record's place, from 0, through the files by name.
+
+    Columns are matched by name, also between files: a file without a column
+    that others have gives null there.  The files are parsed once, into a table
+    in the shared checkpoint folder, so that numbers stay the same however
+    often the result is read.
+    """
+    parts = []
+    for files in _files_by_header(spark, path):
+        raw = _read_csv(spark, files, encoding, multiline)
+        cells = [F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c)
+                 for c in raw.columns]
+        parts.append(raw.select(*cells, F.col("_metadata.file_path").alias("_file"),
+                                F.col("_metadata.file_block_start").alias("_block"),
+                                F.monotonically_increasing_id().alias("_place")))
+    stored = checkpoint_path(spark, f"csv-records-{uuid.uuid4().hex}")
+    reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).write.parquet(stored)
+    records = spark.read.parquet(stored)
+    # One row per file or part of a file; its records have consecutive places.
+    before = F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")
+    blocks = (records.groupBy("_file", "_block")
+              .agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+              .select("_file", "_block", (before - F.col("_first")).alias("_shift")))
+    return (records.join(blocks, ["_file", "_block"])
+            .withColumn("row_id", F.col("_place") + F.col("_shift"))
+            .drop("_file", "_block", "_place", "_shift"))
+
+
 # Source headers of the desk's CSV exports and the names and types used here.
 TICKET_HEADERS = {
     "number": ("number", "string"), "opened at": ("opened_at", "string"),

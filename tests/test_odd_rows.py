@@ -35,5 +35,15 @@ def test_report_runs_on_odd_rows(spark, name):
 def test_export_writes_every_table(spark, scratch):
     out = reports.export_report_tables(spark, ODD, os.path.join(scratch, "export"))
     written = out.collect()
-    assert len(written) == len(reports.all_report_tables(spark, ODD))
+    assert {r["table"] for r in written} == {
+        "incident_kpis", "incident_monthly_volume", "incident_top_assignment_groups",
+        "incident_service_pareto", "incident_source_by_month", "incident_resolver_before_after",
+        "incident_noise_removal_totals", "incident_yoy_forecast", "incident_p2_weekly",
+        "incident_p2_holt_winters", "incident_p1_decomposition", "incident_p2_decomposition",
+        "incident_surge_sample", "incident_top_resolvers", "incident_hotspot_matrix",
+        "location_location_priority_matrix", "location_issue_priority_matrix",
+        "location_incident_group_summary", "location_location_split_counts",
+        "location_flagged_outliers", "location_top_groups", "location_duration_box_stats",
+        "priority_history_status", "priority_outlier_periods", "priority_decomposition",
+        "priority_p1_yoy_forecast", "priority_p2_holt_winters"}
     assert all(os.path.exists(r["path"]) for r in written)

@@ -153,3 +153,56 @@ def test_import_csv_exports_feeds_the_jobs(spark, scratch):
     assert queries.location_split_counts(spark, target).collect()[0][:] == (1, 1)
     hours = sorted((r["hours"] is None, r["hours"]) for r in queries.duration_hours(spark, target).collect())
     assert hours == [(False, 1.0), (True, None)]
+
+
+def test_newest_complete_load_is_read_and_a_stopped_one_resumes(spark, scratch):
+    table = os.path.join(scratch, "t")
+    for load_id, n in (("load-9", 1), ("load-10", 2)):
+        load._write_versions(spark, {table: spark.range(n)}, load_id)
+    # Made up: a folder that a stopped load left without its completion mark.
+    os.makedirs(os.path.join(table, "load_id=load-11"))
+    assert load.read_load(spark, table).count() == 2
+    with pytest.raises(FileNotFoundError):
+        load.read_load(spark, table, "load-11")
+    other = os.path.join(scratch, "other")
+    load._write_versions(spark, {other: spark.range(5)}, "load-11")
+    load._write_versions(spark, {table: spark.range(3), other: spark.range(9)}, "load-11")
+    assert load.read_load(spark, table).count() == 3
+    assert load.read_load(spark, other, "load-11").count() == 5   # the complete part stayed
+    with pytest.raises(FileExistsError):
+        load._write_versions(spark, {table: spark.range(4)}, "load-11")
+
+
+def test_csv_loads_number_records_through_files_with_different_columns(spark, scratch):
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    # Made-up exports: a quoted line break, edge white space, an invalid time, an absent column.
+    files = {"1.csv": 'number,opened at,short_description\nINC5,2025-04-07 09:05:00," a ""b"",\nc\\ "\n'
+                      'INC4,N/A,x\n',
+             "2.csv": "short_description,number,opened at,assignment_group\nlonger text than the others,INC3,"
+                      "4/7/2025 9:05,Net\n",
+             "3.csv": "number,opened at\nINC2,2025-04-07T09:05:00\n"}
+    for name, text in files.items():
+        with open(os.path.join(source, name), "w") as f:
+            f.write(text)
+    paths = load.load_ticket_csv(spark, source, target, "1")
+    rows = load.read_load(spark, paths["tickets"]).orderBy("row_id")
+    assert [tuple(r) for r in rows.select("row_id", "number", "description", "assignment_group").collect()] == [
+        (0, "INC5", ' a "b",\nc\\ ', None), (2, "INC3", "longer text than the others", "Net"),
+        (3, "INC2", None, None)]
+    bad = load.read_load(spark, paths["rejected_ticket_rows"]).collect()
+    assert [(r["row_id"], r["number"], r["reason"]) for r in bad] == [(1, "INC4", "missing")]
+
+
+def test_located_csv_takes_hours_from_the_seconds_column_or_else_the_text(spark, scratch):
+    # Made-up exports, with and without the seconds column.
+    head, row = "number,business_duration,Campus Region", "INC1,1 days 01:30:00,caf\xe9"
+    for name, text in (("text", f"{head}\n{row}\n"),
+                       ("seconds", f"{head},calc_duration_sec\n{row},7200\n{row},\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="latin-1") as f:
+            f.write(text)
+        paths = load.load_located_csv(spark, os.path.join(scratch, f"{name}.csv"),
+                                      os.path.join(scratch, name), "1")
+        rows = load.read_load(spark, paths["located_tickets"]).orderBy("row_id").collect()
+        assert [r["hours"] for r in rows] == ([25.5] if name == "text" else [2.0, None])
+        assert rows[0]["region"] == "CAF\u00c9"
