@@ -17,8 +17,8 @@ from deskpulse.operators import enrich, filters, ingest, location, quantiles, se
 from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
 from deskpulse.operators.holt_winters import holt_winters
-from deskpulse.plans.inputs import (flagged_hours, human_p1_flag, located, priority_series_input,
-                                    regions, rejected_tickets, ticket_records, tickets)
+from deskpulse.plans import inputs
+from deskpulse.plans.inputs import human_p1_flag, located, priority_series_input, regions, tickets
 from deskpulse.sources.tables import read_located, read_tickets
 
 # Smoothing parameters of the fixed-parameter Holt-Winters jobs.
@@ -34,7 +34,7 @@ def ingest_ticket_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_ticket_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined ticket records (no valid open time) with the reason."""
-    return rejected_tickets(spark, folder)
+    return inputs.rejected_tickets(spark, folder)
 
 
 def merge_ticket_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def exclude_noise_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def surge_sample(spark: SparkSession, folder: str) -> DataFrame:
     """First ten tickets of each alert storm by file order."""
-    return filters.surge_sample(ticket_records(spark, folder))
+    return filters.surge_sample(inputs.ticket_records(spark, folder))
 
 
 def flagged_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +119,12 @@ def business_duration_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def duration_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact box-plot statistics of hours per outlier-flag text."""
-    return quantiles.box_stats(flagged_hours(located(spark, folder)), ["is_outlier"], "hours")
+    return quantiles.box_stats(inputs.flagged_hours(located(spark, folder)), ["is_outlier"], "hours")
 
 
 def approx_duration_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based quartiles and fences of hours per outlier-flag text."""
-    return quantiles.approx_box_stats(flagged_hours(located(spark, folder)), ["is_outlier"], "hours")
+    return quantiles.approx_box_stats(inputs.flagged_hours(located(spark, folder)), ["is_outlier"], "hours")
 
 
 def duration_fences_by_group(spark: SparkSession, folder: str) -> DataFrame:
