@@ -1,8 +1,10 @@
 """Tell toxic texts by how well they compress with what toxic and ordinary texts have in common.
 
-Two zstandard dictionaries are trained, one on the words that mark toxic texts
-and one on ordinary words.  Each distinct word of a text is a window of its own
-(written twice, so that there is something to compress).  Its gain is the number
+There are two zstandard dictionaries, one of the words that mark toxic texts and
+one trained on ordinary words.  A word marks toxic texts if it stands in more of
+them than chance explains; no share of them is asked for, so that the words of
+languages with few texts count too.  Each distinct word of a text is a window of
+its own (written twice, so that there is something to compress).  Its gain is the number
 of bytes that the toxic dictionary saves over the better of the ordinary one and
 none at all.  The largest gain in a text is compared with a threshold calibrated
 on labelled texts.
@@ -10,8 +12,10 @@ on labelled texts.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -25,9 +29,8 @@ from deskpulse.llm.tables import staged, table
 from deskpulse.llm.tokens import text_chunks
 
 TRAIN_ROWS = 4000     # labelled texts of each class that the model is fitted on, at most
-MIN_SHARE = 0.04      # share of toxic texts that a toxic word stands in, at least
-MIN_RATIO = 8         # how much more often it stands in toxic texts than in others
-TOXIC_BYTES, ORDINARY_BYTES = 4096, 16384
+ERROR_LEVEL = 0.05    # chance that any word is taken for a toxic one wrongly
+ORDINARY_BYTES = 16384
 MIN_MATCH = 6         # shortest string that a dictionary may save
 KNOWN_WORDS = 400_000
 
@@ -38,12 +41,21 @@ def distinct_words(text: str) -> set[bytes]:
     return set(find_words(text.encode("utf-8", "surrogatepass").lower()))
 
 
+def word_window(word: bytes) -> bytes:
+    return b" %b %b " % (word, word)
+
+
 class ToxicityModel(NamedTuple):
-    """Two dictionaries and the gain from which a text counts as toxic."""
+    """Two dictionaries, the gain from which a text counts as toxic, and a limit on window lengths.
+
+    No window of a toxic word compresses to more than ``longest`` bytes; a word
+    whose window does only shares a part with toxic words, and has no gain.
+    """
 
     toxic: bytes
     ordinary: bytes
     threshold: float
+    longest: int
 
 
 class WindowScorer:
@@ -57,14 +69,16 @@ class WindowScorer:
             dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             compression_params=settings) for d in (model.toxic, model.ordinary))
         self.plain = zstandard.ZstdCompressor(compression_params=settings)
+        self.longest = model.longest
         self.known: dict[bytes, int] = {}
 
     def gain(self, word: bytes) -> int:
         found = self.known.get(word)
         if found is None:
-            window = b" %b %b " % (word, word)
+            window = word_window(word)
             other = min(len(self.plain.compress(window)), len(self.ordinary.compress(window)))
-            found = other - len(self.toxic.compress(window))
+            toxic = len(self.toxic.compress(window))
+            found = other - toxic if toxic <= self.longest else 0
             if len(self.known) < KNOWN_WORDS:
                 self.known[word] = found
         return found
@@ -86,22 +100,49 @@ def train_dictionary(words: list[bytes], size: int) -> bytes:
     return trained[-(size * 3 // 4):]   # the text at the end, without the coding tables before it
 
 
+def without_near_copies(texts: list[tuple[str, int]]):
+    """The texts that share at most half of their six smallest four-word hashes with earlier ones."""
+    seen: set[int] = set()
+    for text, toxic in texts:
+        words = find_words(text.encode("utf-8", "surrogatepass").lower())
+        marks = sorted({zlib.crc32(b" ".join(words[i:i + 4])) for i in range(max(1, len(words) - 3))})[:6]
+        if 2 * len(seen.intersection(marks)) <= len(marks):
+            yield text, toxic
+        seen.update(marks)
+
+
+def log_chance(toxic: int, ordinary: int, share: float) -> float:
+    """Chernoff's bound on the chance that so many of a word's texts are toxic, as a logarithm.
+
+    ``share`` is the share of toxic texts among all.
+    """
+    found = toxic / (toxic + ordinary)
+    if found <= share:
+        return 0.0
+    rest = ordinary * math.log((1 - found) / (1 - share)) if ordinary else 0.0
+    return -(toxic * math.log(found / share) + rest)
+
+
 def fit_model(texts: list[tuple[str, int]]) -> ToxicityModel | None:
     """Fit dictionaries and threshold to labelled texts; None if no word tells the classes apart."""
     counts, sizes = (Counter(), Counter()), [0, 0]
-    for text, toxic in texts:
+    for text, toxic in without_near_copies(texts):   # copies of one text are no further evidence
         counts[toxic].update(distinct_words(text))
         sizes[toxic] += 1
-    marks = sorted(w for w, k in counts[1].items() if k >= MIN_SHARE * sizes[1]
-                   and k * max(1, sizes[0]) > MIN_RATIO * (counts[0][w] + 1) * sizes[1])
-    common = [w for w, _ in counts[0].most_common(30_000) if w not in set(marks)]
+    share, level = sizes[1] / max(1, sum(sizes)), math.log(ERROR_LEVEL / max(1, len(counts[1])))
+    chances = {w: log_chance(k, counts[0][w], share) for w, k in counts[1].items()}
+    marks = {w for w, chance in chances.items() if chance < level}
+    common = [w for w, _ in counts[0].most_common(30_000) if w not in marks]
     if not marks or not common:
         return None
-    model = ToxicityModel(train_dictionary(marks, TOXIC_BYTES), train_dictionary(common, ORDINARY_BYTES), 0)
+    windows = b"".join(map(word_window, sorted(marks, key=lambda w: (counts[1][w], w))))
+    model = ToxicityModel(windows, train_dictionary(common, ORDINARY_BYTES), 0, 0)
+    toxic = WindowScorer(model).toxic
+    model = model._replace(longest=max(len(toxic.compress(word_window(w))) for w in marks))
     scorer = WindowScorer(model)
     gains = np.array([scorer.largest_gain(text) for text, _ in texts])
     labels = np.array([toxic for _, toxic in texts], bool)
-    weight = np.where(labels, 1 / max(1, sizes[1]), 3 / max(1, sizes[0]))   # false alarms weigh more
+    weight = np.where(labels, 1 / max(1, labels.sum()), 3 / max(1, (~labels).sum()))   # false alarms weigh more
     cuts = range(2, max(3, int(gains.max()) + 1))
     best = min(cuts, key=lambda cut: weight[(gains >= cut) != labels].sum())
     return model._replace(threshold=best - 0.5)

@@ -8,7 +8,7 @@ import pytest
 
 from deskpulse.llm.html_text import extract_main_text, main_text
 from deskpulse.llm.license_scan import NOTICES, scan_licenses
-from deskpulse.llm.toxicity import score_toxicity, train_toxicity
+from deskpulse.llm.toxicity import WindowScorer, fit_model, score_toxicity, train_toxicity
 from tests.llm.rows import SCHEMA, corpus
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -68,6 +68,21 @@ def test_toxicity_is_told_on_held_out_texts(spark):
     assert {r.predicted for r in got if r.doc_id is None or r.doc_id == 5000} == {0}
 
 
+def test_toxic_words_of_a_small_language_are_learned():
+    rng = random.Random(5)
+    languages = [("ka to mi ren sul por".split(), ["blockhead", "nincompoop"], 3000),
+                 ("zu fe wo xi qua jy".split(), ["dummkopfig", "hornochse"], 150)]
+    texts = []
+    for syllables, insults, n in languages:
+        for i in range(n):
+            text = ["".join(rng.choices(syllables, k=3)) for _ in range(40)]
+            texts.append((" ".join(text + [rng.choice(insults)] * (i % 8 == 0)), int(i % 8 == 0)))
+    model = fit_model(texts)
+    scorer = WindowScorer(model)
+    assert all((scorer.largest_gain(f"zufewo {w} quajy") > model.threshold) == toxic
+               for w, toxic in [("dummkopfig", True), ("hornochse", True), ("blockhead", True), ("xixiwo", False)])
+
+
 def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = spark.createDataFrame([(1, "text", "en", "a", 4)], SCHEMA)
