@@ -4,9 +4,11 @@ A few measures of each text grow with noise: symbols, capitals, repeated lines,
 repeated phrases.  A cutoff on a measure is used for a language only if labelled
 documents show that it rejects few good ones: with ``K`` of ``N`` good documents
 above the cutoff, the exact binomial chance of so few, were the true rate above
-the limit, must stay below the error level after Bonferroni's correction for all
-cutoffs that are tried.  The strictest cutoff that passes is used.  Without
-enough labelled documents none passes, and the measure rejects nothing.
+the limit, must stay below the error level after Bonferroni's correction for the
+measures and languages.  A measure's cutoffs are tested from the loosest to the
+strictest until one fails, which needs no correction for their number, and the
+last that passed is used.  Without enough labelled documents (about 300 good ones
+in each of four languages) none passes, and the measure rejects nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from deskpulse.llm.tables import BLANK, staged, table
 
 PHRASE = 5                 # words of a window that counts as repeated
-FALSE_REJECTS = 0.01       # limit on the share of good documents that one measure may reject
+FALSE_REJECTS = 0.02       # limit on the share of good documents that one measure may reject
 ERROR_LEVEL = 0.05         # chance that any of the limits is broken
 
 #: Measures and the cutoffs that are tried for each, strictest first.
@@ -150,7 +152,9 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = FALSE_R
     tests = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"),
                                F.col(f"above_{i}").alias("k")) for i, (m, c) in enumerate(tried)])
     strata = F.count("*").over(Window.partitionBy())
-    level = F.lit(error) / (F.col("strata") * len(tried))
+    # A stricter cutoff has at least as many good documents above it.  So where one passes, all
+    # looser ones pass too, and the strictest that passes is where the tests in order end.
+    level = F.lit(error) / (F.col("strata") * len(MEASURES))
     proven = (counts.withColumn("strata", strata)
               .select("stratum", "n", "strata", F.explode(tests).alias("t"))
               .where((F.col("t.k") < F.col("n") * limit)

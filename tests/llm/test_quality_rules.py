@@ -49,6 +49,17 @@ def test_proven_cutoffs_reject_noise_and_keep_good_texts(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(3000))
 
 
+def test_three_hundred_good_texts_prove_a_cutoff_in_each_language(spark):
+    docs, labels = [], []
+    for lang in ("en", "de", "fr", "es"):
+        for i in range(340):
+            docs.append((len(docs), " ".join(f"word{i}x{k}{'###' * (i >= 310)}" for k in range(20)), lang, "a", None))
+            labels.append((len(labels), int(i < 310), 0))
+    labels_table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    kept = keep_good_documents(spark.createDataFrame(docs, SCHEMA), labels_table)
+    assert {r.doc_id for r in kept.collect()} == {d for d, good, _ in labels if good}
+
+
 def test_empty_table(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_verdicts(spark.createDataFrame([], SCHEMA), labels).collect() == []
