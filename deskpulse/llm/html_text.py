@@ -38,6 +38,9 @@ NOISE = re.compile(
     r"site-?header|page-?header|top-?bar|comments?|comment-?list|replies|disqus|cookies?|consent|notices?|alert|popup|"
     r"modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|widget|toolbar|pagination)"
     r"(?:$|[\s_-])", re.I)
+#: Class words of parts that are no main text even where they outweigh it, such as long comments.
+APART = re.compile(r"(?:^|[\s_-])(?:ads?|advert|sponsor|promo|comment|replies|disqus|cookie|consent|notice|alert|popup|modal|"
+                   r"newsletter|subscribe|signup|login|related|recommended)", re.I)
 FAVOURED = {"article": 3.0, "main": 2.0}
 
 
@@ -45,37 +48,63 @@ def page_blocks(page: str):
     """Text pieces of a page: ``(open containers, text, whether a new block starts)``.
 
     Open containers are ``(number, path)`` pairs, outermost first; text in parts
-    that never belong to the main text is left out.  Unclosed and stray tags
-    are tolerated: a closing tag ends the innermost open element of its name.
+    that never belong to the main text is left out.  Such parts are told by tag
+    or class, but layout wrappers carry the same class words (``has-sidebar``):
+    a container with most of the page's unlinked text is not left out by class,
+    unless the class names a part like comments and no page heading is inside.
+    Unclosed and stray tags are tolerated: a closing tag ends the innermost open
+    element of its name.
     """
-    stack = [("", (0, ""), False)]   # tag, container, aside
-    number, at, fresh = 0, 0, True
+    stack = [("", (0, ""), False, ())]   # tag, container, aside, numbers of open elements with noise words
+    pieces, apart, titled = [], set(), set()
+    held: Counter = Counter()            # unlinked text in elements with noise words, and (0) in all
+    number, at, fresh, linked = 0, 0, True, False
+
+    def add(text: str) -> None:
+        pieces.append(([c for _, c, _, _ in stack if c], text, fresh, stack[-1][3]))
+        if not linked:
+            for n in (0, *stack[-1][3]):
+                held[n] += len(text.strip())
+
     for found in MARKUP.finditer(page):
         if found.start() > at and not stack[-1][2]:
-            yield [c for _, c, _ in stack if c], page[at:found.start()], fresh
+            add(page[at:found.start()])
             fresh = False
         at = found.end()
         tag = (found[3] or "").lower()
+        if tag == "a":
+            linked = not found[2]
         if tag not in BLOCKS:
             continue
         fresh = True
+        if tag in ("h1", "main"):
+            titled.update(stack[-1][3])
         if found[2]:
+            linked = False
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
                     break
         elif tag in CONTAINERS or tag in ASIDE or tag == "header":
             names = " ".join(a or b or c for a, b, c in CLASS.findall(found[4]))
-            aside = stack[-1][2] or tag in ASIDE or bool(NOISE.search(names))
+            number += 1
+            noisy = stack[-1][3]
+            if tag not in ("body", "main", "article") and NOISE.search(names):
+                noisy += (number,)
+                if APART.search(names):
+                    apart.add(number)
             container = None
             if tag in CONTAINERS:
-                number += 1
-                outer = next(c for _, c, _ in reversed(stack) if c)
-                classes = ".".join(sorted(re.sub(r"\d+", "#", names.lower()).split()))
+                outer = next(c for _, c, _, _ in reversed(stack) if c)
+                classes = ".".join(sorted(re.sub(r"\d+|/", "#", names.lower()).split()))
                 container = (number, f"{outer[1]}/{tag}.{classes}" if classes else f"{outer[1]}/{tag}")
-            stack.append((tag, container, aside))
+            stack.append((tag, container, stack[-1][2] or tag in ASIDE, noisy))
     if at < len(page) and not stack[-1][2]:
-        yield [c for _, c, _ in stack if c], page[at:], fresh
+        add(page[at:])
+    wrappers = {n for n, size in held.items() if 2 * size > held[0] and (n not in apart or n in titled)}
+    for containers, text, starts, noisy in pieces:
+        if wrappers.issuperset(noisy):
+            yield containers, text, starts
 
 
 def path_scores(page: str) -> Counter:

@@ -117,6 +117,15 @@ def test_main_text_follows_the_host(spark):
     assert extract_main_text(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='post has-sidebar'>{}<div class=sidebar>Tags</div></body>",
+    "<body><div class='content-sidebar-wrap'><div class=content>{}</div><div class=sidebar>Tags</div></div></body>",
+    "<body><main class='with-nav'><div class=nav><a href=x>A menu longer than all of the text</a></div>{}</main></body>",
+    "<body><div class='has-comments'><h1></h1>{}<div class=comments>No.</div></div></body>"])
+def test_layout_wrappers_with_noise_words_keep_their_text(page):
+    assert main_text(page.format("<p>The text of the page.</p>"), None) == "The text of the page."
+
+
 @pytest.mark.parametrize("page", ["<" * 5000, "<p" * 3000, "<a b='" * 2000, "&" * 5000, "<div>" * 3000 + "x", "<!--"])
 def test_broken_markup_is_tolerated(page):
     assert isinstance(main_text(page, None), str)
