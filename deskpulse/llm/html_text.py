@@ -3,8 +3,9 @@
 Pages of one host mostly share a layout.  First every page's containers are
 scored by the running text they hold; each votes for its generalised path of
 tags and classes, and the votes are added up per host.  Then all pages are read
-again and the text under the winning path is taken.  A page without that path
-falls back to its own best container.
+again and the text under the winning path is taken, widened to outer containers
+if what they add is running text too.  A page without that path falls back to
+its own best container.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ FAVOURED = {"article": 3.0, "main": 2.0}
 
 
 def page_blocks(page: str):
-    """Text pieces of a page: ``(open containers, text, whether a new block starts)``.
+    """Text pieces of a page: ``(open containers, text, whether a new block starts, whether it is a link's)``.
 
     Open containers are ``(number, path)`` pairs, outermost first; text in parts
     that never belong to the main text is left out.  Such parts are told by tag
@@ -61,7 +62,7 @@ def page_blocks(page: str):
     number, at, fresh, linked = 0, 0, True, False
 
     def add(text: str) -> None:
-        pieces.append(([c for _, c, _, _ in stack if c], text, fresh, stack[-1][3]))
+        pieces.append(([c for _, c, _, _ in stack if c], text, fresh, linked, stack[-1][3]))
         if not linked:
             for n in (0, *stack[-1][3]):
                 held[n] += len(text.strip())
@@ -102,15 +103,15 @@ def page_blocks(page: str):
     if at < len(page) and not stack[-1][2]:
         add(page[at:])
     wrappers = {n for n, size in held.items() if 2 * size > held[0] and (n not in apart or n in titled)}
-    for containers, text, starts, noisy in pieces:
+    for containers, text, starts, link, noisy in pieces:
         if wrappers.issuperset(noisy):
-            yield containers, text, starts
+            yield containers, text, starts, link
 
 
 def path_scores(page: str) -> Counter:
     """How much running text each path of a page holds, directly or one level below."""
     scores: Counter = Counter()
-    for containers, text, _ in page_blocks(page):
+    for containers, text, _, _ in page_blocks(page):
         size = len(text.strip())
         for share, (_, path) in zip((1.0, 0.6), reversed(containers)):
             tag = path.rpartition("/")[2].partition(".")[0]
@@ -118,6 +119,27 @@ def path_scores(page: str) -> Counter:
     return scores
 
 
+def widened(pieces: list, path: str | None) -> str | None:
+    """The outermost path around ``path`` that adds running text only, or ``path`` itself.
+
+    An article's text may lie in several containers.  Text is running if at most
+    a fifth of it is links.  The page's body is never taken: it holds all else.
+    """
+    outer = next(([p for _, p in containers] for containers, _, _, _ in pieces
+                  if any(p == path for _, p in containers)), [])
+    for wide in outer[:outer.index(path)] if outer else []:
+        if wide.count("/") < 1 or wide.rpartition("/")[2].partition(".")[0] == "body":
+            continue
+        sizes = [0, 0]
+        for containers, text, _, link in pieces:
+            paths = {p for _, p in containers}
+            if wide in paths and path not in paths:
+                sizes[link] += len(text.strip())
+        if sizes[0] and sizes[1] * 4 <= sizes[0]:
+            return wide
+    return path
+
+
 def main_text(page: str, path: str | None) -> str:
     """The text under ``path``, or under the page's own best path if it has none such.
 
@@ -125,10 +147,11 @@ def main_text(page: str, path: str | None) -> str:
     space, and blocks are joined by one space in page order.
     """
     pieces = list(page_blocks(page))
-    if not any(p == path for containers, _, _ in pieces for _, p in containers):
+    if not any(p == path for containers, _, _, _ in pieces for _, p in containers):
         path = max(sorted(path_scores(page).items()), key=lambda x: x[1], default=(None, 0))[0]
+    path = widened(pieces, path)
     out = []
-    for containers, text, fresh in pieces:
+    for containers, text, fresh, _ in pieces:
         if any(p == path for _, p in containers):
             out.append((" " if fresh else "") + text)
         else:

@@ -126,6 +126,14 @@ def test_layout_wrappers_with_noise_words_keep_their_text(page):
     assert main_text(page.format("<p>The text of the page.</p>"), None) == "The text of the page."
 
 
+def test_articles_split_over_containers_stay_whole():
+    text = "<p>" + "The text goes on. " * 9
+    page = (f"<body><div class=box>{text}</div><article><div class=content><div class=intro><p>An intro of some length.</div>"
+            f"<div class=text>{text}</div></div><div class=more><a href=x>Other articles</a></div></article></body>")
+    want = "An intro of some length. " + ("The text goes on. " * 9).strip()
+    assert main_text(page, "/body/article/div.content/div.text") == want
+
+
 @pytest.mark.parametrize("page", ["<" * 5000, "<p" * 3000, "<a b='" * 2000, "&" * 5000, "<div>" * 3000 + "x", "<!--"])
 def test_broken_markup_is_tolerated(page):
     assert isinstance(main_text(page, None), str)
