@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.tables import BLANK, staged, table
 
-MIN_SITES = 8      # a line on so many sites is boilerplate
+MIN_SITES = 8      # a line on so many sites is boilerplate; with under 16 sites, one on half of them
 SKETCH_BITS = 10   # 1,024 registers: a standard error of about 3%
 MARGIN = 0.25      # estimates within this share of the threshold are counted exactly
 
@@ -48,10 +48,18 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return clear.unionByName(exact)
 
 
+def sites_needed(docs: DataFrame, site: str = "source") -> int:
+    """On how many sites a line of these documents is boilerplate: half of them, from 3 to ``MIN_SITES``."""
+    sites = docs.agg(F.count_distinct(F.xxhash64(site))).first()[0]
+    return max(3, min(MIN_SITES, (sites + 1) // 2))
+
+
 def drop_widespread_lines(docs: DataFrame, site: str = "source",
-                          min_sites: int = MIN_SITES) -> DataFrame:
+                          min_sites: int | None = None) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
+    Without ``min_sites`` the number of sites decides (``sites_needed``).
+
     A boilerplate line stays in one document, the one with the smallest id, so
     that no passage vanishes from the corpus.  All rows stay; a text made up of
     boilerplate becomes empty.  Null texts stay null, a null site counts as a
@@ -59,6 +67,7 @@ def drop_widespread_lines(docs: DataFrame, site: str = "source",
     are left alone.  ``n_chars``, if present, follows the new text.
     """
     lines = text_lines(docs, site)
+    min_sites = min_sites or sites_needed(docs, site)
     spread = staged(widespread_lines(lines, min_sites), "widespread")
     drop = (lines.join(spread, "line").where(~F.col("doc_id").eqNullSafe(F.col("home")))
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_drop")))

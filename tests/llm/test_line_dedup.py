@@ -25,5 +25,12 @@ def test_lines_on_many_sites_stay_in_one_document(spark):
     assert all(r.text is None or r.n_chars == len(r.text) for r in out.collect())
 
 
+def test_few_sites_have_boilerplate_too(spark):
+    rows = [(i, f"own line {i}\nshared by all\nshared by two {i // 2}", "en", f"site{i}", None) for i in range(6)]
+    out = drop_widespread_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == {
+        i: text if i == 0 else text.replace("shared by all\n", "") for i, text, *_ in rows}
+
+
 def test_empty_table(spark):
     assert drop_widespread_lines(spark.createDataFrame([], SCHEMA)).collect() == []
