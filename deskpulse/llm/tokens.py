@@ -30,7 +30,8 @@ def tokenizer_path(name: str) -> str:
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids with one tokenizer file.
 
-    Strings of special tokens inside a text are ordinary text.
+    Texts with strings of the tokenizer's added tokens, which are cut out before
+    words are, go through the library whole.
     """
 
     _open: dict[str, WordEncoder] = {}
@@ -40,7 +41,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         # Does a space in front of a word change its ids, or is white space dropped?
         spaced = self._ids(" a") != self._ids("a")
@@ -76,7 +77,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        split = [self.split(t) for t in texts]
+        whole = {i: np.array(self._ids(t), "<u4").tobytes() for i, t in enumerate(texts)
+                 if any(a in t for a in self.added)}
+        split = [[] if i in whole else self.split(t) for i, t in enumerate(texts)]
         known = self.known
         new = self._encode_words(list(set().union(*split).difference(known)))
         if len(known) + len(new) <= KNOWN_WORDS:
@@ -84,7 +87,7 @@ class WordEncoder:
             new = known
         else:
             new = {w: known[w] if w in known else new[w] for words in split for w in words}
-        return [b"".join(map(new.__getitem__, words)) for words in split]
+        return [whole[i] if i in whole else b"".join(map(new.__getitem__, words)) for i, words in enumerate(split)]
 
 
 def text_chunks(batches, column: str = "text", most: int = 1_000_000):

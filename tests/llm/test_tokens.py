@@ -20,7 +20,6 @@ HARD = ["it's We'LL 'tis don't", "a  b\n\n c   d  \n x", "naïve Straße ÅN
 
 def library(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
