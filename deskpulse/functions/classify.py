@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse import rules
@@ -31,6 +31,11 @@ def is_automated(c, pattern: str = rules.AUTOMATED_PATTERN) -> Column:
     return matches(c, pattern)
 
 
+def automated_flag(tickets: DataFrame) -> Column:
+    """The tickets' own ``automated`` column where they have one, else :func:`is_automated` of their text."""
+    return F.col("automated") if "automated" in tickets.columns else is_automated("description_clean")
+
+
 def mentions_logic_app(c, pattern: str = rules.LOGIC_APP_PATTERN) -> Column:
     """True when the text mentions the workflow tool whose failures are noise."""
     return matches(c, pattern)

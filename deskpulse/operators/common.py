@@ -81,3 +81,21 @@ def materialize(df: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def distributed_rank(df: DataFrame, key: str, order, name: str = "rank") -> DataFrame:
+    """Number the rows of each non-null ``key`` from 1 in ``order``, however many rows a key has.
+
+    Rows are sorted over all tasks; each range is numbered on its own and shifted
+    by the rows of its key in the ranges before it.  ``order`` must tell rows of a
+    key apart for the numbers to be repeatable.
+    """
+    from pyspark.sql import Window
+
+    ranges = materialize(df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (ranges.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_shift", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    inside = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order))
+    return (ranges.withColumn("_inside", inside).join(shifts, [key, "_range"])
+            .withColumn(name, F.col("_inside") + F.col("_shift")).drop("_range", "_inside", "_shift"))

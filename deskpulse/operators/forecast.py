@@ -67,9 +67,14 @@ def yoy_forecast(df: DataFrame, keys=(), steps: int = HORIZON, ts: str = "opened
     Fallback: the median of the series' monthly counts, rounded down.  No rows
     for a series without tickets.
     """
+    return yoy_from_counts(month_counts(df, list(keys), ts), keys, steps)
+
+
+def yoy_from_counts(counts: DataFrame, keys=(), steps: int = HORIZON) -> DataFrame:
+    """:func:`yoy_forecast` from monthly counts: keys, ``month``, ``month_num`` and ``n``."""
     keys = list(keys)
     whole = Window.partitionBy(*keys)
-    rows = _with_means(month_counts(df, keys, ts), keys).select(
+    rows = _with_means(counts, keys).select(
         *keys, "month_num", "mean_n", F.max("month").over(whole).alias("_last"),
         F.floor(F.percentile("n", 0.5).over(whole)).cast("bigint").alias("fallback"))
     return _forecast_steps(rows, keys, steps)

@@ -35,6 +35,10 @@ except ImportError:
     _cloudpickle = None
 
 
+#: Smoothing parameters (alpha, beta, gamma) of forecasts that are not fitted.
+HW_FIXED_PARAMS = (0.3, 0.05, 0.1)
+
+
 def _ship_by_value():
     """Serialise this module's fitting code with the task.
 

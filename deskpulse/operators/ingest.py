@@ -10,7 +10,7 @@ goes after it so the parse runs once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse import rules
@@ -32,28 +32,31 @@ def distinct_records(df: DataFrame, key: str = "row_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def typed_tickets(raw: DataFrame) -> DataFrame:
-    """Raw ticket rows with ``opened_at`` and ``created_at`` parsed (no row dropped)."""
+def typed_tickets(raw: DataFrame, **tags: Column) -> DataFrame:
+    """Raw ticket rows with ``opened_at`` and ``created_at`` parsed (no row dropped), and ``tags`` as columns."""
     return raw.select(
         "row_id", "number",
         parse_timestamp("opened_at").alias("opened_at"),
         parse_timestamp("created_at").alias("created_at"),
         "priority", "description", "description_clean", "assignment_group",
-        "assigned_to", "service", F.col("extracted_at").cast("timestamp_ntz").alias("extracted_at"))
+        "assigned_to", "service", F.col("extracted_at").cast("timestamp_ntz").alias("extracted_at"),
+        *[tag.alias(name) for name, tag in tags.items()])
 
 
-def ingest_tickets(raw: DataFrame) -> DataFrame:
+def ingest_tickets(raw: DataFrame, **tags: Column) -> DataFrame:
     """Ingested tickets: one row per record with a valid open time, times typed.
 
     Every other column is copied unchanged; records sharing a ``number`` stay
-    separate rows.
+    separate rows.  ``tags`` are further columns, taken from the raw rows before
+    copies are removed: where a job needs a text only for its tags, the text
+    itself is then never shuffled.
     """
     # The open-time filter sits above the de-duplication on purpose: there it
     # reads the parsed column, while below it Catalyst would inline the parse
     # into the filter and evaluate it twice per row.  Invalid rows are rare, so
     # carrying them through the shuffle costs less than parsing twice.
-    typed = distinct_records(typed_tickets(raw))
-    return typed.where(F.col("opened_at").isNotNull()).select(*TICKET_COLUMNS)
+    typed = distinct_records(typed_tickets(raw, **tags))
+    return typed.where(F.col("opened_at").isNotNull()).select(*TICKET_COLUMNS, *tags)
 
 
 def rejected_ticket_rows(raw: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def ingest_located(raw: DataFrame, null_token: str | None = rules.NULL_TOKEN) ->
 
 
 def latest_ticket_state(records: DataFrame) -> DataFrame:
-    """Each ticket number's latest exported state.
+    """Each ticket number's latest exported state, with the columns of ``records``.
 
     ``records`` holds typed ticket rows, possibly from several deliveries and
     possibly repeating rows.  One row per non-null number: the record with the
@@ -101,7 +104,7 @@ def latest_ticket_state(records: DataFrame) -> DataFrame:
     a number with very many versions still leaves each task as one row.
     """
     recs = distinct_records(records.where(F.col("number").isNotNull()))
-    payload = [c for c in TICKET_COLUMNS if c not in ("extracted_at", "row_id", "number")]
+    payload = [c for c in records.columns if c not in ("extracted_at", "row_id", "number")]
     latest = F.max(F.struct("extracted_at", "row_id", *payload)).alias("latest")
     agg = recs.groupBy("number").agg(latest, F.count(F.lit(1)).alias("versions"))
     return agg.select(

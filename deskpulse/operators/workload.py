@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.classify import is_automated, mentions_logic_app
+from deskpulse.functions.classify import automated_flag, mentions_logic_app
 from deskpulse.functions.times import calendar_keys
 
 
@@ -36,7 +36,7 @@ def top_assignment_groups(tickets: DataFrame, k: int = 5) -> DataFrame:
 def monthly_volume(tickets: DataFrame) -> DataFrame:
     """Sparse monthly counts of series ``all`` and ``human_p1`` (one shuffle)."""
     month = calendar_keys("opened_at")["month_year"]
-    human = (F.col("priority") == "P1") & ~is_automated("description_clean")
+    human = (F.col("priority") == "P1") & ~automated_flag(tickets)
     per_month = tickets.groupBy(month.alias("month_year")).agg(
         F.count(F.lit(1)).alias("all"), F.count_if(human).alias("human_p1"))
     stacked = per_month.select(
@@ -56,7 +56,7 @@ def monthly_volume_by(tickets: DataFrame, keys) -> DataFrame:
 def source_by_month(tickets: DataFrame, priority: str = "P1") -> DataFrame:
     """Monthly counts of one priority split into machine alerts and human reports."""
     month = calendar_keys("opened_at")["month_year"]
-    auto = is_automated("description_clean")
+    auto = automated_flag(tickets)
     out = tickets.where(F.col("priority") == priority).groupBy(month.alias("month_year")).agg(
         F.count_if(auto).alias("automated"), F.count_if(~auto).alias("human_reported"))
     return out.withColumn("total", F.col("automated") + F.col("human_reported"))
@@ -64,7 +64,7 @@ def source_by_month(tickets: DataFrame, priority: str = "P1") -> DataFrame:
 
 def source_split_by(tickets: DataFrame, key: str = "service") -> DataFrame:
     """Per non-null key: alert and human counts and the alert share in percent."""
-    auto = is_automated("description_clean")
+    auto = automated_flag(tickets)
     out = tickets.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count_if(auto).alias("automated"), F.count_if(~auto).alias("human_reported"))
     total = F.col("automated") + F.col("human_reported")
@@ -138,7 +138,7 @@ def dashboard_kpis(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("priority") == "P1").alias("p1"),
         F.count_if(F.col("priority") == "P2").alias("p2"),
-        F.count_if((F.col("priority") == "P1") & ~is_automated("description_clean")).alias("human_p1"))
+        F.count_if((F.col("priority") == "P1") & ~automated_flag(tickets)).alias("human_p1"))
     # Rank groups in the same branch (null groups last), so the aggregate is
     # computed once; the window sorts one row per group, not tickets.
     order = Window.orderBy(F.col("assignment_group").isNull(), F.col("n").desc(),

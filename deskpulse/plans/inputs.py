@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.classify import is_automated
-from deskpulse.operators.ingest import ingest_located, ingest_tickets, rejected_ticket_rows
+from deskpulse.functions.text import normalize_text
+from deskpulse.operators.ingest import (ingest_located, ingest_tickets, latest_ticket_state, rejected_ticket_rows,
+                                        typed_tickets)
 from deskpulse.operators.location import building_regions
 from deskpulse.plans.load import has_load, read_load
 from deskpulse.sources.tables import read_buildings, read_located, read_tickets, table_path
@@ -30,24 +32,43 @@ def _loaded(spark: SparkSession, folder: str, name: str, extract: str | None = N
     return read_load(spark, path) if has_load(spark, path) else None
 
 
-def tickets(spark: SparkSession, folder: str, *priorities: str) -> DataFrame:
+def tickets(spark: SparkSession, folder: str, *priorities: str, **tags: Column) -> DataFrame:
     """Ingested tickets: typed, repeated deliveries removed, valid open time.
 
     With ``priorities``, only tickets of these (exact text).  Copies of a record
     are identical, so they are picked before copies are removed: the filter
     reaches the scan, and other tickets are neither read in full nor shuffled.
+    For the same reason texts are turned into ``tags`` (further columns) there.
     """
     loaded = _loaded(spark, folder, "tickets")
     source = loaded if loaded is not None else read_tickets(spark, folder)
     if priorities:
         source = source.where(F.col("priority").isin(*priorities))
-    return source if loaded is not None else ingest_tickets(source)
+    return source.withColumns(tags) if loaded is not None else ingest_tickets(source, **tags)
 
 
-def located(spark: SparkSession, folder: str) -> DataFrame:
-    """Located records: normalised text, typed times, hours; nothing dropped."""
+def located(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """Located records: normalised text, typed times, hours.
+
+    ``where`` picks records before copies are removed.  It must hold for the raw
+    extract and for loaded records alike, whose texts are normalised already.
+    """
     loaded = _loaded(spark, folder, "located_tickets")
-    return loaded if loaded is not None else ingest_located(read_located(spark, folder))
+    source = loaded if loaded is not None else read_located(spark, folder)
+    if where is not None:
+        source = source.where(where)
+    return source if loaded is not None else ingest_located(source)
+
+
+def of_priority(*priorities: str) -> Column:
+    """Picks located records of these priorities, before or after their text is normalised."""
+    return normalize_text("priority").isin(*priorities)
+
+
+def ticket_states(spark: SparkSession, folder: str, **tags: Column) -> DataFrame:
+    """Each ticket number's latest state from the raw extract: open time, service and ``tags``."""
+    records = typed_tickets(read_tickets(spark, folder), **tags)
+    return latest_ticket_state(records.select("row_id", "number", "extracted_at", "opened_at", "service", *tags))
 
 
 def regions(spark: SparkSession, folder: str) -> DataFrame:

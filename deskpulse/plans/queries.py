@@ -11,19 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.classify import is_automated as _is_automated
+from deskpulse.functions.classify import tag_issue_group as _tag_issue_group
+from deskpulse.functions.classify import tag_source as _tag_source
 from deskpulse.functions.durations import business_duration_hours as _bd_hours
+from deskpulse.operators import backlog, bursts, surges
 from deskpulse.operators import decompose as dec
 from deskpulse.operators import enrich, filters, ingest, location, quantiles, series, summary
 from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
-from deskpulse.operators.holt_winters import holt_winters
+from deskpulse.operators.holt_winters import HW_FIXED_PARAMS, holt_winters
 from deskpulse.plans import inputs
 from deskpulse.plans.inputs import human_p1_flag, located, priority_series_input, regions, tickets
 from deskpulse.sources.tables import read_located, read_tickets
 
-# Smoothing parameters of the fixed-parameter Holt-Winters jobs.
-HW_FIXED_PARAMS = (0.3, 0.05, 0.1)
-
 
 # ---------------------------------------------------------------- ingestion
 
@@ -71,7 +72,8 @@ def prepare_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Alert/human source and fine issue group per ticket."""
-    return enrich.classify_tickets(tickets(spark, folder))
+    tags = {"source": _tag_source("description_clean"), "issue_group": _tag_issue_group("description_clean")}
+    return tickets(spark, folder, **tags).select("row_id", *tags)
 
 
 def canonical_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +104,7 @@ def surge_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def flagged_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Located records flagged upstream as resolution-time outliers."""
-    return filters.flagged_outliers(located(spark, folder))
+    return filters.flagged_outliers(located(spark, folder, F.lower("is_outlier") == "true"))
 
 
 # ---------------------------------------------------------------- durations
@@ -136,9 +138,13 @@ def duration_fences_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- workload
 
+def _with_flag(spark, folder):
+    return tickets(spark, folder, automated=_is_automated("description_clean"))
+
+
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly counts of all tickets and of human-reported P1."""
-    return wl.monthly_volume(tickets(spark, folder))
+    return wl.monthly_volume(_with_flag(spark, folder))
 
 
 def monthly_volume_by_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +189,7 @@ def source_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_split_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Alert share of each business service's tickets."""
-    return wl.source_split_by(tickets(spark, folder), "service")
+    return wl.source_split_by(_with_flag(spark, folder), "service")
 
 
 def service_pareto(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,11 +204,15 @@ def pareto_head(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of the incident dashboard."""
-    return wl.dashboard_kpis(tickets(spark, folder))
+    return wl.dashboard_kpis(_with_flag(spark, folder))
 
 
 # ----------------------------------------------------------------- location
 
+def _critical(spark, folder):
+    return located(spark, folder, inputs.of_priority("P1", "P2"))
+
+
 def located_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Located records whose region is in the building dimension."""
     return location.located_incidents(located(spark, folder), regions(spark, folder)).select(
@@ -222,28 +232,45 @@ def location_split_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_in_top_regions(spark: SparkSession, folder: str) -> DataFrame:
     """P1/P2 located records of the ten busiest regions."""
-    return location.rows_in_top_regions(located(spark, folder), regions(spark, folder)).select(
+    return location.rows_in_top_regions(_critical(spark, folder), regions(spark, folder)).select(
         "row_id", "region", "priority")
 
 
 def location_priority_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """P1/P2 counts of the ten busiest regions."""
-    return location.location_priority_matrix(located(spark, folder), regions(spark, folder))
+    return location.location_priority_matrix(_critical(spark, folder), regions(spark, folder))
 
 
 def issue_priority_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """P1/P2 counts per issue group of unlocated records, noise removed."""
-    return location.issue_priority_matrix(located(spark, folder), regions(spark, folder))
+    return location.issue_priority_matrix(_critical(spark, folder), regions(spark, folder))
 
 
 def hotspot_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Building by issue-type counts of human-reported P1 tickets."""
-    return location.hotspot_matrix(enrich.prepare_incidents(tickets(spark, folder)))
+    return location.hotspot_matrix(enrich.prepare_incidents(tickets(spark, folder, "P1")))
 
 
 def incident_group_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten recurring incident groups for P1 and P2."""
-    return summary.incident_group_summary(located(spark, folder))
+    return summary.incident_group_summary(_critical(spark, folder))
+
+
+# ------------------------------------------------------- alerts and backlog
+
+def alert_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of repeated tool alerts, and the tickets that suppressing the repeats would have saved."""
+    return bursts.alert_bursts(inputs.ticket_states(spark, folder, tool=bursts.alert_tool("description_clean")))
+
+
+def surge_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the extra tickets of unusually busy months were about."""
+    return surges.surge_causes(tickets(spark, folder, cause=surges.leading_words("description_clean")))
+
+
+def overdue_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Open P1 and P2 records per team at the end of every day, and those due for a 24-hour check-in."""
+    return backlog.daily_backlog(_critical(spark, folder))
 
 
 # ------------------------------------------------------------------- series

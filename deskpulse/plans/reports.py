@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.functions.classify import is_automated
+from deskpulse.operators import backtest
 from deskpulse.operators import decompose as dec
 from deskpulse.operators import enrich, filters, location, quantiles, series, summary
 from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
-from deskpulse.operators.holt_winters import holt_winters
+from deskpulse.operators.common import materialize
+from deskpulse.operators.holt_winters import HW_FIXED_PARAMS, holt_winters
 from deskpulse.plans.inputs import (flagged_hours, human_p1_flag, located, priority_series_input,
                                     regions, ticket_records, tickets)
 from deskpulse.session import checkpoint_path
@@ -173,6 +176,29 @@ def detail_tables(spark: SparkSession, folder: str, t: DataFrame, records: DataF
     }
 
 
+def forecast_backtest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How far the dashboards' forecasts would have been off, had they been made in every past period.
+
+    Year-on-year forecasts of human-reported P1 tickets (months) and Holt-Winters
+    forecasts of P2 tickets (weeks, fixed parameters).  Writes ``forecast_backtest``
+    and the mean errors per step, ``forecast_errors``, to ``target`` or a fresh
+    shared folder; returns the first.
+    """
+    target = target or checkpoint_path(spark, "forecast-backtest", uuid.uuid4().hex)
+    t = tickets(spark, folder, "P1", "P2", automated=is_automated("description_clean"))
+    p2 = F.col("priority") == "P2"
+    period = F.when(p2, series.period_ordinal("opened_at", series.WEEK)).otherwise(
+        series.period_ordinal("opened_at", series.MONTH))
+    counts = materialize(t.where(p2 | ~F.col("automated")).groupBy("priority", period.alias("_ord"))
+                         .agg(F.count("*").alias("n")))
+    months, weeks = (counts.where(F.col("priority") == p).select("_ord", "n") for p in ("P1", "P2"))
+    found = backtest.backtest_yoy(months).union(backtest.backtest_holt_winters(weeks, HW_FIXED_PARAMS))
+    path = write_report({"forecast_backtest": found}, target)["forecast_backtest"]
+    found = spark.read.parquet(path)
+    write_report({"forecast_errors": backtest.mean_errors(found)}, target)
+    return found
+
+
 def export_report_tables(spark: SparkSession, folder: str, target: str | None = None,
                          fmt: str = "parquet") -> DataFrame:
     """Write every dashboard table to ``target/<table>``; returns (table, rows, path).
