@@ -8,10 +8,12 @@ Three bounds narrow the search, each of them exact:
    brought together by the content of such parts, which splits the corpus into
    families of similar documents.  Short texts that quote the same passage can
    meet by chance, so families are split again under other hashes.
-2. A family is held as a token-group matrix: its sets are split into groups of
-   bounded size, and for each group the union of its n-grams is known.  A set
-   can be linked into a group only if enough of its n-grams are in that union.
-3. Only groups that qualify are opened, and their sets are compared exactly.
+2. A large family is held as a token-group matrix: its sets are split into groups
+   of bounded size, and the union of each group's n-grams is stored once, cut by
+   n-gram over many tasks.  A set can be linked into a group only if enough of its
+   n-grams are in that union.  Sets that qualify for no group, not even their own,
+   leave the family before it is split again.
+3. A set is sent only to groups that it qualifies for, and compared exactly there.
 
 Equal sets are one node throughout, so copies cost nothing.
 """
@@ -32,10 +34,12 @@ from deskpulse.llm.tables import staged, table
 from deskpulse.llm.tokens import text_chunks
 
 GROUP_SETS = 2000   # sets in one group of the token-group matrix
+GROUP_NGRAMS = 4_000_000    # and their n-grams
 CLASS_RATIO = 1.4   # sizes that are searched with the same parts
 PART_NGRAMS = 3     # n-grams that a part should have to bring sets together
 RESPLITS = 1        # times that families are split again under other hashes
 COLUMNS = 8192      # n-grams compared at once
+PART_OF_UNION = 8_000_000   # n-grams of a family's sets, repeats included, that a task holds
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -256,6 +260,81 @@ def linked_sets(members: list[tuple[int, bytes, int]], percent: int) -> list[tup
     return [(int(names[i]), int(names[k])) for i, k in enumerate(label) if i != k]
 
 
+def union_overlaps(members: DataFrame) -> DataFrame:
+    """How many n-grams of each set are in the union of each group of its family.
+
+    ``members`` has ``component``, ``set_id``, ``shingles``, ``own`` (the set's group)
+    and ``ranges``, the number of parts that the family's unions are cut into.  An
+    n-gram counts for the set's own group only if another set there has it too.
+    Columns: ``set_id``, ``own``, ``other`` and ``overlap``, where that is not 0.
+    """
+    def pieces(batches):
+        for batch in batches:
+            rows = batch.to_pylist()
+            for family in {r["component"] for r in rows}:
+                sets = [r for r in rows if r["component"] == family]
+                grams = np.concatenate([np.frombuffer(r["shingles"], np.uint64) for r in sets])
+                owner = np.repeat(np.arange(len(sets)), [len(r["shingles"]) // 8 for r in sets])
+                number = ((grams >> np.uint64(32)) * np.uint64(sets[0]["ranges"])) >> np.uint64(32)
+                order = np.argsort(number, kind="stable")
+                cuts = np.flatnonzero(np.diff(number[order])) + 1
+                for at in np.split(order, cuts):
+                    here, counts = np.unique(owner[at], return_counts=True)
+                    # The lower half of an n-gram's hash is enough here: a rare mix-up only adds to an overlap.
+                    yield pa.RecordBatch.from_pylist([{
+                        "component": family, "range": int(number[at[0]]),
+                        "sets": [sets[i]["set_id"] for i in here], "own": [sets[i]["own"] for i in here],
+                        "counts": counts, "grams": grams[at].astype(np.uint32).tobytes()}], schema=piece)
+
+    def overlaps(part: pa.Table) -> pa.Table:
+        sets, own, counts = (part.column(c).combine_chunks().flatten().to_numpy() for c in ("sets", "own", "counts"))
+        grams = np.concatenate([np.frombuffer(g, np.uint32) for g in part.column("grams").to_pylist()])
+        known, gram = np.unique(grams, return_inverse=True)
+        owner = np.repeat(np.arange(len(sets)), counts)
+        found = []
+        for group in np.unique(own):
+            inside = own[owner] == group
+            times = np.bincount(gram[inside], minlength=len(known))
+            overlap = np.bincount(owner, times[gram] > inside, minlength=len(sets)).astype(np.int64)
+            at = np.flatnonzero(overlap)
+            found.append((sets[at], own[at], np.full(len(at), group), overlap[at]))
+        return pa.table(dict(zip(("set_id", "own", "other", "overlap"), map(np.concatenate, zip(*found)))))
+
+    piece = pa.schema([("component", pa.int64()), ("range", pa.int64()), ("sets", pa.list_(pa.int64())),
+                       ("own", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("grams", pa.binary())])
+    cut = members.select("component", "set_id", "shingles", "own", "ranges").mapInArrow(
+        pieces, "component long, range long, sets array<long>, own array<long>, counts array<int>, grams binary")
+    return (cut.groupBy("component", "range").applyInArrow(overlaps, "set_id long, own long, other long, overlap long")
+            .groupBy("set_id", "own", "other").agg(F.sum("overlap").alias("overlap")))
+
+
+def open_groups(members: DataFrame, percent: int, split: bool = True) -> DataFrame:
+    """Every set (``component``, ``set_id``, ``shingles``) once for each group that may hold a similar one.
+
+    Families of up to ``GROUP_SETS`` sets and ``GROUP_NGRAMS`` n-grams are one group,
+    which all of them are sent to.  The sets of larger ones go where enough of their n-grams are in the
+    group's union.  Adds ``own`` and ``other``, the set's group and the opened one.
+    Without ``split`` every family counts as one group, whatever its size.
+    """
+    grams = F.octet_length("shingles") / 8
+    families = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum(grams) / GROUP_NGRAMS)).alias("groups"),
+        F.ceil(F.sum(grams) / PART_OF_UNION).alias("ranges"))
+    # Small beside the members, of which it holds one row per large family.
+    large = staged(families.where("groups > 1"), "large-families")
+    zero = F.lit(0).cast("long")
+    if large.isEmpty():
+        return members.select("component", "set_id", "shingles", zero.alias("own"), zero.alias("other"))
+    marked = members.join(large, "component", "left")
+    own = F.pmod("set_id", "groups") if split else zero
+    opened = union_overlaps(marked.where("groups is not null").withColumn("own", own))
+    sent = (members.join(staged(opened, "union-overlaps"), "set_id")
+            .where(F.col("overlap") * 100 >= grams * percent)
+            .select("component", "set_id", "shingles", "own", "other"))
+    return sent.union(marked.where("groups is null").select(
+        "component", "set_id", "shingles", zero.alias("own"), zero.alias("other")))
+
+
 def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect all set ids whose similarity is at least ``percent``."""
     edges = staged(family_edges(document_parts(docs, n, percent)), "family-edges")
@@ -275,24 +354,23 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
     # A merge join at every size: the documents to read again grow with the corpus.
     held = staged(keyed(docs).join(staged(chosen, "chosen").hint("merge"), "row").select("text")
                   .mapInArrow(shingles, "node long, shingles binary"), "members")
+    members = held.join(families, "node").withColumnRenamed("node", "set_id")
+    members = staged(open_groups(members, percent, split=False), "linkable")
     for seed in range(1, RESPLITS + 1):
-        members = held.join(families, "node").withColumnRenamed("node", "set_id")
         edges = staged(family_edges(member_parts(members, percent, seed)), "family-edges")
         if edges.isEmpty():
             return edges
-        families = connected_components(edges)
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SETS).alias("groups"))
-    members = (held.join(families.join(sizes, "component"), "node").withColumnRenamed("node", "set_id")
-               .withColumn("own", F.pmod("set_id", "groups"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
-               .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+        families = connected_components(edges).withColumnRenamed("node", "set_id")
+        members = members.select("set_id", "shingles").join(families, "set_id")
+    sent = open_groups(members, percent).withColumns(
+        {"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def compare(part: pa.Table) -> pa.Table:
         found = linked_sets(list(zip(*(part.column(c).to_pylist() for c in ("set_id", "shingles", "own")))), percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                          "b": pa.array([b for _, b in found], pa.int64())})
 
-    return staged(members.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"), "links")
+    return staged(sent.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

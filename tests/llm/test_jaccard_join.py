@@ -2,10 +2,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.jaccard_join import drop_similar_documents, similar_documents
+from deskpulse.llm.jaccard_join import drop_similar_documents, open_groups, similar_documents
 from tests.llm.rows import SCHEMA, corpus
 
 
@@ -66,6 +67,27 @@ def test_large_families_are_compared_group_by_group(spark, monkeypatch):
     assert got == brute(rows, 4, 85)
 
 
+def test_sets_are_sent_only_to_groups_that_may_hold_a_similar_one(spark, monkeypatch):
+    monkeypatch.setattr("deskpulse.llm.jaccard_join.GROUP_SETS", 10)
+    monkeypatch.setattr("deskpulse.llm.jaccard_join.PART_OF_UNION", 1000)
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 2**64, 40, np.uint64)
+    sets = []
+    for i in range(100):   # every fourth set has a near copy, in another group; all quote one passage
+        own = np.concatenate([passage, rng.integers(0, 2**64, 60, np.uint64)])
+        sets.append((i, own))
+        if i % 4 == 0:
+            sets.append((i + 101, np.concatenate([own[:-5], rng.integers(0, 2**64, 5, np.uint64)])))
+    members = spark.createDataFrame([(7, i, bytearray(np.sort(s).tobytes())) for i, s in sets],
+                                    "component long, set_id long, shingles binary")
+    sent = {(r.set_id, r.own, r.other) for r in open_groups(members, 80).collect()}
+    groups = -(-len(sets) // 10)
+    pairs = {(i, i + 101) for i in range(0, 100, 4)}
+    assert sent == {(a, a % groups, b % groups) for pair in pairs for a, b in (pair, pair[::-1])}
+    alone = {r.set_id for r in open_groups(members, 80, split=False).collect()}
+    assert alone == {i for pair in pairs for i in pair}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = corpus(6, 80)
     out = drop_similar_documents(spark.createDataFrame(rows, SCHEMA))
