@@ -187,11 +187,14 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, unchanged."""
-    light = text_counts(docs.select("doc_id", "lang", "text")).drop("text")
-    cutoffs = staged(learn_cutoffs(staged(with_measures(light), "measures"), labels), "cutoffs")
-    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "lang", "text")
-    return apply_cutoffs(with_measures(text_counts(own)), cutoffs).where("kept").select("_row.*")
+    """The rows of ``docs`` that the rules keep, unchanged.
+
+    Counting costs far more than storing, so the rows are written once with their
+    measures, which first give the cutoffs and then the verdicts.
+    """
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "lang", "text")
+    measured = staged(with_measures(text_counts(own)).drop("text"), "measures")
+    return apply_cutoffs(measured, staged(learn_cutoffs(measured, labels), "cutoffs")).where("kept").select("_row.*")
 
 
 def quality_query(spark: SparkSession, folder: str) -> DataFrame:
