@@ -106,13 +106,15 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Rows come in the order of their finish times, which interleaves the sources
     by target.  Takes the options of ``mix_counts``; keeps the columns of ``docs``.
     """
-    counts = mix_counts(docs, **options).where("uses > 0").select(
-        *ROW_KEY, F.col("uses").alias("_uses"), F.col("finish").alias("_finish"),
-        (F.col("source_size") / F.col("target")).alias("_pass"))
-    used = with_row_key(docs).join(counts, ROW_KEY)
-    return (used.withColumn("_use", F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)))
-            .orderBy(F.col("_finish") + F.col("_use") * F.col("_pass"), *ROW_KEY)
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    use = F.struct("_copy", F.col("uses").alias("n"), "finish", (F.col("source_size") / F.col("target")).alias("pass"))
+    # One row for all copies of a row, so that texts are joined where the copies were counted, without moving again.
+    counts = mix_counts(docs, **options).groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(use)).alias("_uses"))
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    used = (with_row_key(rows).join(counts.where(F.exists("_uses", lambda u: u["n"] > 0)), ["_id", "_hash"])
+            .select("_row", *ROW_KEY, F.get("_uses", F.col("_copy") - 1).alias("_use")).where("_use.n > 0"))
+    return (used.withColumn("_again", F.explode(F.sequence(F.lit(0), F.col("_use.n") - 1)))
+            .orderBy(F.col("_use.finish") + F.col("_again") * F.col("_use.pass"), *ROW_KEY)
+            .select("_row.*"))
 
 
 def mix_counts_query(spark: SparkSession, folder: str) -> DataFrame:
