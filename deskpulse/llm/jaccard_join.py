@@ -405,14 +405,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
 def drop_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones; those without words all stay."""
-    drop = similar_documents(docs, n, percent).where("row != keep_row").select(F.col("row").alias("_drop"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    left = rows.join(staged(drop.distinct(), "similar"), F.col("_row") == F.col("_drop"), "left_anti")
-    # Rows repeated as a whole share their hash.
-    copy = F.row_number().over(Window.partitionBy("_row").orderBy(F.lit(0)))
+    drop = similar_documents(docs, n, percent).where("row != keep_row").select("row")
     blank = F.length(F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", "")) == 0
-    return (left.withColumn("_copy", copy).where((F.col("_copy") == 1) | blank)
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), blank.alias("blank"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"))
+    left = rows.join(staged(drop.distinct(), "similar"), "row", "left_anti")
+    # Rows repeated as a whole share their hash.
+    copy = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0)))
+    return left.withColumn("copy", copy).where((F.col("copy") == 1) | F.col("blank")).select("own.*")
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:
