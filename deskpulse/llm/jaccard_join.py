@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import connected_components, smallest_labels
-from deskpulse.llm.tables import staged, table
+from deskpulse.llm.tables import discard, staged, table
 from deskpulse.llm.tokens import text_chunks
 
 GROUP_SETS = 2000   # sets in one group of the token-group matrix
@@ -309,30 +309,31 @@ def union_overlaps(members: DataFrame) -> DataFrame:
 
 
 def open_groups(members: DataFrame, percent: int, split: bool = True) -> DataFrame:
-    """Every set (``component``, ``set_id``, ``shingles``) once for each group that may hold a similar one.
+    """Every set (``component``, ``set_id``, ``shingles``, ``size``) once for each group that may hold a similar one.
 
     Families of up to ``GROUP_SETS`` sets and ``GROUP_NGRAMS`` n-grams are one group,
-    which all of them are sent to.  The sets of larger ones go where enough of their n-grams are in the
-    group's union.  Adds ``own`` and ``other``, the set's group and the opened one.
-    Without ``split`` every family counts as one group, whatever its size.
+    which all of them are sent to.  The sets of larger ones go where enough of
+    their n-grams are in the group's union.  Adds ``own`` and ``other``, the set's
+    group and the opened one.  Without ``split`` every family counts as one group,
+    whatever its size.
     """
-    grams = F.octet_length("shingles") / 8
     families = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum(grams) / GROUP_NGRAMS)).alias("groups"),
-        F.ceil(F.sum(grams) / PART_OF_UNION).alias("ranges"))
+        F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_NGRAMS)).alias("groups"),
+        F.ceil(F.sum("size") / PART_OF_UNION).alias("ranges"))
     # Small beside the members, of which it holds one row per large family.
     large = staged(families.where("groups > 1"), "large-families")
     zero = F.lit(0).cast("long")
+    columns = ["component", "set_id", "shingles", "size"]
     if large.isEmpty():
-        return members.select("component", "set_id", "shingles", zero.alias("own"), zero.alias("other"))
+        return members.select(*columns, zero.alias("own"), zero.alias("other"))
     marked = members.join(large, "component", "left")
     own = F.pmod("set_id", "groups") if split else zero
-    opened = union_overlaps(marked.where("groups is not null").withColumn("own", own))
-    sent = (members.join(staged(opened, "union-overlaps"), "set_id")
-            .where(F.col("overlap") * 100 >= grams * percent)
-            .select("component", "set_id", "shingles", "own", "other"))
-    return sent.union(marked.where("groups is null").select(
-        "component", "set_id", "shingles", zero.alias("own"), zero.alias("other")))
+    overlaps = union_overlaps(marked.where("groups is not null").withColumn("own", own))
+    # Decided without the sets themselves, which then move only to the groups that they are sent to.
+    opened = (overlaps.join(members.select("set_id", "size"), "set_id")
+              .where(F.col("overlap") * 100 >= F.col("size") * percent).select("set_id", "own", "other"))
+    sent = members.join(staged(opened, "open-groups"), "set_id").select(*columns, "own", "other")
+    return sent.union(marked.where("groups is null").select(*columns, zero.alias("own"), zero.alias("other")))
 
 
 def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
@@ -341,28 +342,31 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
     if edges.isEmpty():
         return edges
     families = connected_components(edges)
-    # One document stands for each set; only its text is read again.
+    # One document stands for each set; only its text is read again.  Rows repeated as a whole
+    # come along, which can only add to the bounds below.
     chosen = (sets.groupBy("set_id").agg(F.min("row").alias("row"))
-              .join(families, F.col("set_id") == F.col("node")).select("row"))
+              .join(families, F.col("set_id") == F.col("node")).select("row", "component"))
 
     def shingles(batches):
-        for _, texts in text_chunks(batches):
-            for_set = {set_id(s): s.tobytes() for s in shingle_sets(texts, n)}
-            yield pa.RecordBatch.from_pydict({"node": pa.array(list(for_set), pa.int64()),
-                                              "shingles": pa.array(list(for_set.values()), pa.binary())})
+        for rows, texts in text_chunks(batches):
+            found = shingle_sets(texts, n)
+            yield pa.RecordBatch.from_pydict({
+                "component": rows.column("component"), "set_id": pa.array([set_id(s) for s in found], pa.int64()),
+                "shingles": pa.array([s.tobytes() for s in found], pa.binary()),
+                "size": pa.array([len(s) for s in found], pa.int64())})
 
     # A merge join at every size: the documents to read again grow with the corpus.
-    held = staged(keyed(docs).join(staged(chosen, "chosen").hint("merge"), "row").select("text")
-                  .mapInArrow(shingles, "node long, shingles binary"), "members")
-    members = held.join(families, "node").withColumnRenamed("node", "set_id")
-    members = staged(open_groups(members, percent, split=False), "linkable")
+    held = staged(keyed(docs).join(staged(chosen, "chosen").hint("merge"), "row").select("text", "component")
+                  .mapInArrow(shingles, "component long, set_id long, shingles binary, size long"), "members")
+    members = staged(open_groups(held, percent, split=False), "linkable")
+    discard(held)
     for seed in range(1, RESPLITS + 1):
         edges = staged(family_edges(member_parts(members, percent, seed)), "family-edges")
         if edges.isEmpty():
             return edges
         families = connected_components(edges).withColumnRenamed("node", "set_id")
-        members = members.select("set_id", "shingles").join(families, "set_id")
-    sent = open_groups(members, percent).withColumns(
+        members = members.select("set_id", "shingles", "size").join(families, "set_id")
+    sent = open_groups(staged(members, "members"), percent).withColumns(
         {"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def compare(part: pa.Table) -> pa.Table:

@@ -44,8 +44,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     in the shared folder, under that folder's own retention rule.
     """
     path = os.path.join(shared_folder(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.staged_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``staged`` returned, once nothing will read it again."""
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.staged_path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def square_buckets(rows: int) -> int:

@@ -78,8 +78,8 @@ def test_sets_are_sent_only_to_groups_that_may_hold_a_similar_one(spark, monkeyp
         sets.append((i, own))
         if i % 4 == 0:
             sets.append((i + 101, np.concatenate([own[:-5], rng.integers(0, 2**64, 5, np.uint64)])))
-    members = spark.createDataFrame([(7, i, bytearray(np.sort(s).tobytes())) for i, s in sets],
-                                    "component long, set_id long, shingles binary")
+    members = spark.createDataFrame([(7, i, bytearray(np.sort(s).tobytes()), len(s)) for i, s in sets],
+                                    "component long, set_id long, shingles binary, size long")
     sent = {(r.set_id, r.own, r.other) for r in open_groups(members, 80).collect()}
     groups = -(-len(sets) // 10)
     pairs = {(i, i + 101) for i in range(0, 100, 4)}
