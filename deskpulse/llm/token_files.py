@@ -20,10 +20,10 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.tables import running_total, shared_folder, table
+from deskpulse.llm.tables import shared_folder, table
 from deskpulse.llm.tokens import WordEncoder, text_chunks, tokenizer_path
 
 #: (ids per word, bits per id) by selector; the widths fit ids of up to 30 bits.
@@ -41,48 +41,35 @@ PAGE_SCHEMA = ("shard int, first_id long, n_ids long, doc_ids array<long>, lengt
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack ids into 64-bit words; returns the words and the first word of each block.
 
-    All blocks advance together: each step packs, for every block, as many of
-    its next ids as the densest fitting layout takes.
+    The densest layout that fits is found for a word starting at any id.  All
+    blocks then advance together, from the start of one word to the next.
     """
     ids = ids.astype(np.uint64)
     n, blocks = len(ids), -(-len(ids) // BLOCK)
-    place = np.arange(n)
-    # For each layout, where the next id stands that is too large for it.
-    too_large = []
-    for _, bits in LAYOUTS:
-        wide = np.where(ids >> np.uint64(bits), place, n)
-        too_large.append(np.minimum.accumulate(wide[::-1])[::-1])
-    at = np.arange(blocks) * BLOCK
-    end = np.minimum(at + BLOCK, n)
-    padded = np.concatenate([ids, np.zeros(64, np.uint64)])
-    steps, owners = [], []
-    alive = np.arange(blocks)
-    while len(alive):
-        here, stop = at[alive], end[alive]
-        selector = np.full(len(alive), ESCAPE, np.uint64)
-        taken = np.ones(len(alive), np.int64)
-        word = padded[here].copy()
-        todo = np.ones(len(alive), bool)
-        for s, (count, bits) in enumerate(LAYOUTS):
-            # A short last word of a block is filled up with zeros.
-            fits = todo & (np.minimum(here + count, stop) <= too_large[s][here])
-            if fits.any():
-                rows = here[fits]
-                packed = np.zeros(len(rows), np.uint64)
-                for k in range(count):
-                    value = np.where(rows + k < stop[fits], padded[rows + k], 0).astype(np.uint64)
-                    packed |= value << np.uint64(k * bits)
-                word[fits], selector[fits], taken[fits] = packed, s, np.minimum(count, stop[fits] - rows)
-                todo &= ~fits
-        steps.append(word | (selector << np.uint64(60)))
-        owners.append(alive)
-        at[alive] += taken
-        alive = alive[at[alive] < stop]
-    if not steps:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(steps)[order], np.searchsorted(owner[order], np.arange(blocks))
+    place = np.arange(n, dtype=np.int32)
+    stop = np.minimum((place // BLOCK + 1) * BLOCK, n)
+    selector, taken = np.full(n, ESCAPE, np.uint8), np.ones(n, np.int32)
+    for s in reversed(range(len(LAYOUTS))):
+        count, bits = LAYOUTS[s]
+        wide = np.append(0, np.cumsum(ids >= 1 << bits, dtype=np.int32))
+        end = np.minimum(place + count, stop)   # a short last word of a block is filled up with zeros
+        fits = wide[end] == wide[:-1]
+        selector[fits], taken[fits] = s, (end - place)[fits]
+    first, steps = np.arange(blocks) * BLOCK, []
+    at = first
+    while len(at):
+        steps.append(at)
+        following = at + taken[at]
+        at = following[following < stop[at]]
+    starts = np.sort(np.concatenate([first[:0], *steps]))
+    words, chosen = ids[starts], selector[starts]
+    padded = np.concatenate([ids, np.zeros(LAYOUTS[0][0], np.uint64)])
+    for s in np.unique(chosen[chosen != ESCAPE]):
+        count, bits = LAYOUTS[s]
+        rows = starts[chosen == s, None]
+        held = np.where(rows + np.arange(count) < stop[rows], padded[rows + np.arange(count)], 0)
+        words[chosen == s] = np.bitwise_or.reduce(held << (np.arange(count) * bits).astype(np.uint64), axis=1)
+    return words | (chosen.astype(np.uint64) << np.uint64(60)), np.searchsorted(starts, first)
 
 
 def unpack_ids(words: np.ndarray, offsets: np.ndarray, n_ids: int) -> np.ndarray:
@@ -163,10 +150,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "ids_crc32": pa.array([zlib.crc32(data[a:b]) for a, b in zip(starts, ends)], pa.int64())})
 
     pages = spark.read.parquet(path)
-    starts = running_total(pages.select("shard", "first_id", "n_ids"), [], "shard", ["first_id"],
-                           F.col("n_ids"), "page_end")
-    placed = pages.join(starts.select("shard", "first_id", (F.col("page_end") - F.col("n_ids"))
-                                      .alias("page_start")), ["shard", "first_id"])
+    # Pages count the ids before them in their shard, so one number per shard, that is per task that
+    # wrote the files, places them all; it is small enough to be sent to every task.
+    before = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
+    shards = pages.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", before.alias("before"))
+    placed = pages.join(F.broadcast(shards), "shard").withColumn("page_start", F.col("before") + F.col("first_id"))
     return placed.select("doc_ids", "lengths", "words", "offsets", "n_ids", "page_start").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
