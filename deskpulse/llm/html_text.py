@@ -42,6 +42,8 @@ NOISE = re.compile(
 #: Class words of parts that are no main text even where they outweigh it, such as long comments.
 APART = re.compile(r"(?:^|[\s_-])(?:ads?|advert|sponsor|promo|comment|replies|disqus|cookie|consent|notice|alert|popup|modal|"
                    r"newsletter|subscribe|signup|login|related|recommended)", re.I)
+#: Elements without content.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FAVOURED = {"article": 3.0, "main": 2.0}
 
 
@@ -50,7 +52,8 @@ def page_blocks(page: str):
 
     Open containers are ``(number, path)`` pairs, outermost first; text in parts
     that never belong to the main text is left out.  Such parts are told by tag
-    or class, but layout wrappers carry the same class words (``has-sidebar``):
+    or by the class of any element; a ``header`` is one unless it stands in the
+    article.  But layout wrappers carry the same class words (``has-sidebar``):
     a container with most of the page's unlinked text is not left out by class,
     unless the class names a part like comments and no page heading is inside.
     Unclosed and stray tags are tolerated: a closing tag ends the innermost open
@@ -75,22 +78,29 @@ def page_blocks(page: str):
         tag = (found[3] or "").lower()
         if tag == "a":
             linked = not found[2]
-        if tag not in BLOCKS:
-            continue
-        fresh = True
-        if tag in ("h1", "main"):
-            titled.update(stack[-1][3])
+        block = tag in BLOCKS
+        if block:
+            fresh = True
+            if tag in ("h1", "main"):
+                titled.update(stack[-1][3])
         if found[2]:
-            linked = False
+            linked = linked and not block
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
                     break
-        elif tag in CONTAINERS or tag in ASIDE or tag == "header":
-            names = " ".join(a or b or c for a, b, c in CLASS.findall(found[4]))
+            continue
+        if not tag or tag in VOID:
+            continue
+        if block and stack[-1][0] == "p" or tag == "li" == stack[-1][0]:
+            stack.pop()   # these end where the next one starts
+        names = " ".join(a or b or c for a, b, c in CLASS.findall(found[4]))
+        noise = tag not in ("body", "main", "article") and NOISE.search(names)
+        # Of other elements only those with noise words are followed, and those that could be taken for their end.
+        if noise or tag in CONTAINERS or tag in ASIDE or tag == "header" or any(t == tag for t, *_ in stack):
             number += 1
             noisy = stack[-1][3]
-            if tag not in ("body", "main", "article") and NOISE.search(names):
+            if noise:
                 noisy += (number,)
                 if APART.search(names):
                     apart.add(number)
@@ -99,7 +109,8 @@ def page_blocks(page: str):
                 outer = next(c for _, c, _, _ in reversed(stack) if c)
                 classes = ".".join(sorted(re.sub(r"\d+|/", "#", names.lower()).split()))
                 container = (number, f"{outer[1]}/{tag}.{classes}" if classes else f"{outer[1]}/{tag}")
-            stack.append((tag, container, stack[-1][2] or tag in ASIDE, noisy))
+            site = tag == "header" and not any(t in ("article", "main") for t, *_ in stack)
+            stack.append((tag, container, stack[-1][2] or tag in ASIDE or site, noisy))
     if at < len(page) and not stack[-1][2]:
         add(page[at:])
     wrappers = {n for n, size in held.items() if 2 * size > held[0] and (n not in apart or n in titled)}

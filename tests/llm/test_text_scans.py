@@ -126,6 +126,26 @@ def test_layout_wrappers_with_noise_words_keep_their_text(page):
     assert main_text(page.format("<p>The text of the page.</p>"), None) == "The text of the page."
 
 
+@pytest.mark.parametrize("page", [
+    "<body><header>Site name</header><div class=post>{}</div></body>",
+    "<body><header>Site name</header>{}</body>",
+    "<body><article>{}<ul class=comments><li>No!<ul><li>Yes!</ul><li>Why?</ul></article></body>",
+    "<body><article>{}<ol class=commentlist><li><p>No!</p></li></ol></article></body>",
+    "<body><article><p class=cookie-notice>We use <b>cookies</b>.{}</article></body>",
+    "<body><article><p class=ad>Buy this!</p>{}</article></body>",
+    "<body><article><span class=advert>Buy <span>this</span>!</span>{}</article></body>"])
+def test_small_parts_with_noise_words_are_left_out(page):
+    text = "The text of the page, with an <i class=x>ordinary</i> element."
+    want = "The text of the page, with an ordinary element."
+    assert main_text(page.format(f"<p>{text}</p>"), None) == want
+    assert main_text(page.format(f"<p>{text}</p>"), "/body/article") == want
+
+
+def test_header_of_the_article_stays():
+    page = "<body><header>Site</header><article><header><h1>Title</h1></header><p>Text.</article></body>"
+    assert main_text(page, None) == "Title Text."
+
+
 def test_articles_split_over_containers_stay_whole():
     text = "<p>" + "The text goes on. " * 9
     page = (f"<body><div class=box>{text}</div><article><div class=content><div class=intro><p>An intro of some length.</div>"
