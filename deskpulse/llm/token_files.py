@@ -48,13 +48,20 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n, blocks = len(ids), -(-len(ids) // BLOCK)
     place = np.arange(n, dtype=np.int32)
     stop = np.minimum((place // BLOCK + 1) * BLOCK, n)
-    selector, taken = np.full(n, ESCAPE, np.uint8), np.ones(n, np.int32)
+    # Bits of the widest id in the next 2, 3, 4 ... ids; zeros follow each block and fill up its last word.
+    widest = np.zeros((blocks, BLOCK + LAYOUTS[0][0]), np.uint8)
+    bits_of = np.zeros(blocks * BLOCK, np.uint8)
+    bits_of[:n] = np.frexp(ids.astype(np.float64))[1]
+    widest[:, :BLOCK] = bits_of.reshape(blocks, BLOCK)
+    selector, reach = np.full((blocks, BLOCK), ESCAPE, np.uint8), 1
     for s in reversed(range(len(LAYOUTS))):
         count, bits = LAYOUTS[s]
-        wide = np.append(0, np.cumsum(ids >= 1 << bits, dtype=np.int32))
-        end = np.minimum(place + count, stop)   # a short last word of a block is filled up with zeros
-        fits = wide[end] == wide[:-1]
-        selector[fits], taken[fits] = s, (end - place)[fits]
+        step = count - reach   # at most ``reach``, so the two windows leave no gap
+        widest, reach = np.maximum(widest[:, :-step], widest[:, step:]), count
+        selector[widest[:, :BLOCK] <= bits] = s
+    selector = selector.reshape(-1)[:n]
+    counts = np.array([c for c, _ in LAYOUTS] + [1] * (ESCAPE + 1 - len(LAYOUTS)), np.int32)
+    taken = np.minimum(counts[selector], stop - place)
     first, steps = np.arange(blocks) * BLOCK, []
     at = first
     while len(at):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
 
 import numpy as np
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ſ"
 ENDS = r"(?=[\t-\r !-&(-/:-@\[-`{-~]|$)"
 
 KNOWN_WORDS = 400_000   # words whose ids a process remembers: about 150 MB
+BATCH_WORDS = 20_000    # words that the library encodes in one call
 
 
 def tokenizer_path(name: str) -> str:
@@ -47,7 +49,6 @@ class WordEncoder:
         spaced = self._ids(" a") != self._ids("a")
         rest = (f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+" if spaced else r"[^\t-\r ]+")
         self.split = re.compile(f"{' ?' if spaced else ''}[{LETTERS}]+{ENDS}|{rest}").findall
-        self.plain = re.compile(f" ?[{LETTERS}]+").fullmatch
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -60,19 +61,12 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words; runs of letters go through the library as one text."""
-        letters = [w for w in words if self.plain(w)]
-        found = {w: np.array(self._ids(w), "<u4").tobytes() for w in words if not self.plain(w)}
-        if letters:
-            coded = self.tokenizer.encode("\n".join(letters), add_special_tokens=False)
-            ids, of_word = np.array(coded.ids, "<u4"), np.array(coded.word_ids)
-            starts = np.flatnonzero(np.diff(of_word, prepend=-1))
-            step = 1 if len(starts) == len(letters) else 2   # line feeds may be words too
-            data, bounds = ids.tobytes(), (np.append(starts, len(ids)) * 4).tolist()
-            if len(starts) != (len(letters) - 1) * step + 1:
-                return found | {w: np.array(self._ids(w), "<u4").tobytes() for w in letters}
-            for i, word in enumerate(letters):
-                found[word] = data[bounds[i * step]:bounds[i * step + 1]]
+        """Ids of distinct words, a bounded number at a time."""
+        found = {}
+        for i in range(0, len(words), BATCH_WORDS):
+            batch = words[i:i + BATCH_WORDS]
+            coded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            found.update(zip(batch, [pack(f"<{len(c)}I", *c.ids) for c in coded]))
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -87,7 +81,7 @@ class WordEncoder:
             new = known
         else:
             new = {w: known[w] if w in known else new[w] for words in split for w in words}
-        return [whole[i] if i in whole else b"".join(map(new.__getitem__, words)) for i, words in enumerate(split)]
+        return [whole[i] if i in whole else b"".join([new[w] for w in words]) for i, words in enumerate(split)]
 
 
 def text_chunks(batches, column: str = "text", most: int = 1_000_000):
