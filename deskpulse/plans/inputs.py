@@ -23,7 +23,7 @@ from deskpulse.plans.load import has_load, read_load
 from deskpulse.sources.tables import read_buildings, read_located, read_tickets, table_path
 
 
-def _loaded(spark: SparkSession, folder: str, name: str, extract: str | None = None):
+def loaded_table(spark: SparkSession, folder: str, name: str, extract: str | None = None):
     """The loaded table ``name``, or None where ``folder`` has the raw ``extract`` or no load."""
     path = os.path.join(folder, name)
     raw = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, extract or name))
@@ -40,7 +40,7 @@ def tickets(spark: SparkSession, folder: str, *priorities: str, **tags: Column)
     reaches the scan, and other tickets are neither read in full nor shuffled.
     For the same reason texts are turned into ``tags`` (further columns) there.
     """
-    loaded = _loaded(spark, folder, "tickets")
+    loaded = loaded_table(spark, folder, "tickets")
     source = loaded if loaded is not None else read_tickets(spark, folder)
     if priorities:
         source = source.where(F.col("priority").isin(*priorities))
@@ -53,7 +53,7 @@ def located(spark: SparkSession, folder: str, where: Column | None = None) -> Da
     ``where`` picks records before copies are removed.  It must hold for the raw
     extract and for loaded records alike, whose texts are normalised already.
     """
-    loaded = _loaded(spark, folder, "located_tickets")
+    loaded = loaded_table(spark, folder, "located_tickets")
     source = loaded if loaded is not None else read_located(spark, folder)
     if where is not None:
         source = source.where(where)
@@ -73,19 +73,19 @@ def ticket_states(spark: SparkSession, folder: str, **tags: Column) -> DataFrame
 
 def regions(spark: SparkSession, folder: str) -> DataFrame:
     """The region dimension from the building list."""
-    loaded = _loaded(spark, folder, "building_regions", "buildings")
+    loaded = loaded_table(spark, folder, "building_regions", "buildings")
     return loaded if loaded is not None else building_regions(read_buildings(spark, folder))
 
 
 def ticket_records(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket records as they come: the raw extract, or the loaded table."""
-    loaded = _loaded(spark, folder, "tickets")
+    loaded = loaded_table(spark, folder, "tickets")
     return loaded if loaded is not None else read_tickets(spark, folder)
 
 
 def rejected_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of the ticket extract, or of its load."""
-    loaded = _loaded(spark, folder, "rejected_ticket_rows", "tickets")
+    loaded = loaded_table(spark, folder, "rejected_ticket_rows", "tickets")
     return loaded if loaded is not None else rejected_ticket_rows(read_tickets(spark, folder))
 
 

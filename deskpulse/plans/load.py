@@ -72,6 +72,21 @@ def _record_checks(spark: SparkSession, checks, path: str, load_id: str) -> None
     stamped.write.mode("append").parquet(path)
 
 
+def check_ticket_extract(spark: SparkSession, source: str, target: str, load_id: str) -> str:
+    """Count what is wrong with ``source``'s ticket extract and record it for a load; returns the table's path."""
+    path = os.path.join(target, "ticket_extract_checks")
+    _record_checks(spark, ingest.ticket_extract_checks(read_tickets(spark, source)), path, load_id)
+    return path
+
+
+def check_located_extract(spark: SparkSession, source: str, target: str, load_id: str) -> str:
+    """The same for ``source``'s located extract."""
+    path = os.path.join(target, "located_extract_checks")
+    regions = building_regions(read_buildings(spark, source))
+    _record_checks(spark, ingest.located_extract_checks(read_located(spark, source), regions), path, load_id)
+    return path
+
+
 def load_ticket_extract(spark: SparkSession, source: str, target: str, load_id: str) -> dict:
     """Check and load ``source``'s ticket extract into ``target``.
 
@@ -80,9 +95,8 @@ def load_ticket_extract(spark: SparkSession, source: str, target: str, load_id:
     ``ticket_extract_checks``.  Returns the folders written.
     """
     raw = read_tickets(spark, source)
-    paths = {name: os.path.join(target, name)
-             for name in ("ticket_extract_checks", "tickets", "rejected_ticket_rows")}
-    _record_checks(spark, ingest.ticket_extract_checks(raw), paths["ticket_extract_checks"], load_id)
+    paths = {name: os.path.join(target, name) for name in ("tickets", "rejected_ticket_rows")}
+    paths["ticket_extract_checks"] = check_ticket_extract(spark, source, target, load_id)
     _write_versions(spark, {paths["tickets"]: ingest.ingest_tickets(raw),
                             paths["rejected_ticket_rows"]: ingest.rejected_ticket_rows(raw)}, load_id)
     return paths
@@ -92,10 +106,8 @@ def load_located_extract(spark: SparkSession, source: str, target: str, load_id:
     """Check and load ``source``'s located extract into ``target`` (no record dropped)."""
     raw = read_located(spark, source)
     regions = building_regions(read_buildings(spark, source))
-    paths = {name: os.path.join(target, name)
-             for name in ("located_extract_checks", "located_tickets", "building_regions")}
-    _record_checks(spark, ingest.located_extract_checks(raw, regions), paths["located_extract_checks"],
-                   load_id)
+    paths = {name: os.path.join(target, name) for name in ("located_tickets", "building_regions")}
+    paths["located_extract_checks"] = check_located_extract(spark, source, target, load_id)
     _write_versions(spark, {paths["located_tickets"]: ingest.ingest_located(raw),
                             paths["building_regions"]: regions}, load_id)
     return paths

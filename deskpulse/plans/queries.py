@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, folder)``, where ``folder`` holds
 ``tickets.parquet``, ``located_tickets.parquet`` and ``buildings.parquet``, and
-returns a lazy DataFrame.  They are thin compositions of the operators in
-:mod:`deskpulse.operators`.
+returns a DataFrame.  They are thin compositions of the operators in
+:mod:`deskpulse.operators`.  Load jobs write their tables below the shared
+``spark.checkpoint.dir`` first and return what they wrote.
 """
 
 from __future__ import annotations
@@ -11,51 +12,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse import session
 from deskpulse.functions.classify import is_automated as _is_automated
 from deskpulse.functions.classify import tag_issue_group as _tag_issue_group
 from deskpulse.functions.classify import tag_source as _tag_source
 from deskpulse.functions.durations import business_duration_hours as _bd_hours
-from deskpulse.operators import backlog, bursts, surges
+from deskpulse.operators import backlog, bursts, confirmations, period_quantiles, surges
 from deskpulse.operators import decompose as dec
-from deskpulse.operators import enrich, filters, ingest, location, quantiles, series, summary
+from deskpulse.operators import enrich, filters, location, quantiles, series, summary
 from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
 from deskpulse.operators.holt_winters import HW_FIXED_PARAMS, holt_winters
-from deskpulse.plans import inputs
+from deskpulse.plans import inputs, load, ticket_store
 from deskpulse.plans.inputs import human_p1_flag, located, priority_series_input, regions, tickets
-from deskpulse.sources.tables import read_located, read_tickets
+from deskpulse.sources import sinks
+from deskpulse.sources.tables import read_tickets
 
 
 # ---------------------------------------------------------------- ingestion
 
+def _loaded(spark: SparkSession, folder: str, table: str, extract: str, job) -> DataFrame:
+    """A table as its load job writes it: the folder's own load, or a new one of the raw extract."""
+    found = inputs.loaded_table(spark, folder, table, extract)
+    if found is None:
+        found = load.read_load(spark, job(spark, folder, session.new_folder(spark, "load"), "extract")[table])
+    return found
+
+
 def ingest_ticket_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ticket table: one row per record with a valid open time."""
-    return tickets(spark, folder)
+    """Load the ticket extract; the typed table, one row per record with a valid open time."""
+    return _loaded(spark, folder, "tickets", "tickets", load.load_ticket_extract)
 
 
 def rejected_ticket_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined ticket records (no valid open time) with the reason."""
-    return inputs.rejected_tickets(spark, folder)
+    """Load the ticket extract; the quarantined records (no valid open time) with the reason."""
+    return _loaded(spark, folder, "rejected_ticket_rows", "tickets", load.load_ticket_extract)
 
 
 def merge_ticket_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticket number's latest exported state with its version count."""
-    return ingest.merge_ticket_extracts(read_tickets(spark, folder))
+    """Upsert the ticket extract into a new store; each number's latest exported state and version count."""
+    return _stored(spark, folder, "tickets")
+
+
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the ticket extract into a new store; each ticket's states with the times when they held."""
+    return _stored(spark, folder, "ticket_history")
+
+
+def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    store = session.new_folder(spark, "ticket-store")
+    ticket_store.apply_delivery(spark, read_tickets(spark, folder), store, "extract")
+    return ticket_store.read_store(spark, store, table)
 
 
 def ticket_extract_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation counts of the raw ticket extract."""
-    return ingest.ticket_extract_checks(read_tickets(spark, folder))
+    """Validation counts of the raw ticket extract, as recorded before a load."""
+    path = load.check_ticket_extract(spark, folder, session.new_folder(spark, "load"), "extract")
+    return spark.read.parquet(path).drop("load_id", "checked_at")
 
 
 def ingest_located_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Located records, every record kept."""
-    return located(spark, folder)
+    """Load the located extract; the typed table, every record kept."""
+    return _loaded(spark, folder, "located_tickets", "located_tickets", load.load_located_extract)
 
 
 def located_extract_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation counts of the raw located extract."""
-    return ingest.located_extract_checks(read_located(spark, folder), regions(spark, folder))
+    """Validation counts of the raw located extract, as recorded before a load."""
+    path = load.check_located_extract(spark, folder, session.new_folder(spark, "load"), "extract")
+    return spark.read.parquet(path).drop("load_id", "checked_at")
 
 
 def building_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +153,13 @@ def approx_duration_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return quantiles.approx_box_stats(inputs.flagged_hours(located(spark, folder)), ["is_outlier"], "hours")
 
 
+def resolution_times_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of hours per group and month, quarter and year, from monthly summaries that it stores first."""
+    summaries = period_quantiles.monthly_summaries(located(spark, folder))
+    path = sinks.write_report({"monthly_resolution_times": summaries}, session.new_folder(spark, "resolution-times"))
+    return period_quantiles.quartiles_by_period(spark.read.parquet(path["monthly_resolution_times"]))
+
+
 def duration_fences_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Resolution-time quartiles and long-running counts per assignment group."""
     recs = located(spark, folder).select("assignment_group", "hours").where(
@@ -263,6 +294,12 @@ def alert_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.alert_bursts(inputs.ticket_states(spark, folder, tool=bursts.alert_tool("description_clean")))
 
 
+def confirmed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service, the machine alerts that a person's report followed within an hour, and how early they warned."""
+    return confirmations.confirmed_alerts(
+        inputs.ticket_states(spark, folder, automated=_is_automated("description_clean")))
+
+
 def surge_causes(spark: SparkSession, folder: str) -> DataFrame:
     """What the extra tickets of unusually busy months were about."""
     return surges.surge_causes(tickets(spark, folder, cause=surges.leading_words("description_clean")))

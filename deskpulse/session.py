@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that no other run uses, below the shared checkpoint folder."""
+    return checkpoint_path(spark, purpose, uuid.uuid4().hex)

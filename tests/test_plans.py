@@ -2,7 +2,9 @@
 
 import pytest
 
+from deskpulse.operators import ingest
 from deskpulse.plans import queries
+from deskpulse.sources.tables import read_tickets
 from tests.conftest import data_folder
 
 FOLDER = data_folder("sf0.01")
@@ -52,10 +54,14 @@ def test_region_dimension_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["ticket_extract_checks", "dashboard_kpis", "top_resolvers",
+@pytest.mark.parametrize("name", ["dashboard_kpis", "top_resolvers",
                                   "resolver_before_after", "adaptive_series",
                                   "seasonal_decomposition", "priority_decomposition",
                                   "yoy_forecast", "surge_sample"])
 def test_jobs_read_the_ticket_extract_once(spark, name):
     plan = _executed(getattr(queries, name)(spark, FOLDER))
     assert plan.count("/tickets.parquet]") == 1
+
+
+def test_checks_before_a_load_read_the_ticket_extract_once(spark):
+    assert _executed(ingest.ticket_extract_checks(read_tickets(spark, FOLDER))).count("/tickets.parquet]") == 1
