@@ -41,6 +41,11 @@ def mentions_logic_app(c, pattern: str = rules.LOGIC_APP_PATTERN) -> Column:
     return matches(c, pattern)
 
 
+def workflow_flag(tickets: DataFrame) -> Column:
+    """The tickets' own ``workflow_noise`` column where they have one, else :func:`mentions_logic_app` of their text."""
+    return F.col("workflow_noise") if "workflow_noise" in tickets.columns else mentions_logic_app("description_clean")
+
+
 def tag_source(c, pattern: str = rules.AUTOMATED_PATTERN,
                automated: str = rules.AUTOMATED_LABEL,
                human: str = rules.HUMAN_LABEL) -> Column:

@@ -88,15 +88,23 @@ def location_priority_matrix(records: DataFrame, regions: DataFrame, k: int = 10
     return top.select("region", "p1", "p2", (F.col("p1") + F.col("p2")).alias("total"))
 
 
+def with_issue_group(records: DataFrame) -> DataFrame:
+    """Located records with the fine issue group of their text; null for alert noise."""
+    return records.withColumn("issue_group", F.when(
+        ~has_noise_phrase("description_clean", normalized=True),
+        tag_issue_group("description_clean", normalized=True)))
+
+
 def issue_priority_matrix(records: DataFrame, regions: DataFrame,
                           priorities=MATRIX_PRIORITIES) -> DataFrame:
-    """P1/P2 counts per fine issue group of unlocated records, alert noise removed."""
-    base = records.select("region", "priority", "description_clean").where(
-        F.col("priority").isin(*priorities)
-        & ~has_noise_phrase("description_clean", normalized=True))
-    unloc = unlocated_incidents(base, regions)
-    grouped = unloc.groupBy(
-        tag_issue_group("description_clean", normalized=True).alias("issue_group")).agg(
+    """P1/P2 counts per fine issue group of unlocated records, alert noise removed.
+
+    Records may come with their ``issue_group`` (:func:`with_issue_group`) instead of their text.
+    """
+    tagged = records if "issue_group" in records.columns else with_issue_group(records)
+    base = tagged.select("region", "priority", "issue_group").where(
+        F.col("priority").isin(*priorities) & F.col("issue_group").isNotNull())
+    grouped = unlocated_incidents(base, regions).groupBy("issue_group").agg(
         F.count_if(F.col("priority") == "P1").alias("p1"),
         F.count_if(F.col("priority") == "P2").alias("p2"))
     return grouped.select("issue_group", "p1", "p2", (F.col("p1") + F.col("p2")).alias("total"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.classify import automated_flag, mentions_logic_app
+from deskpulse.functions.classify import automated_flag, workflow_flag
 from deskpulse.functions.times import calendar_keys
 
 
@@ -76,7 +76,7 @@ def _resolver_counts(tickets: DataFrame, priority: str) -> DataFrame:
     p = tickets.where((F.col("priority") == priority) & F.col("assigned_to").isNotNull())
     return p.groupBy("assigned_to").agg(
         F.count(F.lit(1)).alias("before"),
-        F.count_if(~mentions_logic_app("description_clean")).alias("after"))
+        F.count_if(~workflow_flag(tickets)).alias("after"))
 
 
 def _ranked_resolvers(tickets: DataFrame, priority: str) -> DataFrame:
@@ -124,7 +124,7 @@ def noise_removal_totals(tickets: DataFrame, priority: str = "P1") -> DataFrame:
     """Records of one priority before and after workflow-noise removal."""
     out = tickets.where(F.col("priority") == priority).agg(
         F.count(F.lit(1)).alias("total_before"),
-        F.count_if(~mentions_logic_app("description_clean")).alias("total_after"))
+        F.count_if(~workflow_flag(tickets)).alias("total_after"))
     return out.withColumn("removed", F.col("total_before") - F.col("total_after"))
 
 

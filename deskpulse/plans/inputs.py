@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.classify import is_automated
+from deskpulse.functions.classify import automated_flag, is_automated
 from deskpulse.functions.text import normalize_text
 from deskpulse.operators.ingest import (ingest_located, ingest_tickets, latest_ticket_state, rejected_ticket_rows,
                                         typed_tickets)
@@ -95,12 +95,13 @@ def flagged_hours(records: DataFrame) -> DataFrame:
         F.col("is_outlier").isNotNull() & F.col("hours").isNotNull())
 
 
-def human_p1_flag():
-    """P1 (exact text) and not written by a tool."""
-    return (F.col("priority") == "P1") & ~is_automated("description_clean")
+def human_p1_flag(t: DataFrame | None = None) -> Column:
+    """P1 (exact text) and not written by a tool, by the text or by the ``automated`` column of ``t``."""
+    automated = is_automated("description_clean") if t is None else automated_flag(t)
+    return (F.col("priority") == "P1") & ~automated
 
 
 def priority_series_input(t: DataFrame) -> DataFrame:
     """Tickets tagged with the modelled series: 'P1' human-reported P1, 'P2' all P2."""
-    label = F.when(human_p1_flag(), F.lit("P1")).when(F.col("priority") == "P2", F.lit("P2"))
+    label = F.when(human_p1_flag(t), F.lit("P1")).when(F.col("priority") == "P2", F.lit("P2"))
     return t.select(label.alias("priority"), "opened_at").where(F.col("priority").isNotNull())

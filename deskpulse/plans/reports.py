@@ -1,8 +1,9 @@
 """End-to-end dashboards as bundles of tables, and their export.
 
-Each report builds several tables from one ingested input, which is persisted
-(memory and disk) so the sections share one scan and one de-duplication; a
-lost executor only recomputes its own blocks from the lineage.  A bundle can
+Each report builds several tables from one ingested input.  What the sections need
+to know of a ticket's text is tagged first; the records are then persisted without
+any text (memory and disk), so the sections share one scan and one de-duplication.
+A lost executor only recomputes its own blocks from the lineage.  A bundle can
 be written out table by table (:func:`export_report_tables`) or stacked into
 one long table of numbers (:func:`stack_tables`).
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.functions.classify import is_automated
+from deskpulse.functions.classify import is_automated, mentions_logic_app
 from deskpulse.operators import backtest
 from deskpulse.operators import decompose as dec
 from deskpulse.operators import enrich, filters, location, quantiles, series, summary
@@ -24,7 +25,7 @@ from deskpulse.operators import forecast as fc
 from deskpulse.operators import workload as wl
 from deskpulse.operators.common import materialize
 from deskpulse.operators.holt_winters import HW_FIXED_PARAMS, holt_winters
-from deskpulse.plans.inputs import (flagged_hours, human_p1_flag, located, priority_series_input,
+from deskpulse.plans.inputs import (flagged_hours, human_p1_flag, located, of_priority, priority_series_input,
                                     regions, ticket_records, tickets)
 from deskpulse.session import checkpoint_path
 from deskpulse.sources.sinks import write_report
@@ -40,7 +41,7 @@ def _clip(s: DataFrame, keys) -> DataFrame:
 
 def incident_tables(t: DataFrame) -> dict[str, DataFrame]:
     """Incident dashboard: volume, workload, noise removal, source split, forecasts."""
-    p1h = t.where(human_p1_flag())
+    p1h = t.where(human_p1_flag(t))
     p2 = t.where(F.col("priority") == "P2").withColumn("series", F.lit("p2"))
     p2_weekly = _clip(series.dense_series(p2, ["series"], series.WEEK), ["series"])
     p1_monthly = _clip(series.monthly_series(p1h.withColumn("series", F.lit("human_p1")),
@@ -61,13 +62,16 @@ def incident_tables(t: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def location_tables(records: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
-    """Location dashboard: region and issue matrices, group summaries, split counts."""
+def location_tables(records: DataFrame, dim: DataFrame, critical: DataFrame) -> dict[str, DataFrame]:
+    """Location dashboard: region and issue matrices, group summaries, split counts.
+
+    Only the group summaries read texts; they take the P1 and P2 records on their own (``critical``).
+    """
     dim = location.region_dimension(dim)
     return {
         "location_priority_matrix": location.location_priority_matrix(records, dim),
         "issue_priority_matrix": location.issue_priority_matrix(records, dim),
-        "incident_group_summary": summary.incident_group_summary(records),
+        "incident_group_summary": summary.incident_group_summary(critical),
         "location_split_counts": location.location_split_counts(records, dim),
     }
 
@@ -93,7 +97,7 @@ def priority_tables(t: DataFrame) -> dict[str, DataFrame]:
         "decomposition": dec.decompose_by_period(clipped, ["priority"]).select(
             "priority", "grain", "period", "period_end", "idx", "y_raw", "y", "trend",
             "seasonal", "resid"),
-        "p1_yoy_forecast": fc.yoy_forecast_cleaned(t.where(human_p1_flag())),
+        "p1_yoy_forecast": fc.yoy_forecast_cleaned(t.where(human_p1_flag(t))),
         "p2_holt_winters": hw,
     }
 
@@ -124,28 +128,24 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 # Columns the report sections read; only these are kept in the shared copy.
-INCIDENT_COLUMNS = ["row_id", "opened_at", "priority", "description_clean", "assignment_group",
-                    "assigned_to", "service"]
-LOCATED_REPORT_COLUMNS = ["row_id", "number", "opened_at", "closed_at", "created_at", "priority",
-                          "description", "description_clean", "assignment_group", "assigned_to",
-                          "region", "hours", "is_outlier"]
-
-
-def _persisted(df: DataFrame, columns) -> DataFrame:
-    """The shared input of a report's sections, read and de-duplicated once.
-
-    Kept in memory and on executor disks; a lost executor's blocks are
-    recomputed from the lineage.
-    """
-    return df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+INCIDENT_COLUMNS = ["opened_at", "priority", "automated", "workflow_noise", "assignment_group", "assigned_to",
+                    "service"]
+LOCATED_REPORT_COLUMNS = ["row_id", "created_at", "priority", "issue_group", "assignment_group", "region", "hours",
+                          "is_outlier"]
 
 
 def _tickets(spark, folder):
-    return _persisted(tickets(spark, folder), INCIDENT_COLUMNS)
+    tags = {"automated": is_automated("description_clean"), "workflow_noise": mentions_logic_app("description_clean")}
+    return tickets(spark, folder, **tags).select(*INCIDENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _located(spark, folder):
-    return _persisted(located(spark, folder), LOCATED_REPORT_COLUMNS)
+    records = location.with_issue_group(located(spark, folder))
+    return records.select(*LOCATED_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _location_tables(spark, folder, records):
+    return location_tables(records, regions(spark, folder), located(spark, folder, of_priority("P1", "P2")))
 
 
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +155,7 @@ def incident_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_report(spark: SparkSession, folder: str) -> DataFrame:
     """The location dashboard's numbers as (section, label, metric, value)."""
-    return stack_tables(location_tables(_located(spark, folder), regions(spark, folder)))
+    return stack_tables(_location_tables(spark, folder, _located(spark, folder)))
 
 
 def priority_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +210,7 @@ def export_report_tables(spark: SparkSession, folder: str, target: str | None =
         target = checkpoint_path(spark, "report-export", uuid.uuid4().hex)
     t, records = _tickets(spark, folder), _located(spark, folder)
     tables = {f"incident_{k}": v for k, v in incident_tables(t).items()}
-    tables |= {f"location_{k}": v for k, v in location_tables(records, regions(spark, folder)).items()}
+    tables |= {f"location_{k}": v for k, v in _location_tables(spark, folder, records).items()}
     tables |= {f"priority_{k}": v for k, v in priority_tables(t).items()}
     written = write_report(tables | detail_tables(spark, folder, t, records), target, fmt)
     t.unpersist()

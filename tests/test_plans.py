@@ -1,9 +1,11 @@
 """Physical plans: filters reach the scan, no Python in relational jobs, bounded broadcasts."""
 
+import re
+
 import pytest
 
 from deskpulse.operators import ingest
-from deskpulse.plans import queries
+from deskpulse.plans import queries, reports
 from deskpulse.sources.tables import read_tickets
 from tests.conftest import data_folder
 
@@ -65,3 +67,9 @@ def test_jobs_read_the_ticket_extract_once(spark, name):
 
 def test_checks_before_a_load_read_the_ticket_extract_once(spark):
     assert _executed(ingest.ticket_extract_checks(read_tickets(spark, FOLDER))).count("/tickets.parquet]") == 1
+
+
+@pytest.mark.parametrize("name", ["incident_report", "location_report", "priority_report"])
+def test_reports_keep_records_without_their_text(spark, name):
+    kept = re.findall(r"InMemoryRelation \[([^\]]*)\]", _plan(getattr(reports, name)(spark, FOLDER)))
+    assert kept and not any("description" in columns for columns in kept)
