@@ -6,7 +6,8 @@ import zipfile
 import pytest
 
 from deskpulse.plans import load
-from deskpulse.sources.csv import scan_csv, scan_csv_latin1
+from deskpulse.sources.csv import scan_csv, scan_csv_latin1, scan_numbered_csv
+from deskpulse.sources.csv_parts import read_lines
 from deskpulse.sources.sinks import write_report
 from deskpulse.sources.workbooks import scan_workbooks
 from tests.conftest import data_folder
@@ -194,6 +195,26 @@ def test_csv_loads_number_records_through_files_with_different_columns(spark, sc
     assert [(r["row_id"], r["number"], r["reason"]) for r in bad] == [(1, "INC4", "missing")]
 
 
+@pytest.mark.parametrize("encoding, line_end", [("UTF-8", "\n"), ("ISO-8859-1", "\r\n")])
+def test_large_csv_files_are_read_by_several_tasks(spark, scratch, encoding, line_end):
+    # A made-up export with line breaks, quotes and commas in its texts.
+    texts = [f'caf\xe9 {i}, "a"{line_end * (i % 4)}INC{i},"' for i in range(300)]
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w", encoding=encoding, newline="") as f:
+        f.write(f"number,text{line_end}")
+        f.writelines('INC{},"{}"{}'.format(i, t.replace('"', '""'), line_end) for i, t in enumerate(texts))
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        tasks = read_lines(spark, [path]).rdd.getNumPartitions()
+        found = scan_numbered_csv(spark, path, encoding, large=1000).orderBy("row_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert tasks > 5
+    assert [tuple(r[c] for c in ("row_id", "number", "text")) for r in found] == [
+        (i, f"INC{i}", t) for i, t in enumerate(texts)]
+
+
 def test_located_csv_takes_hours_from_the_seconds_column_or_else_the_text(spark, scratch):
     # Made-up exports, with and without the seconds column.
     head, row = "number,business_duration,Campus Region", "INC1,1 days 01:30:00,caf\xe9"
