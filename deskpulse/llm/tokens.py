@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -16,12 +17,13 @@ import pyarrow.compute as pc
 
 #: Characters with the Unicode property White_Space.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Latin letters, and the ASCII characters that always end a run of letters.
-LETTERS = "A-Za-zÀ-ÖØ-öø-ſ"
+#: Latin letters, and the ASCII characters that always end a run of letters.  The dotted capital I is
+#: left out: in lower case it ends in a combining dot, which belongs to what follows.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſ"
 ENDS = r"(?=[\t-\r !-&(-/:-@\[-`{-~]|$)"
 
-KNOWN_WORDS = 400_000   # words whose ids a process remembers: about 150 MB
-BATCH_WORDS = 20_000    # words that the library encodes in one call
+KNOWN_WORDS = 500_000   # words whose ids a process remembers for good, the first it meets: about 190 MB
+RECENT_WORDS = 100_000  # further words that it remembers until others take their place
 
 
 def tokenizer_path(name: str) -> str:
@@ -29,6 +31,19 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class KnownWords(dict):
+    """Ids by word; a word that is looked up for the first time is encoded."""
+
+    def __init__(self, encode):
+        self.encode, self.recent = encode, lru_cache(RECENT_WORDS)(encode)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            return self.recent(word)
+        self[word] = ids = self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids with one tokenizer file.
 
@@ -43,12 +58,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
         # Does a space in front of a word change its ids, or is white space dropped?
         spaced = self._ids(" a") != self._ids("a")
         rest = (f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+" if spaced else r"[^\t-\r ]+")
         self.split = re.compile(f"{' ?' if spaced else ''}[{LETTERS}]+{ENDS}|{rest}").findall
+        self.is_one_piece = re.compile(f"{' ?' if spaced else ''}[{LETTERS}]+").fullmatch
+        # How the model spells each of these characters.
+        self.spelling = {ord(c): "".join(self._pieces(c)) for c in map(chr, range(0x180)) if self.is_one_piece(f"{c}a")}
+        self.known = KnownWords(self._encode_word)
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -57,31 +76,28 @@ class WordEncoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model, piece by piece."""
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words, a bounded number at a time."""
-        found = {}
-        for i in range(0, len(words), BATCH_WORDS):
-            batch = words[i:i + BATCH_WORDS]
-            coded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            found.update(zip(batch, [pack(f"<{len(c)}I", *c.ids) for c in coded]))
-        return found
+    def _encode_word(self, word: str) -> bytes:
+        """A word's ids.  Words of letters are one piece, so the model can take them as they are."""
+        if self.is_one_piece(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        else:
+            ids = self._ids(word)
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        whole = {i: np.array(self._ids(t), "<u4").tobytes() for i, t in enumerate(texts)
-                 if any(a in t for a in self.added)}
-        split = [[] if i in whole else self.split(t) for i, t in enumerate(texts)]
-        known = self.known
-        new = self._encode_words(list(set().union(*split).difference(known)))
-        if len(known) + len(new) <= KNOWN_WORDS:
-            known.update(new)
-            new = known
-        else:
-            new = {w: known[w] if w in known else new[w] for words in split for w in words}
-        return [whole[i] if i in whole else b"".join([new[w] for w in words]) for i, words in enumerate(split)]
+        ids_of = self.known.__getitem__
+        return [np.array(self._ids(t), "<u4").tobytes() if any(a in t for a in self.added)
+                else b"".join(map(ids_of, self.split(t))) for t in texts]
 
 
 def text_chunks(batches, column: str = "text", most: int = 1_000_000):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from deskpulse.llm import tokens
 from deskpulse.llm.packing import pack_documents
 from deskpulse.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from deskpulse.llm.tokens import WordEncoder, tokenizer_path
@@ -33,6 +34,23 @@ def test_ids_equal_the_library_on_whole_texts(name):
         assert np.frombuffer(got, "<u4").tolist() == ids(text), text
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_with_any_latin_letter_get_the_ids_of_the_library(name):
+    letters = [chr(c) for c in range(0x180) if chr(c).isalpha()]
+    texts = [form.format(c) for c in letters for form in ("{0}", "a{0}b", "A {0}{0}re", "{0}.")]
+    ids = library(name)
+    assert [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(tokenizer_path(name)).encode(texts)] == [
+        ids(t) for t in texts]
+
+
+def test_words_are_not_encoded_again_when_the_first_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 2)
+    encoder = WordEncoder(tokenizer_path(FILES[0]))
+    first = encoder.encode(["one two three, four"])
+    encoder.tokenizer = encoder.model = None
+    assert encoder.encode(["one two three, four"]) == first
+
+
 @pytest.mark.parametrize("largest", [2, 300, 50_000, 2**32])
 def test_packed_ids_come_back(largest):
     rng = np.random.default_rng(1)
