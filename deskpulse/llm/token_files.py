@@ -44,57 +44,59 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     The densest layout that fits is found for a word starting at any id.  All
     blocks then advance together, from the start of one word to the next.
     """
-    ids = ids.astype(np.uint64)
-    n, blocks = len(ids), -(-len(ids) // BLOCK)
-    place = np.arange(n, dtype=np.int32)
-    stop = np.minimum((place // BLOCK + 1) * BLOCK, n)
-    # Bits of the widest id in the next 2, 3, 4 ... ids; zeros follow each block and fill up its last word.
-    widest = np.zeros((blocks, BLOCK + LAYOUTS[0][0]), np.uint8)
-    bits_of = np.zeros(blocks * BLOCK, np.uint8)
-    bits_of[:n] = np.frexp(ids.astype(np.float64))[1]
-    widest[:, :BLOCK] = bits_of.reshape(blocks, BLOCK)
-    selector, reach = np.full((blocks, BLOCK), ESCAPE, np.uint8), 1
-    for s in reversed(range(len(LAYOUTS))):
-        count, bits = LAYOUTS[s]
+    n, blocks, row = len(ids), -(-len(ids) // BLOCK), BLOCK + LAYOUTS[0][0]
+    # A row per block; zeros follow each block and fill up its last word.
+    rows = np.zeros((blocks, row), np.uint64)
+    full = n // BLOCK
+    rows[:full, :BLOCK] = ids[:full * BLOCK].reshape(full, BLOCK)
+    if full < blocks:
+        rows[full, :n - full * BLOCK] = ids[full * BLOCK:]
+    # Bits of the widest id in the next 2, 3, 4 ... ids.
+    widest, reach = np.frexp(rows.astype(np.float64))[1].astype(np.uint8), 1
+    # A layout that fits somewhere has all sparser ones fit there too, so their number tells the densest.
+    fitting = np.zeros((blocks, BLOCK), np.uint8)
+    for count, bits in reversed(LAYOUTS):
         step = count - reach   # at most ``reach``, so the two windows leave no gap
         widest, reach = np.maximum(widest[:, :-step], widest[:, step:]), count
-        selector[widest[:, :BLOCK] <= bits] = s
-    selector = selector.reshape(-1)[:n]
-    counts = np.array([c for c, _ in LAYOUTS] + [1] * (ESCAPE + 1 - len(LAYOUTS)), np.int32)
-    taken = np.minimum(counts[selector], stop - place)
-    first, steps = np.arange(blocks) * BLOCK, []
-    at = first
+        fitting += widest[:, :BLOCK] <= bits
+    fitting = fitting.reshape(-1)
+    counts = np.array([1] + [c for c, _ in reversed(LAYOUTS)])
+    first = np.arange(blocks) * BLOCK
+    stop = np.minimum(first + BLOCK, n)
+    at, steps = first, []
     while len(at):
         steps.append(at)
-        following = at + taken[at]
-        at = following[following < stop[at]]
+        at = at + counts[fitting[at]]
+        inside = at < stop
+        at, stop = at[inside], stop[inside]
     starts = np.sort(np.concatenate([first[:0], *steps]))
-    words, chosen = ids[starts], selector[starts]
-    padded = np.concatenate([ids, np.zeros(LAYOUTS[0][0], np.uint64)])
-    for s in np.unique(chosen[chosen != ESCAPE]):
-        count, bits = LAYOUTS[s]
-        rows = starts[chosen == s, None]
-        held = np.where(rows + np.arange(count) < stop[rows], padded[rows + np.arange(count)], 0)
-        words[chosen == s] = np.bitwise_or.reduce(held << (np.arange(count) * bits).astype(np.uint64), axis=1)
-    return words | (chosen.astype(np.uint64) << np.uint64(60)), np.searchsorted(starts, first)
+    place, chosen, flat = starts + starts // BLOCK * (row - BLOCK), fitting[starts], rows.reshape(-1)
+    words = flat[place] | np.uint64(ESCAPE << 60)
+    for s, (count, bits) in enumerate(LAYOUTS):
+        mine = np.flatnonzero(chosen == len(LAYOUTS) - s)
+        packed, held = np.full(len(mine), s << 60, np.uint64), place[mine]
+        for i in range(count if len(mine) else 0):
+            packed |= flat[held + i] << np.uint64(i * bits)
+        words[mine] = packed
+    return words, np.searchsorted(starts, first)
 
 
 def unpack_ids(words: np.ndarray, offsets: np.ndarray, n_ids: int) -> np.ndarray:
     """The ids that ``pack_ids`` packed, as 32-bit numbers."""
     counts = np.array([c for c, _ in LAYOUTS] + [0] * (ESCAPE - len(LAYOUTS)) + [1])
-    widths = np.array([b for _, b in LAYOUTS] + [0] * (ESCAPE - len(LAYOUTS)) + [60])
     selector = (words >> np.uint64(60)).astype(np.int64)
-    held = counts[selector]
-    word_no = np.repeat(np.arange(len(words)), held)
-    slot = np.arange(len(word_no)) - np.repeat(np.cumsum(held) - held, held)
-    bits = widths[selector][word_no]
-    ids = (words[word_no] >> (slot * bits).astype(np.uint64)) & ((np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1))
-    # Drop the zeros that fill up the last word of each block.
-    block = np.searchsorted(offsets, np.arange(len(words)), side="right") - 1
-    first = np.searchsorted(block[word_no], np.arange(len(offsets)))
-    inside = np.arange(len(ids)) - first[block[word_no]]
-    size = np.minimum(BLOCK, n_ids - np.arange(len(offsets)) * BLOCK)
-    return ids[inside < size[block[word_no]]].astype("<u4")
+    before = np.cumsum(counts[selector]) - counts[selector]
+    # A row per block, with room for the zeros that fill up its last word.
+    blocks, row = len(offsets), BLOCK + LAYOUTS[0][0]
+    block = np.repeat(np.arange(blocks), np.diff(np.append(offsets, len(words))))
+    place = before - before[offsets][block] + block * row
+    ids = np.zeros(blocks * row, "<u4")
+    for s, (count, bits) in [*enumerate(LAYOUTS), (ESCAPE, (1, 60))]:
+        mine = np.flatnonzero(selector == s)
+        held, at = words[mine], place[mine]
+        for i in range(count if len(mine) else 0):
+            ids[at + i] = (held >> np.uint64(i * bits)) & np.uint64((1 << bits) - 1)
+    return ids.reshape(blocks, row)[:, :BLOCK].reshape(-1)[:n_ids]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
