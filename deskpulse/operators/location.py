@@ -8,7 +8,7 @@ probe: the ticket side is never shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse import rules
@@ -88,11 +88,14 @@ def location_priority_matrix(records: DataFrame, regions: DataFrame, k: int = 10
     return top.select("region", "p1", "p2", (F.col("p1") + F.col("p2")).alias("total"))
 
 
+def issue_group(c="description_clean") -> Column:
+    """The fine issue group of a normalised text; null for alert noise."""
+    return F.when(~has_noise_phrase(c, normalized=True), tag_issue_group(c, normalized=True))
+
+
 def with_issue_group(records: DataFrame) -> DataFrame:
-    """Located records with the fine issue group of their text; null for alert noise."""
-    return records.withColumn("issue_group", F.when(
-        ~has_noise_phrase("description_clean", normalized=True),
-        tag_issue_group("description_clean", normalized=True)))
+    """Located records with the :func:`issue_group` of their text."""
+    return records.withColumn("issue_group", issue_group())
 
 
 def issue_priority_matrix(records: DataFrame, regions: DataFrame,

@@ -135,12 +135,17 @@ LOCATED_REPORT_COLUMNS = ["row_id", "created_at", "priority", "issue_group", "as
 
 
 def _tickets(spark, folder):
-    tags = {"automated": is_automated("description_clean"), "workflow_noise": mentions_logic_app("description_clean")}
+    # Every section asks about alerts and workflow noise among P1 tickets only; other texts aren't searched (false).
+    def among_p1(tag):
+        return F.when(F.col("priority") == "P1", tag).otherwise(F.lit(False))
+
+    tags = {"automated": among_p1(is_automated("description_clean")),
+            "workflow_noise": among_p1(mentions_logic_app("description_clean"))}
     return tickets(spark, folder, **tags).select(*INCIDENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _located(spark, folder):
-    records = location.with_issue_group(located(spark, folder))
+    records = located(spark, folder, issue_group=location.issue_group())
     return records.select(*LOCATED_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
 

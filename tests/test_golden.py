@@ -12,7 +12,8 @@ from deskpulse.functions.classify import (canonical_description, has_noise_phras
                                           mentions_logic_app, tag_building, tag_issue_group,
                                           tag_issue_type)
 from deskpulse.functions.durations import business_duration_hours
-from deskpulse.functions.times import parse_mixed_timestamp, parse_timestamp
+from deskpulse.functions.text import strip_ws
+from deskpulse.functions.times import TIME_FORMATS, parse_mixed_timestamp, parse_timestamp
 from deskpulse.operators import decompose, filters, forecast, location, series, summary, workload
 from deskpulse.operators.holt_winters import holt_winters
 from deskpulse.operators.quantiles import box_stats
@@ -83,6 +84,26 @@ def test_mixed_timestamps(spark):
         df.select(parse_mixed_timestamp("s", strict=True)).collect()
 
 
+def test_time_rule_reads_what_its_patterns_read(spark):
+    dates = [("2024", "02", "29"), ("2023", "02", "29"), ("0000", "1", "1"), ("9999", "12", "31"), ("2024", "13", "01"),
+             ("2024", "4", "31"), ("2024", "00", "10")]
+    times = ["00:00:00", "23:59:59", "24:00:00", "7:05", "07:05:60", "7:5", "07:05:09.5", "07:05Z"]
+    texts = [form.format(y=y, m=m, d=d, t=t) for y, m, d in dates for t in times
+             for form in ("{y}-{m}-{d} {t}", "{y}-{m}-{d}T{t}", "{m}/{d}/{y} {t}", "\u3000{m}/{d}/{y} {t}\n")]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    out = df.select("s", parse_timestamp("s").cast("string").alias("got"),
+                    parse_timestamp("s", TIME_FORMATS).cast("string").alias("expect")).collect()
+    assert [(r.s, r.got) for r in out] == [(r.s, r.expect) for r in out]
+    assert sum(r.got is not None for r in out) > 20
+
+
+def test_strip_removes_what_python_strips(spark):
+    edges = [chr(i) for i in range(1, 0x3100) if chr(i).isspace()] + ["\u200b", "\u180e", "x", "\u00e9"]
+    texts = [f"{c}{c}a {c}b{c}" for c in edges]
+    got = spark.createDataFrame([(t,) for t in texts], "s string").select(strip_ws("s")).collect()
+    assert [r[0] for r in got] == [t.strip() for t in texts]
+
+
 def test_business_duration(spark):
     df = spark.createDataFrame([("2 days 03:30:00",), ("1 day 00:00:36",), ("00:30:00",),
                                 ("2 days 24:00:00",), ("soon",), (None,)], "s string")

@@ -41,6 +41,39 @@ def test_scans_read_only_needed_columns(spark):
     assert "service" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_reports_shuffle_tags_instead_of_texts(spark, scratch):
+    # Made-up records; one of them was delivered twice.
+    texts = ["vpn down ", "pagerduty ping", None]
+    records = [(i, None, None, None, None, "p1", t, t, None, None, " north", 7200.0, None, "true")
+               for i, t in enumerate(texts)]
+    text_columns = [c for c in ingest.LOCATED_COLUMNS if c != "hours"]
+    schema = ", ".join(f"{c} {'long' if c == 'row_id' else 'double' if c == 'duration_sec' else 'string'}"
+                       for c in text_columns)
+    spark.createDataFrame([*records, records[0]], schema).write.parquet(f"{scratch}/located_tickets.parquet")
+    found = reports._located(spark, scratch)
+    try:
+        assert {(r.row_id, r.issue_group) for r in found.collect()} == {
+            (0, "System Outages"), (1, None), (2, "Other / Uncategorized")}
+        assert found.count() == 3
+        assert "first(hours" in _plan(found) and "first(description_clean" not in _plan(found)
+    finally:
+        found.unpersist()
+
+
+def test_reports_search_texts_of_p1_tickets_only(spark, scratch):
+    # Made-up alerts of several priorities.
+    records = [(i, p, "failed logicapp sync", "2024-01-05 10:00:00") for i, p in enumerate(["P1", "P2", None])]
+    tickets = spark.createDataFrame(records, "row_id long, priority string, description_clean string, opened_at string")
+    others = [c for c in ingest.TICKET_COLUMNS if c not in tickets.columns]
+    tickets.selectExpr("*", *[f"string(null) {c}" for c in others]).write.parquet(f"{scratch}/tickets.parquet")
+    found = reports._tickets(spark, scratch)
+    try:
+        assert {(r.priority, r.automated, r.workflow_noise) for r in found.collect()} == {
+            ("P1", True, True), ("P2", False, False), (None, False, False)}
+    finally:
+        found.unpersist()
+
+
 def _executed(df):
     df.write.format("noop").mode("overwrite").save()
     return _plan(df)
