Shuffle ticket texts once per delivery, not for each table (ticket_history)

Symptom: ticket_history shuffled about twenty times the size of the ticket extract, most of it texts that no history needs.
Evidence: the store shuffled whole records five times: to remove copies, to place them in buckets, to remove copies again, to find each ticket's latest state and to place those states.
Fix: the latest record of each ticket is found from ids and export times alone and stored with its number of versions, so the table of latest states is read from the placed records without a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 640 s, shuffle 8.31 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.55 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3639 -> 2188 s, shuffle 50.42 -> 23.92 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 9.50 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 867 -> 577 s, shuffle 8.23 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -57,7 +57,8 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, delivery: st
     """Bring a store up to date with raw ticket rows; False if ``delivery`` was applied before.
 
     ``n_buckets`` holds for a new store and is kept from then on.  Records without
-    a number are left out; those with invalid times stay, with null times.
+    a number are left out; those with invalid times stay, with null times.  Every
+    record has a ``row_id``, and rows that share one are copies.
     """
     log = applied_deliveries(spark, store)
     if any(entry.delivery == delivery for entry in log):
@@ -70,14 +71,20 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, delivery: st
     folder = f"delivery-{seq:06}-{uuid.uuid4().hex}"
 
     def write(table: str, rows: DataFrame) -> None:
-        (rows.select("*", bucket).hint("rebalance", "bucket")
-         .write.partitionBy("bucket").parquet(os.path.join(store, folder, table)))
+        rows.write.partitionBy("bucket").parquet(os.path.join(store, folder, table))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", bucket).hint("rebalance", "bucket")
 
     if touched:
-        write("records", distinct_records(_read(spark, store, "records", log, touched).unionByName(new)))
-        records = spark.read.schema(RECORDS).parquet(os.path.join(store, folder, "records"))
-        write("tickets", latest_ticket_state(records).select(*TICKET_COLUMNS, "versions"))
-        write("ticket_history", ticket_history(records))
+        rows = _read(spark, store, "records", log, touched).unionByName(new)
+        # Only ids and times are grouped by ticket. Each latest record is stored with its ticket's
+        # number of versions, so the latest states are read from the buckets without a shuffle.
+        latest = latest_ticket_state(rows.select("row_id", "number", "extracted_at")).select("row_id", "versions")
+        write("records", placed(distinct_records(rows).join(latest, "row_id", "left")))
+        records = spark.read.schema(SCHEMAS["tickets"]).parquet(os.path.join(store, folder, "records"))
+        write("tickets", records.where(F.col("versions").isNotNull()))
+        write("ticket_history", placed(ticket_history(records)))
     entry = spark.createDataFrame([(seq, delivery, folder, n_buckets, touched)], LOG)
     entry.coalesce(1).write.mode("append").parquet(os.path.join(store, "applied"))
     return True

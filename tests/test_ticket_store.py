@@ -68,6 +68,17 @@ def test_deliveries_in_any_order_and_repeated_give_the_same_tables(spark, scratc
         assert Counter(rows(read_store(spark, store, "ticket_history"))) == plain_history(records)
 
 
+def test_latest_records_are_stored_with_their_versions(spark, scratch):
+    records = made_up_records() + [(900, "EMPTY", *[None] * 8, START)]
+    apply_delivery(spark, spark.createDataFrame(records, RAW).repartition(5), scratch, "all", n_buckets=4)
+    (entry,) = applied_deliveries(spark, scratch)
+    stored = spark.read.parquet(os.path.join(scratch, entry.folder, "records")).drop("bucket")
+    assert stored.count() == len({r[0] for r in records if r[1] is not None})
+    latest = rows(stored.where("versions is not null"))
+    assert Counter(latest) == Counter(rows(ingest.merge_ticket_extracts(spark.createDataFrame(records, RAW))))
+    assert Counter(latest) == Counter(rows(read_store(spark, scratch, "tickets")))
+
+
 def test_only_buckets_of_delivered_tickets_are_rewritten(spark, scratch):
     first = spark.createDataFrame([record(i, f"INC{i}", 0) for i in range(40)], RAW)
     apply_delivery(spark, first, scratch, "first", n_buckets=8)
