@@ -122,6 +122,9 @@ def scan_numbered_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     blocks = (records.groupBy("_file", "_block")
               .agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
               .select("_file", "_block", (before - F.col("_first")).alias("_shift")))
+    # Stored too, or every read of the result would count all records again.
+    blocks.write.parquet(f"{stored}-blocks")
+    blocks = spark.read.schema(blocks.schema).parquet(f"{stored}-blocks")
     # Broadcast: in a shuffle, all records of a file or part would meet in one task.
     return (records.join(F.broadcast(blocks), ["_file", "_block"])
             .withColumn("row_id", F.col("_place") + F.col("_shift"))

@@ -5,6 +5,7 @@ import zipfile
 
 import pytest
 
+from deskpulse.operators.ingest import rejected_ticket_rows
 from deskpulse.plans import load
 from deskpulse.sources.csv import scan_csv, scan_csv_latin1, scan_numbered_csv
 from deskpulse.sources.csv_parts import read_lines
@@ -193,6 +194,21 @@ def test_csv_loads_number_records_through_files_with_different_columns(spark, sc
         (3, "INC2", None, None)]
     bad = load.read_load(spark, paths["rejected_ticket_rows"]).collect()
     assert [(r["row_id"], r["number"], r["reason"]) for r in bad] == [(1, "INC4", "missing")]
+    # The numbers are ready when the records are read: nothing is counted again.
+    plan = scan_numbered_csv(spark, source)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Aggregate" not in plan and "Window" not in plan
+
+
+def test_quarantine_removes_copies_of_invalid_rows_only(spark):
+    # Made-up rows: copies, a null number, missing and invalid times.
+    rows = [(1, "INC1", "2025-04-07 09:05:00"), (2, "INC2", "soon"), (2, "INC2", "soon"), (3, None, None),
+            (3, None, None), (4, "INC2", " "), (5, "INC5", "2025-02-30 09:05:00")]
+    found = rejected_ticket_rows(spark.createDataFrame(rows, "row_id bigint, number string, opened_at string"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (2, "INC2", "soon", "invalid"), (3, None, None, "missing"), (4, "INC2", " ", "missing"),
+        (5, "INC5", "2025-02-30 09:05:00", "invalid")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")   # plans list the last step first
 
 
 @pytest.mark.parametrize("encoding, line_end", [("UTF-8", "\n"), ("ISO-8859-1", "\r\n")])
