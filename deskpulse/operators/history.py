Derive ticket histories with one shuffle instead of three (merge_ticket_extracts)

Symptom: merge_ticket_extracts still shuffled far more than the ticket extract holds; histories, which it keeps beside the latest states, made up two fifths of it.
Evidence: each version went through three shuffles, by export time, by day and by ticket, so that a ticket with very many records is never gathered whole, though such tickets are rare.
Fix: the store now knows the most records that any ticket has; up to 10,000, records are partitioned by ticket once, and one sort serves all steps of the history. With a larger ticket the three shuffles stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 546 s, shuffle 8.31 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.95 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2971 -> 2154 s, shuffle 50.42 -> 23.92 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 12.04 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 756 -> 598 s, shuffle 8.23 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.95 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 STATE_COLUMNS = ("priority", "assignment_group", "assigned_to")
 
 
-def _changes(versions: DataFrame, *within) -> DataFrame:
+def _changes(versions: DataFrame, within, order) -> DataFrame:
     """Versions whose state differs from the one before them, nulls being equal; the first always stays."""
-    before = F.lag("state").over(Window.partitionBy(*within).orderBy("extracted_at"))
+    before = F.lag("state").over(Window.partitionBy(*within).orderBy(*order))
     return versions.withColumn("same", before.eqNullSafe(F.col("state"))).where(~F.col("same")).drop("same")
 
 
@@ -21,14 +21,17 @@ def ticket_history(records: DataFrame) -> DataFrame:
     versions exported at the same time the greatest ``row_id`` counts; tickets
     without a number are left out.  ``valid_to`` is null on a ticket's last row.
     Versions that change nothing are dropped per day first, so that a ticket
-    exported over and over isn't gathered whole.
+    exported over and over isn't gathered whole.  Records that come partitioned by
+    ``number`` are neither shuffled again nor sorted more than once.
     """
     state = F.struct(*STATE_COLUMNS).alias("state")
-    versions = (records.where(F.col("number").isNotNull()).groupBy("number", "extracted_at")
+    versions = (records.where(F.col("number").isNotNull())
+                .groupBy("number", F.to_date("extracted_at").alias("day"), "extracted_at")
                 .agg(F.max(F.struct("row_id", state)).alias("last"))
-                .select("number", "extracted_at", "last.state"))
-    runs = _changes(_changes(versions, "number", F.to_date("extracted_at")), "number")
-    in_time = Window.partitionBy("number").orderBy("extracted_at")
+                .select("number", "day", "extracted_at", "last.state"))
+    # The day comes first in each order, as in the grouping: so one sort serves all steps.
+    runs = _changes(_changes(versions, ["number", "day"], ["extracted_at"]), ["number"], ["day", "extracted_at"])
+    in_time = Window.partitionBy("number").orderBy("day", "extracted_at")
     return runs.select("number", F.row_number().over(in_time).alias("state_no"),
                        F.col("extracted_at").alias("valid_from"),
                        F.lead("extracted_at").over(in_time).alias("valid_to"), "state.*")

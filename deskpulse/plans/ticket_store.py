@@ -15,11 +15,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators.history import ticket_history
-from deskpulse.operators.ingest import TICKET_COLUMNS, distinct_records, latest_ticket_state, typed_tickets
+from deskpulse.operators.ingest import distinct_records, latest_ticket_state, typed_tickets
+
+# Tickets with at most so many records can each be gathered in one task.
+GATHERED = 10_000
 
 LOG = "seq int, delivery string, folder string, n_buckets int, buckets array<int>"
 RECORDS = ("row_id bigint, number string, opened_at timestamp_ntz, created_at timestamp_ntz, priority string, "
@@ -83,7 +86,10 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, store: str, delivery: st
         latest = latest_ticket_state(rows.select("row_id", "number", "extracted_at")).select("row_id", "versions")
         write("records", placed(distinct_records(rows).join(latest, "row_id", "left")))
         records = spark.read.schema(SCHEMAS["tickets"]).parquet(os.path.join(store, folder, "records"))
-        write("tickets", records.where(F.col("versions").isNotNull()))
+        seen = Observation()
+        write("tickets", records.where(F.col("versions").isNotNull()).observe(seen, F.max("versions").alias("most")))
+        if seen.get["most"] <= GATHERED:
+            records = records.repartition("number")   # the only shuffle that the history then needs
         write("ticket_history", placed(ticket_history(records)))
     entry = spark.createDataFrame([(seq, delivery, folder, n_buckets, touched)], LOG)
     entry.coalesce(1).write.mode("append").parquet(os.path.join(store, "applied"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -55,6 +56,30 @@ def test_history_equals_walking_through_the_versions(spark):
     assert Counter(rows(ticket_history(typed))) == plain_history(records)
 
 
+def test_history_of_records_partitioned_by_number_takes_one_shuffle_and_one_sort(spark):
+    records = made_up_records() + [record(700 + i, "DAY", i / 9, f"P{i // 3 % 2}") for i in range(30)]
+    found = ticket_history(ingest.typed_tickets(spark.createDataFrame(records, RAW)).repartition("number"))
+    assert Counter(rows(found)) == plain_history(records)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange ") == 1 and len(re.findall(r"\bSort \[", plan)) == 1
+
+
+@pytest.mark.parametrize("limit, gathered", [(60, True), (59, False)])
+def test_only_tickets_with_few_records_are_gathered_for_their_history(spark, scratch, monkeypatch, limit, gathered):
+    plans = []
+
+    def noted(records):
+        plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+        return ticket_history(records)
+
+    monkeypatch.setattr(ticket_store, "GATHERED", limit)
+    monkeypatch.setattr(ticket_store, "ticket_history", noted)
+    records = made_up_records()      # one ticket has 60 records, the others have fewer
+    apply_delivery(spark, spark.createDataFrame(records, RAW), scratch, "all", n_buckets=4)
+    assert ["Repartition" in plan for plan in plans] == [gathered]
+    assert Counter(rows(read_store(spark, scratch, "ticket_history"))) == plain_history(records)
+
+
 def test_deliveries_in_any_order_and_repeated_give_the_same_tables(spark, scratch):
     records = made_up_records()
     parts = [records[i::3] for i in range(3)]
